@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tipline.plans import hours, lines, quality, throughput
+from tipline.plans import bins, hours, lines, quality, throughput
 from tipline.sources.tables import PlantTables
 
 
@@ -24,6 +24,7 @@ class Settings:
     week: int = 28
     iso_year: int | None = None
     lines: tuple[str, ...] = ("21", "22", "41", "42")
+    overrides: tuple[tuple[str, float], ...] = (("PH2", 500.0), ("PH3", 0.0))
 
 
 DEFAULT_SETTINGS = Settings()
@@ -156,3 +157,65 @@ def line_monthly_packout(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lines_with_multiple_open_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lines.lines_with_multiple_open_runs(tables_of(spark, tables_dir))
+
+
+# ---- bins --------------------------------------------------------------------------
+
+def dedupe_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bins.dedupe_bins(tables_of(spark, tables_dir).bins)
+
+
+def weighted_bins(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bins.weighted_bins_report(tables_of(spark, tables_dir))
+
+
+def bin_shift_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bins.bin_shift_calendar(tables_of(spark, tables_dir))
+
+
+def bins_outside_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bins.bins_outside_shift(tables_of(spark, tables_dir))
+
+
+def late_bin_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bins.late_bin_arrivals(tables_of(spark, tables_dir))
+
+
+def approx_arrival_delay_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bins.approx_arrival_delay_quantiles(tables_of(spark, tables_dir))
+
+
+def untipped_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bins.untipped_backlog(tables_of(spark, tables_dir), S.as_of)
+
+
+def shift_idle_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bins.shift_idle_gaps(tables_of(spark, tables_dir))
+
+
+def daily_site_crates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bins.daily_site_crates(tables_of(spark, tables_dir))
+
+
+def daily_crates_change(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bins.daily_crates_change(tables_of(spark, tables_dir))
+
+
+def latest_daily_crates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bins.latest_daily_crates(tables_of(spark, tables_dir), dict(S.overrides))
+
+
+def hourly_tip_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bins.hourly_tip_profile(tables_of(spark, tables_dir))
+
+
+def top_products_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bins.top_products_monthly(tables_of(spark, tables_dir))
+
+
+def commodity_mix_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bins.commodity_mix_weekly(tables_of(spark, tables_dir))
+
+
+def orphan_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bins.orphan_rows(tables_of(spark, tables_dir))
