@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tipline.plans import bins, hours, lines, quality, throughput
+from tipline.plans import bins, feed, hours, lines, quality, replay, throughput
 from tipline.sources.tables import PlantTables
 
 
@@ -25,6 +25,9 @@ class Settings:
     iso_year: int | None = None
     lines: tuple[str, ...] = ("21", "22", "41", "42")
     overrides: tuple[tuple[str, float], ...] = (("PH2", 500.0), ("PH3", 0.0))
+    replay_start: dt.datetime = dt.datetime(2024, 7, 9, 15, 0, 0)
+    replay_end: dt.datetime = dt.datetime(2024, 7, 10, 9, 0, 0)
+    replay_step: dt.timedelta = dt.timedelta(minutes=5)
 
 
 DEFAULT_SETTINGS = Settings()
@@ -219,3 +222,41 @@ def commodity_mix_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def orphan_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bins.orphan_rows(tables_of(spark, tables_dir))
+
+
+# ---- feed and replay ---------------------------------------------------------------
+
+def throughput_feed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.throughput_feed_events(tables_of(spark, tables_dir), S.as_of, S.sites)
+
+
+def quality_feed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.quality_feed_events(tables_of(spark, tables_dir), S.as_of, S.sites, S.week,
+                                    S.iso_year)
+
+
+def running_hours_feed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.running_hours_feed_events(tables_of(spark, tables_dir), S.as_of, S.sites)
+
+
+def line_feed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.line_feed_events(tables_of(spark, tables_dir), S.as_of, S.lines)
+
+
+def kpi_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.kpi_feed(tables_of(spark, tables_dir), S.as_of, S.sites, S.lines, S.week,
+                         S.iso_year)
+
+
+def kpi_target_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.kpi_target_status(tables_of(spark, tables_dir), S.as_of, S.sites, S.week)
+
+
+def replay_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return replay.replay_throughput(tables_of(spark, tables_dir), S.replay_start, S.replay_end,
+                                    S.sites, S.replay_step)
+
+
+def replay_kpi_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.replay_kpi_feed(tables_of(spark, tables_dir), S.replay_start, S.replay_end,
+                                S.sites, S.lines, dt.timedelta(hours=1))
