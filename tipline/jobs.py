@@ -260,3 +260,7 @@ def replay_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
 def replay_kpi_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.replay_kpi_feed(tables_of(spark, tables_dir), S.replay_start, S.replay_end,
                                 S.sites, S.lines, dt.timedelta(hours=1))
+
+
+def pallet_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.pallet_contents_report(tables_of(spark, tables_dir))

@@ -263,3 +263,8 @@ def approx_distinct_pallets_weekly(tables: PlantTables, lg_nom_entries: int = 14
                            F.theta_sketch_estimate("sketch").cast("double")
                            .alias("pallets_estimate"))
 
+
+
+def pallet_contents_report(tables: PlantTables) -> DataFrame:
+    """Each surviving pallet sequence with its pallet and producing packhouse."""
+    return pallet_contents(tables)
