@@ -60,9 +60,11 @@ def zero_fill(df: DataFrame, domain: DataFrame, key: str, defaults: Sequence[dic
 
     Existing rows, NULLs included, are left alone.  Each default is a mapping
     from column name to a literal value or Column; columns not named become
-    NULL of the right type.
+    NULL of the right type.  The defaults are unioned in for every domain key
+    and dropped again where the key has real rows, using a window over the
+    result rows only, so ``df`` is computed once rather than once more for an
+    anti-join.
     """
-    missing = missing_keys(domain, df, key)
     structs = []
     for row in defaults:
         fields = []
@@ -73,9 +75,11 @@ def zero_fill(df: DataFrame, domain: DataFrame, key: str, defaults: Sequence[dic
             col = value if isinstance(value, Column) else F.lit(value)
             fields.append(col.cast(field.dataType).alias(field.name))
         structs.append(F.struct(*fields))
-    filled = missing.select(key, F.explode(F.array(*structs)).alias("_d")) \
-                    .select(key, "_d.*")
-    return df.unionByName(filled.select(*df.columns))
+    seeds = domain.select(key).distinct().select(key, F.explode(F.array(*structs)).alias("_d")) \
+                  .select(key, "_d.*", F.lit(True).alias("_seed"))
+    both = df.withColumn("_seed", F.lit(False)).unionByName(seeds)
+    both = both.withColumn("_has", F.max(~F.col("_seed")).over(Window.partitionBy(key)))
+    return both.where(~F.col("_seed") | ~F.col("_has")).drop("_seed", "_has")
 
 
 def unpivot_metrics(df: DataFrame, keys: Sequence[str], labels: Sequence[tuple[str, str]],
