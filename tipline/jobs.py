@@ -13,7 +13,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tipline.plans import bins, feed, hours, lines, quality, replay, throughput
+from tipline.plans import bins, feed, hours, lines, quality, replay, report, throughput
+from tipline.session import run_folder
+from tipline.sources import warehouse
 from tipline.sources.tables import PlantTables
 
 
@@ -264,3 +266,20 @@ def replay_kpi_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pallet_contents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.pallet_contents_report(tables_of(spark, tables_dir))
+
+
+# ---- sources and sinks ---------------------------------------------------------------
+
+def load_domain_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return warehouse.load_domain_tables(spark, tables_dir, run_folder(spark, "warehouse"))
+
+
+def sql_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report.sql_report(tables_of(spark, tables_dir), report.DAILY_SITE_REPORT,
+                             as_of=S.as_of)
+
+
+def publish_kpi_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    ticks = [S.as_of, S.as_of + dt.timedelta(hours=1), S.as_of]
+    return feed.publish_kpi_snapshots(tables_of(spark, tables_dir), run_folder(spark, "kpi_feed"),
+                                      ticks, S.sites)

@@ -19,6 +19,7 @@ from tipline.functions.measures import format_measure, strict_meets
 from tipline.functions.payload import (event_id, json_array, json_object, json_text, json_value,
                                        label_value_items, ordered_json_array)
 from tipline.plans import hours, lines, quality, replay, throughput
+from tipline.sources.feed_sink import read_kpi_feed, write_kpi_feed
 from tipline.sources.tables import PlantTables
 
 FEED_COLUMNS = ("event_id", "as_of", "payload")
@@ -226,3 +227,17 @@ def _python_ticks(start, end, step):
     while t <= end:
         yield t
         t += step
+
+
+def publish_kpi_snapshots(tables: PlantTables, path: str, ticks, sites: Sequence[str],
+                          week: int | None = None) -> DataFrame:
+    """Write throughput and quality events of each tick, in order, to the feed table.
+
+    Each tick's snapshot replaces whatever the table held for that tick, so
+    a repeated tick leaves one copy.  Returns the feed table as stored.
+    """
+    for tick in ticks:
+        events = throughput_feed_events(tables, tick, sites) \
+            .unionByName(quality_feed_events(tables, tick, sites, week))
+        write_kpi_feed(events, path)
+    return read_kpi_feed(tables.spark, path)
