@@ -13,7 +13,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tipline.plans import bins, feed, hours, lines, quality, replay, report, throughput
+from tipline.plans import (bins, feed, forecast, hours, lines, pallets, quality, replay, report,
+                           risk, throughput)
 from tipline.session import run_folder
 from tipline.sources import warehouse
 from tipline.sources.tables import PlantTables
@@ -283,3 +284,17 @@ def publish_kpi_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     ticks = [S.as_of, S.as_of + dt.timedelta(hours=1), S.as_of]
     return feed.publish_kpi_snapshots(tables_of(spark, tables_dir), run_folder(spark, "kpi_feed"),
                                       ticks, S.sites)
+
+
+# ---- models and graphs ---------------------------------------------------------------
+
+def pallet_repack_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pallets.pallet_repack_chains(tables_of(spark, tables_dir))
+
+
+def shift_end_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecast.shift_end_forecast(tables_of(spark, tables_dir), S.as_of)
+
+
+def pallet_rejection_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return risk.pallet_rejection_risk(tables_of(spark, tables_dir))

@@ -1 +1,62 @@
-"""Connected components of an undirected graph with DataFrame joins."""
+"""Connected components of an undirected graph, as DataFrame joins.
+
+Alternates the large-star and small-star steps of Kiveris et al.,
+"Connected Components in MapReduce and Beyond" (SoCC 2014), which converge in
+O(log^2 n) rounds, unlike label propagation whose rounds grow with the
+graph's diameter.  Every round is a pair of partial aggregates and joins over
+the edge list; lineage is cut each round with a reliable checkpoint.  A hub
+node with very many edges is one skewed join key, which adaptive execution
+splits.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tipline.session import checkpoint_root
+
+
+def _normalise(edges: DataFrame) -> DataFrame:
+    """Undirected edges as ``(hi, lo)`` with ``hi > lo``, without duplicates or loops."""
+    return edges.select(F.greatest("a", "b").alias("hi"), F.least("a", "b").alias("lo")) \
+        .where(F.col("hi") != F.col("lo")).distinct()
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    both = edges.select(F.col("hi").alias("u"), F.col("lo").alias("v")).unionByName(
+        edges.select(F.col("lo").alias("u"), F.col("hi").alias("v")))
+    least_seen = both.groupBy("u").agg(F.min("v").alias("m")) \
+        .withColumn("m", F.least("m", "u"))
+    out = both.join(least_seen, "u").where(F.col("v") > F.col("u")) \
+        .select(F.col("v").alias("a"), F.col("m").alias("b"))
+    return _normalise(out)
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    least_below = edges.groupBy(F.col("hi").alias("u")).agg(F.min("lo").alias("m"))
+    moved = edges.join(least_below, edges.hi == least_below.u) \
+        .select(F.col("lo").alias("a"), F.col("m").alias("b"))
+    kept = least_below.select(F.col("u").alias("a"), F.col("m").alias("b"))
+    return _normalise(moved.unionByName(kept))
+
+
+def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int = 100) -> DataFrame:
+    """``(node, component, size)`` for every node on an edge; the component is its least node."""
+    spark = edges.sparkSession
+    checkpoint_root(spark)
+    current = _normalise(edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))).checkpoint()
+    for _ in range(max_rounds):
+        nxt = _small_star(_large_star(current)).checkpoint()
+        if nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty():
+            current = nxt
+            break
+        current = nxt
+    else:
+        raise RuntimeError("connected components did not converge")
+    # Converged: every edge joins a node to its component's least node.
+    members = current.select(F.col("hi").alias("node"), F.col("lo").alias("component")) \
+        .unionByName(current.select(F.col("lo").alias("node"), F.col("lo").alias("component"))) \
+        .groupBy("node").agg(F.min("component").alias("component"))
+    sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return members.join(sizes, "component").select("node", "component", "size")

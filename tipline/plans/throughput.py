@@ -132,16 +132,33 @@ def missing_sites(tables: PlantTables, as_of, sites: Sequence[str]) -> DataFrame
 
 # ---- history -------------------------------------------------------------------
 
-def shift_checkpoint_history(tables: PlantTables, schedule=CHECKPOINTS) -> DataFrame:
+def shift_anchor(anchor: str = "start"):
+    """The instant whose business date a shift's checkpoints belong to.
+
+    ``start`` uses the start time.  ``midpoint`` uses the middle of the shift
+    (six hours after the start while it is open), which keeps a day shift
+    that clocks in a few minutes before 07:00 on its own day.
+    """
+    start = F.col("start_date_time")
+    if anchor == "start":
+        return start
+    half = F.coalesce(F.timestamp_diff("SECOND", start, F.col("end_date_time")) / 2,
+                      F.lit(6 * 3600))
+    return start + F.make_dt_interval(secs=half)
+
+
+def shift_checkpoint_history(tables: PlantTables, schedule=CHECKPOINTS,
+                             anchor: str = "start") -> DataFrame:
     """Every shift's cumulative crates and shortfall at all six of its checkpoints.
 
-    Cutoffs come from the shift's own business date ``date(start - 7h)``.
+    Cutoffs come from the shift's own business date, ``date(start - 7h)`` by
+    default (see :func:`shift_anchor`).
     One pass over bins: the totals are summed per shift with all six cutoff
     predicates at once, then unpivoted.  The grouping is on the shift, and
     partial aggregation absorbs shifts that tip far more than others.
     """
     dim = shift_dimension(tables).where(F.col("start_date_time").isNotNull()) \
-        .withColumn("business_date", cal.business_date_col(F.col("start_date_time"))) \
+        .withColumn("business_date", cal.business_date_col(shift_anchor(anchor))) \
         .select("shift_id", "packhouse_code", "shift_kind", "business_date")
     bins = weighted_bins(tables, dim)
     cutoffs = [(f"crates_{i + 1}", cal.cutoff_col(F.col("business_date"), cp.offset_minutes))
