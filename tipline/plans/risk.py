@@ -40,32 +40,44 @@ def pallet_features(tables: PlantTables) -> DataFrame:
     return out.withColumn("label", label)
 
 
-def _rates(train: DataFrame, key: str, name: str, prior: float, weight: float = 20.0) -> DataFrame:
-    """Smoothed failure rate per key value, learned from training pallets only."""
-    return train.groupBy(key).agg(
-        ((F.sum("label") + F.lit(prior * weight)) / (F.count(F.lit(1)) + F.lit(weight))).alias(name))
+def _rates(train: DataFrame, key: str, name: str) -> DataFrame:
+    """Failure sums and counts per key value, from training pallets only."""
+    return train.groupBy(key).agg(F.sum("label").alias(f"{name}_s"),
+                                  F.count(F.lit(1)).alias(f"{name}_n"))
 
 
-def _encode(df: DataFrame, train: DataFrame, prior: float) -> DataFrame:
+def _encode(df: DataFrame, train: DataFrame, prior: float, own_label: bool,
+            weight: float = 50.0) -> DataFrame:
+    """Smoothed failure rate of each pallet's site, farm and run.
+
+    For training pallets (``own_label``) the pallet's own verdict is left out
+    of its rates, so the model cannot learn from its own label.
+    """
     for key, name in (("packhouse_code", "site_rate"), ("farm_code", "farm_rate"),
                       ("production_run_id", "run_rate")):
-        df = df.join(F.broadcast(_rates(train, key, name, prior)), key, "left") \
-               .withColumn(name, F.coalesce(F.col(name), F.lit(prior)))
+        df = df.join(F.broadcast(_rates(train, key, name)), key, "left")
+        s = F.coalesce(F.col(f"{name}_s"), F.lit(0.0))
+        n = F.coalesce(F.col(f"{name}_n"), F.lit(0))
+        if own_label:
+            s, n = s - F.col("label"), n - 1
+        df = df.withColumn(name, (s + F.lit(prior * weight)) / (n + F.lit(weight))) \
+               .drop(f"{name}_s", f"{name}_n")
     return df.fillna(0.0, subset=["cartons", "pack_hour"])
 
 
 def fit_rejection_model(train: DataFrame):
-    """Logistic regression on target-encoded site, farm and run plus pallet shape."""
+    """Regularised logistic regression on leave-one-out rates plus pallet shape."""
     prior = train.agg(F.avg("label")).first()[0] or 0.0
-    encoded = _encode(train, train, prior)
+    encoded = _encode(train, train, prior, own_label=True)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=list(FEATURES), outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.01)])
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.1,
+                           standardization=True)])
     return pipeline.fit(encoded), prior
 
 
 def score(model, prior: float, train: DataFrame, rows: DataFrame) -> DataFrame:
-    scored = model.transform(_encode(rows, train, prior))
+    scored = model.transform(_encode(rows, train, prior, own_label=False))
     return scored.withColumn("failure_probability", vector_to_array("probability")[1])
 
 
