@@ -298,3 +298,7 @@ def shift_end_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pallet_rejection_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     return risk.pallet_rejection_risk(tables_of(spark, tables_dir))
+
+
+def overlapping_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return throughput.overlapping_shifts(tables_of(spark, tables_dir))

@@ -246,3 +246,34 @@ def window_end_col(ts, minutes: int):
     since = F.timestamp_diff("MICROSECOND", day, ts)
     ends_after = F.ceil(since / F.lit(step_us)).cast("long") * F.lit(minutes * 60)
     return F.timestamp_add("SECOND", ends_after, day)
+
+
+def overlapping_shifts(tables: PlantTables) -> DataFrame:
+    """Pairs of shifts at one packhouse whose closed intervals share an instant.
+
+    Each shift is listed under every calendar day it spans, and candidate
+    pairs come from an equi-join on (packhouse, day), so only shifts that
+    share a day are ever compared, never all pairs of a packhouse.  A pair is
+    kept in one bucket only: the day of the later start, which both shifts
+    span whenever they overlap.
+    """
+    dim = shift_dimension(tables).where(F.col("start_date_time").isNotNull()
+                                        & F.col("end_date_time").isNotNull())
+    days = dim.select("shift_id", "packhouse_code", "shift_kind", "start_date_time",
+                      "end_date_time",
+                      F.explode(F.sequence(F.to_date("start_date_time"),
+                                           F.to_date("end_date_time"))).alias("day"))
+    a = days.select(*[F.col(c).alias(f"{c}_a") for c in days.columns])
+    b = days.select(*[F.col(c).alias(f"{c}_b") for c in days.columns])
+    pairs = a.join(b, (F.col("packhouse_code_a") == F.col("packhouse_code_b"))
+                   & (F.col("day_a") == F.col("day_b"))
+                   & (F.col("shift_id_a") < F.col("shift_id_b")))
+    later_start = F.greatest("start_date_time_a", "start_date_time_b")
+    earlier_end = F.least("end_date_time_a", "end_date_time_b")
+    overlap = (F.col("start_date_time_a") <= F.col("end_date_time_b")) \
+        & (F.col("start_date_time_b") <= F.col("end_date_time_a"))
+    return pairs.where(overlap & (F.col("day_a") == F.to_date(later_start))).select(
+        F.col("packhouse_code_a").alias("packhouse_code"), F.col("shift_id_a").alias("shift_a"),
+        F.col("shift_id_b").alias("shift_b"), F.col("shift_kind_a").cast("int").alias("kind_a"),
+        F.col("shift_kind_b").cast("int").alias("kind_b"),
+        F.timestamp_diff("MINUTE", later_start, earlier_end).cast("long").alias("overlap_minutes"))
