@@ -97,19 +97,20 @@ def _terms(texts: pa.Array) -> pa.Array:
     rows = []
     for text in texts.to_pylist():
         words = set(fold(text).split())
-        rows.append([f" {w} " for w in words] + list({f" {w[:n]}" for w in words for n in (4, 5, 6)
+        rows.append([f" {w} " for w in words] + list({f" {w[:n]}" for w in words for n in range(4, 9)
                                                       if len(w) > n}))
     return pa.array(rows, pa.list_(pa.string()))
 
 
 def fit(docs: DataFrame, labels: DataFrame, most_labels: int = 40_000, most_terms: int = 5_000,
-        least_sign: float = 5.0, least_weight: float = 4.0) -> ToxicityModel:
+        least_sign: float = 8.0, least_weight: float = 2.0) -> ToxicityModel:
     """Learn the lexicon, its exceptions and the curve from ``labels(doc_id, toxic)``.
 
     At most ``most_labels`` labelled documents are used, chosen by a hash of
     their id; the model keeps the ``most_terms`` terms of the clearest weight.
     A term's weight is its log odds in toxic over other texts; it is listed from
-    ``least_weight`` and from ``least_sign`` standard errors.  Labels without an id or a verdict are left out; of
+    ``least_weight`` if toxic texts with it exceed chance by ``least_sign`` standard
+    deviations.  Labels without an id or a verdict are left out; of
     contradicting labels the toxic one counts.
     """
     sample = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL") \
@@ -126,8 +127,9 @@ def fit(docs: DataFrame, labels: DataFrame, most_labels: int = 40_000, most_term
         .groupBy("term").agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("n"))
     bad, good = F.col("bad") + 0.5, F.col("n") - F.col("bad") + 0.5
     weight = F.log(bad / (toxic + 1)) - F.log(good / (clean + 1))
-    listed = seen.where("bad >= 5").select("term", weight.alias("weight"),
-                                           (weight / F.sqrt(1 / bad + 1 / good)).alias("sign")) \
+    share = toxic / (toxic + clean)
+    sign = (F.col("bad") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share))
+    listed = seen.where("bad >= 5").select("term", weight.alias("weight"), sign.alias("sign")) \
         .where((F.col("sign") >= least_sign) & (F.col("weight") >= least_weight)) \
         .orderBy(F.desc("sign"), "term").limit(most_terms).collect()
     model = ToxicityModel({r["term"]: r["weight"] for r in listed})
