@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 WHITE_SPACE = "".join(map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
                                 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 _CHUNK = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
-MOST_KNOWN = 1_000_000
+MOST_KNOWN = 1_500_000
 
 
 class ChunkEncoder:
@@ -23,22 +23,44 @@ class ChunkEncoder:
     No token of the tokenizers used here reaches from a word into the white
     space after it, so a text may be cut there and each chunk (white space and
     the word after it) encoded by itself.  Corpora repeat their words, so most
-    chunks are looked up.  The lookup is emptied when it holds
-    ``MOST_KNOWN`` chunks, which bounds its memory.
+    chunks are looked up.  If the tokenizer ignores case and white space, the
+    chunks do too.  The lookup is emptied when it holds ``MOST_KNOWN`` chunks,
+    which bounds its memory.
     """
 
     def __init__(self, definition: bytes):
         self.tokenizer = Tokenizer.from_str(definition.decode())
-        self.known: dict[str, bytes] = {}
+        self.special = [t.content.lower().encode()
+                        for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.plain = self._ids(["\n A", "a"])[0] == self._ids(["a"])[0]
+        self.marks = dict(zip(".,", self._ids([".", ","])))
+        self.known: dict[str | bytes, bytes] = {}
+
+    def _ids(self, chunks: list[str]) -> list[bytes]:
+        return [np.array(found.ids, "<u4").tobytes() for found in
+                self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
+
+    def _chunks(self, text: str) -> list[str] | list[bytes]:
+        if self.plain:
+            folded = text.encode().lower()  # ASCII letters only
+            if not any(token in folded for token in self.special):
+                return folded.split()  # at ASCII white space only
+        return _CHUNK.findall(text)
+
+    def _learn(self, unseen: set[str | bytes]) -> None:
+        """Encode new chunks; a full stop or comma after a letter is a token of its own."""
+        texts = {c: c if isinstance(c, str) else c.decode() for c in unseen}
+        marked = {c for c, t in texts.items() if t[-1] in self.marks and t[-2:-1].isalpha()}
+        stems = list({c[:-1] for c in marked}.union(unseen - marked).difference(self.known))
+        self.known.update(zip(stems, self._ids([c if isinstance(c, str) else c.decode() for c in stems])))
+        for c in marked:
+            self.known[c] = self.known[c[:-1]] + self.marks[texts[c][-1]]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        chunks = [_CHUNK.findall(text) for text in texts]
         if len(self.known) > MOST_KNOWN:
             self.known.clear()
-        unseen = list(set(chain.from_iterable(chunks)).difference(self.known))
-        for chunk, found in zip(unseen, self.tokenizer.encode_batch_fast(
-                unseen, add_special_tokens=False)):
-            self.known[chunk] = np.array(found.ids, "<u4").tobytes()
+        chunks = [self._chunks(text) for text in texts]
+        self._learn(set(chain.from_iterable(chunks)).difference(self.known))
         return [b"".join(map(self.known.__getitem__, row)) for row in chunks]
 
 
