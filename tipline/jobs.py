@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tipline.plans import (bins, feed, forecast, hours, lines, pallets, quality, replay, report,
                            risk, throughput)
-from tipline.session import run_folder
+from tipline.session import checkpoint_root, run_folder
 from tipline.sources import warehouse
 from tipline.sources.tables import PlantTables
 
@@ -230,12 +230,14 @@ def orphan_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---- feed and replay ---------------------------------------------------------------
 
 def throughput_feed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed.throughput_feed_events(tables_of(spark, tables_dir), S.as_of, S.sites)
+    events = feed.throughput_feed_events(tables_of(spark, tables_dir), S.as_of, S.sites)
+    return feed.publish(events, f"{checkpoint_root(spark)}/feed/throughput_feed_events")
 
 
 def quality_feed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed.quality_feed_events(tables_of(spark, tables_dir), S.as_of, S.sites, S.week,
-                                    S.iso_year)
+    events = feed.quality_feed_events(tables_of(spark, tables_dir), S.as_of, S.sites, S.week,
+                                      S.iso_year)
+    return feed.publish(events, f"{checkpoint_root(spark)}/feed/quality_feed_events")
 
 
 def running_hours_feed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -247,8 +249,9 @@ def line_feed_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def kpi_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feed.kpi_feed(tables_of(spark, tables_dir), S.as_of, S.sites, S.lines, S.week,
+    events = feed.kpi_feed(tables_of(spark, tables_dir), S.as_of, S.sites, S.lines, S.week,
                          S.iso_year)
+    return feed.publish(events, f"{checkpoint_root(spark)}/feed/kpi_feed")
 
 
 def kpi_target_status(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,19 +41,17 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _normalise(moved.unionByName(kept))
 
 
-def connected_components(edges: DataFrame, src: str, dst: str, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
     """``(node, component, size)`` for every node on an edge; the component is its least node."""
     spark = edges.sparkSession
     checkpoint_root(spark)
     current = _normalise(edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         nxt = _small_star(_large_star(current)).checkpoint()
         if nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty():
             current = nxt
             break
         current = nxt
-    else:
-        raise RuntimeError("connected components did not converge")
     # Converged: every edge joins a node to its component's least node.
     members = current.select(F.col("hi").alias("node"), F.col("lo").alias("component")) \
         .unionByName(current.select(F.col("lo").alias("node"), F.col("lo").alias("component"))) \

@@ -1,9 +1,8 @@
 """The domain joins: shift sites, weighted bins, pallet contents, run details.
 
-Fact tables (bins, pallet sequences) are only ever joined to dimensions whose
-size is checked before they are broadcast, so a bins scan never shuffles for a
-join.  The one fact-to-fact join, sequences to pallets, is a shuffle join on
-the pallet key.
+Fact tables (bins, pallet sequences) are joined to dimensions that are usually
+small; Spark broadcasts them by their measured size, or shuffles.  The one
+fact-to-fact join, sequences to pallets, is a shuffle join on the pallet key.
 """
 
 from __future__ import annotations
@@ -11,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tipline.session import broadcast_if_small
 from tipline.sources.tables import PlantTables
 
 
@@ -32,13 +30,12 @@ def shift_sites(shifts: DataFrame, shift_types: DataFrame, resources: DataFrame)
 
 
 def site_kinds(tables: PlantTables) -> DataFrame:
-    """Shift type id to packhouse code and kind; a small, size-checked dimension."""
+    """Shift type id to packhouse code and kind."""
     st = tables.shift_types.select(F.col("id").alias("shift_type_id"), "packhouse_resource_id",
                                    F.col("day_night_or_custom").alias("shift_kind"))
     rs = tables.resources.select(F.col("id").alias("packhouse_resource_id"),
                                  F.col("resource_code").alias("packhouse_code"))
-    return tables.small("site_kinds", st.join(rs, "packhouse_resource_id")
-                        .drop("packhouse_resource_id"))
+    return st.join(rs, "packhouse_resource_id").drop("packhouse_resource_id")
 
 
 def shift_dimension(tables: PlantTables, shifts: DataFrame | None = None,
@@ -61,7 +58,7 @@ def product_weights(tables: PlantTables) -> DataFrame:
                                             F.col("equivalent_bins").alias("weight"))
     dim = products.join(varieties, "rmt_variety_id").join(commodities, "commodity_id") \
                   .select("rmt_product_id", "commodity_code", "weight")
-    return tables.small("product_weights", dim)
+    return dim
 
 
 def weighted_bins(tables: PlantTables, shift_dim: DataFrame | None = None,
@@ -70,16 +67,14 @@ def weighted_bins(tables: PlantTables, shift_dim: DataFrame | None = None,
 
     The shift comes from ``shift_id``, never from the tip time.  ``shift_dim``
     is a shift dimension from :func:`shift_dimension` (all shifts by default),
-    reduced to the columns the caller needs; it is broadcast once its row
-    count is checked, so the bins scan streams through two hash lookups with
-    no shuffle.  Repeated bins rows stay repeated.
+    reduced to the columns the caller needs.  Repeated bins rows stay repeated.
     """
     dim = shift_dimension(tables).select("shift_id", "packhouse_code", "shift_kind") \
         if shift_dim is None else shift_dim
     facts = (tables.bins if bins is None else bins).select(
         F.col("id").alias("bin_id"), "shift_id", "rmt_product_id", "tipped_date_time",
         *bin_columns)
-    return facts.join(broadcast_if_small(dim), "shift_id") \
+    return facts.join(dim, "shift_id") \
                 .join(product_weights(tables), "rmt_product_id")
 
 
@@ -89,13 +84,12 @@ def run_sites(tables: PlantTables) -> DataFrame:
                                          "packhouse_resource_id")
     rs = tables.resources.select(F.col("id").alias("packhouse_resource_id"),
                                  F.col("resource_code").alias("packhouse_code"))
-    return tables.small("run_sites", runs.join(rs, "packhouse_resource_id")
-                        .select("production_run_id", "packhouse_code"))
+    return runs.join(rs, "packhouse_resource_id").select("production_run_id", "packhouse_code")
 
 
 def known_products(sequences: DataFrame, tables: PlantTables) -> DataFrame:
     """Sequences whose finished-goods product exists (a semi-join)."""
-    products = tables.small("fg_ids", tables.fg_products.select(F.col("id").alias("fg_product_id")))
+    products = tables.fg_products.select(F.col("id").alias("fg_product_id"))
     return sequences.join(products, "fg_product_id", "left_semi")
 
 

@@ -18,7 +18,6 @@ from tipline.functions import calendar as cal
 from tipline.functions.measures import change_direction, change_percent
 from tipline.operators.joins import pallet_key_col, shift_dimension, weighted_bins
 from tipline.operators.relational import active_at, latest_reading
-from tipline.session import broadcast_if_small
 from tipline.sources.tables import PlantTables
 
 
@@ -51,7 +50,7 @@ def bin_shift_calendar(tables: PlantTables) -> DataFrame:
 
 def bins_outside_shift(tables: PlantTables) -> DataFrame:
     """Distinct bins tipped before their shift's start or after its (known) end."""
-    shifts = broadcast_if_small(tables.shifts.select(
+    shifts = (tables.shifts.select(
         F.col("id").alias("shift_id"), "start_date_time", "end_date_time"))
     t = F.col("tipped_date_time")
     rows = tables.bins.where(t.isNotNull()).select(
@@ -73,7 +72,7 @@ def _arrivals(tables: PlantTables) -> DataFrame:
     t = F.col("tipped_date_time")
     rows = tables.bins.where(t.isNotNull()).select(
         F.col("id").alias("bin_id"), "shift_id", "tipped_date_time", "recorded_at") \
-        .join(broadcast_if_small(dim), "shift_id")
+        .join(dim, "shift_id")
     rows = rows.select("bin_id", "packhouse_code",
                        cal.business_date_col(t).alias("business_date"),
                        F.timestamp_diff("SECOND", t, F.col("recorded_at")).alias("delay"))
@@ -111,7 +110,7 @@ def untipped_backlog(tables: PlantTables, as_of) -> DataFrame:
     t = F.lit(as_of).cast("timestamp_ntz")
     waiting = tables.bins.where(F.col("tipped_date_time").isNull() & (F.col("recorded_at") <= t)) \
         .select(F.col("id").alias("bin_id"), "shift_id", "recorded_at") \
-        .join(broadcast_if_small(dim), "shift_id").dropDuplicates(["bin_id"])
+        .join(dim, "shift_id").dropDuplicates(["bin_id"])
     return waiting.groupBy("packhouse_code", "shift_id").agg(
         F.count(F.lit(1)).alias("waiting"), F.min("recorded_at").alias("oldest"))
 
@@ -256,25 +255,24 @@ def _reference_flags(fact: DataFrame, refs: Sequence[tuple[str, object, DataFram
 
 def orphan_rows(tables: PlantTables) -> DataFrame:
     """Rows whose references are NULL or point at missing rows, per table and reference."""
-    small = broadcast_if_small
     bins = _reference_flags(tables.bins.select("shift_id", "rmt_product_id"), [
-        ("bins.shift_id", F.col("shift_id"), small(tables.shifts.select("id"))),
-        ("bins.rmt_product_id", F.col("rmt_product_id"), small(tables.rmt_products.select("id"))),
+        ("bins.shift_id", F.col("shift_id"), tables.shifts.select("id")),
+        ("bins.rmt_product_id", F.col("rmt_product_id"), tables.rmt_products.select("id")),
     ])
     shifts = _reference_flags(tables.shifts.select("shift_type_id"), [
-        ("shifts.shift_type_id", F.col("shift_type_id"), small(tables.shift_types.select("id"))),
+        ("shifts.shift_type_id", F.col("shift_type_id"), tables.shift_types.select("id")),
     ])
     products = _reference_flags(tables.rmt_products.select("rmt_variety_id"), [
         ("rmt_products.rmt_variety_id", F.col("rmt_variety_id"),
-         small(tables.rmt_varieties.select("id"))),
+         tables.rmt_varieties.select("id")),
     ])
     seqs = _reference_flags(
         tables.pallet_sequences.select("production_run_id", "fg_product_id", "pallet_number",
                                        "scrapped_pallet_number"), [
             ("pallet_sequences.production_run_id", F.col("production_run_id"),
-             small(tables.production_runs.select("id"))),
+             tables.production_runs.select("id")),
             ("pallet_sequences.fg_product_id", F.col("fg_product_id"),
-             small(tables.fg_products.select("id"))),
+             tables.fg_products.select("id")),
             ("pallet_sequences.pallet_number", pallet_key_col(),
              tables.pallets.select("pallet_number")),
         ])

@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tipline.functions import calendar as cal
@@ -19,6 +19,7 @@ from tipline.functions.measures import format_measure, strict_meets
 from tipline.functions.payload import (event_id, json_array, json_object, json_text, json_value,
                                        label_value_items, ordered_json_array)
 from tipline.plans import hours, lines, quality, replay, throughput
+from tipline.session import checkpoint_root
 from tipline.sources.feed_sink import read_kpi_feed, write_kpi_feed
 from tipline.sources.tables import PlantTables
 
@@ -31,9 +32,9 @@ def _with_tick(df: DataFrame, as_of) -> DataFrame:
 
 def pick_highest_kind(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the rows of the highest shift kind per key, NULL kind only when it is the only one."""
-    chosen = df.groupBy(*keys).agg(F.max("shift_kind").alias("_kind"))
-    return df.join(chosen, list(keys)).where(F.col("shift_kind").eqNullSafe(F.col("_kind"))) \
-             .drop("_kind")
+    highest = F.max("shift_kind").over(Window.partitionBy(*keys))
+    return df.withColumn("_kind", highest) \
+             .where(F.col("shift_kind").eqNullSafe(F.col("_kind"))).drop("_kind")
 
 
 def _event(df: DataFrame, metric: str, key: str, payload) -> DataFrame:
@@ -130,9 +131,11 @@ def default_week(as_of) -> int:
 
 
 def throughput_feed_events(tables: PlantTables, as_of, sites: Sequence[str]) -> DataFrame:
-    rows = _with_tick(throughput.shift_throughput(tables, as_of, sites), as_of)
-    current = _with_tick(throughput.current_checkpoint(tables, as_of, sites), as_of)
-    return throughput_events(rows, current)
+    """Both throughput events per site, from one pass over the running shifts' bins."""
+    checkpoint_root(tables.spark)
+    rows = _with_tick(throughput.shift_throughput(tables, as_of, sites), as_of).checkpoint()
+    current = replay.current_checkpoint_at_ticks(rows.withColumnRenamed("as_of", "tick"))
+    return throughput_events(rows, current.withColumnRenamed("tick", "as_of"))
 
 
 def quality_feed_events(tables: PlantTables, as_of, sites: Sequence[str], week: int | None = None,
@@ -198,8 +201,9 @@ def replay_kpi_feed(tables: PlantTables, start, end, sites: Sequence[str],
     """The whole feed at every tick of a past period, for backfill.
 
     Throughput counts only bins tipped by each tick; running hours use the
-    shifts active at each tick; quality uses each tick's ISO week; line
-    events reflect the runs' stored state, which has no history.
+    shifts active at each tick; quality counts the pallets packed by each tick
+    in its ISO week.  Verdicts and the runs' state have no history, so they
+    are shown as stored.
     """
     tp = replay.replay_throughput(tables, start, end, sites, step)
     current = replay.current_checkpoint_at_ticks(tp)
@@ -207,26 +211,20 @@ def replay_kpi_feed(tables: PlantTables, start, end, sites: Sequence[str],
                                current.withColumnRenamed("tick", "as_of"))
     hrs = replay.running_hours_at_ticks(tables, start, end, sites, step)
     events = events.unionByName(running_hours_events(hrs.withColumnRenamed("tick", "as_of")))
-    all_ticks = list(_python_ticks(start, end, step))
-    for week in sorted({t.isocalendar()[1] for t in all_ticks}):
-        rows = quality.weekly_quality(tables, week, sites)
-        events = events.unionByName(quality_events(
-            _at_ticks(rows, [t for t in all_ticks if t.isocalendar()[1] == week])))
+    ticks = F.sequence(*[F.lit(cal.as_datetime(t)).cast("timestamp_ntz") for t in (start, end)],
+                       F.lit(step))
+    rows = quality.weekly_quality_at_ticks(tables, ticks, sites)
+    events = events.unionByName(quality_events(rows.withColumnRenamed("tick", "as_of")))
     line_rows = lines.line_status(tables, line_codes)
-    return events.unionByName(line_events(_at_ticks(line_rows, all_ticks)))
+    return events.unionByName(line_events(line_rows.withColumn("as_of", F.explode(ticks))))
 
 
-def _at_ticks(rows: DataFrame, ticks) -> DataFrame:
-    """Repeat each row once per tick (the tick list is a parameter, not data)."""
-    stamps = F.array(*[F.lit(t).cast("timestamp_ntz") for t in ticks])
-    return rows.withColumn("as_of", F.explode(stamps))
-
-
-def _python_ticks(start, end, step):
-    t, end = cal.as_datetime(start), cal.as_datetime(end)
-    while t <= end:
-        yield t
-        t += step
+def publish(events: DataFrame, path: str) -> DataFrame:
+    """Store one tick's events in the feed table and return that tick as stored."""
+    events = events.checkpoint()
+    write_kpi_feed(events, path)
+    return read_kpi_feed(events.sparkSession, path).join(
+        events.select("as_of").distinct(), "as_of", "left_semi").select(*FEED_COLUMNS)
 
 
 def publish_kpi_snapshots(tables: PlantTables, path: str, ticks, sites: Sequence[str],

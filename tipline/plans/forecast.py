@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tipline.functions import calendar as cal
+from tipline.operators.joins import shift_dimension
 from tipline.operators.relational import active_at
-from tipline.plans.throughput import shift_checkpoint_history
+from tipline.plans.throughput import shift_anchor, shift_checkpoint_history
 from tipline.sources.tables import PlantTables
 
 # Per shift kind: the period's checkpoints in order; the last is the end of period.
@@ -34,7 +35,8 @@ def shift_end_forecast(tables: PlantTables, as_of, end_target: float = 750.0) ->
     packhouse and kind, a least-squares ratio through the origin maps crates
     at the first or second checkpoint to crates at the end checkpoint
     (``b = sum(x y) / sum(x x)``, plain aggregates).  A running shift uses the
-    latest of its checkpoints already passed at ``as_of``; before the first
+    latest of its checkpoints already passed at ``as_of``, where a shift that has
+    tipped nothing yet counts 0; before the first
     checkpoint the historical mean end total is the forecast.  ``at_risk``
     flags a forecast below the end target.
     """
@@ -48,7 +50,12 @@ def shift_end_forecast(tables: PlantTables, as_of, end_target: float = 750.0) ->
         F.try_divide(F.sum(F.col("c0") * F.col("c2")), F.sum(F.col("c0") * F.col("c0"))).alias("b0"),
         F.try_divide(F.sum(F.col("c1") * F.col("c2")), F.sum(F.col("c1") * F.col("c1"))).alias("b1"),
         F.avg("c2").alias("mean_end"), F.count(F.lit(1)).alias("history_shifts"))
-    running = stages.join(active_at(shifts, as_of), "shift_id")
+    active = shift_dimension(tables, active_at(tables.shifts, as_of)) \
+        .where(F.col("shift_kind").isin(0, 1)) \
+        .withColumn("business_date", cal.business_date_col(shift_anchor("midpoint"))) \
+        .select("shift_id", "packhouse_code", "shift_kind", "business_date")
+    tipped = stages.select("shift_id", *[f"c{k}" for k in range(3)])
+    running = active.join(tipped, "shift_id", "left").fillna(0.0, [f"c{k}" for k in range(3)])
     offsets = {0: [cp.offset_minutes for cp in cal.CHECKPOINTS[:3]],
                1: [cp.offset_minutes for cp in cal.CHECKPOINTS[3:]]}
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tipline.functions import calendar as cal
@@ -110,6 +110,30 @@ def weekly_quality(tables: PlantTables, week: int, sites: Sequence[str],
     return order_report(filled, ["packhouse_code"])
 
 
+def weekly_quality_at_ticks(tables: PlantTables, ticks: Column, sites: Sequence[str]) -> DataFrame:
+    """Weekly quality of the listed packhouses as of each of ``ticks``, an array of times.
+
+    A tick counts the pallets packed by then in its ISO week, of any year as
+    in :func:`weekly_quality`.  Verdicts are those stored now.
+    """
+    when = tables.spark.range(1).select(F.explode(ticks).alias("tick")) \
+        .withColumn("week", cal.iso_week_col(F.col("tick")))
+    seqs = sequence_sites(tables).select(
+        F.col("id").alias("sequence_id"), "pallet_key", "pallet_sequence_number", "packhouse_code",
+        "packed_date_time", cal.iso_week_col(F.col("packed_date_time")).alias("week"))
+    first = first_sequences(seqs.join(when, "week").where(F.col("packed_date_time") <= F.col("tick")),
+                            ["tick", "pallet_key"])
+    pallets = qc_flags(full_pallets(tables.pallets)).select(
+        F.col("pallet_number").alias("pallet_key"), "passed", "rejected", "not_inspected")
+    counts = _with_percent(outcome_counts(first.join(pallets, "pallet_key"), ["tick", "packhouse_code"]))
+    domain = when.select("tick", F.explode(F.array(*[F.lit(s) for s in dict.fromkeys(sites)]))
+                         .alias("packhouse_code"))
+    measures = ["pallets_packed", "passed", "rejected", "not_inspected", "percent_rejected"]
+    return domain.join(counts, ["tick", "packhouse_code"], "left").select(
+        "tick", "packhouse_code", *[F.when(F.col("pallets_packed").isNull(), 0).otherwise(F.col(m)).alias(m)
+                                    for m in measures])
+
+
 def weekly_quality_history(tables: PlantTables) -> DataFrame:
     """Weekly quality for every packhouse and ISO week with at least one counted pallet.
 

@@ -23,7 +23,6 @@ from tipline.functions.calendar import CHECKPOINTS
 from tipline.operators.aggregates import RUNNING_HOUR_COLUMNS
 from tipline.operators.joins import product_weights, site_kinds
 from tipline.plans.hours import checkpoints_for_kind
-from tipline.session import broadcast_if_small
 from tipline.sources.tables import PlantTables
 
 EPOCH = dt.datetime(1970, 1, 1)
@@ -113,7 +112,7 @@ def replay_throughput(tables: PlantTables, start, end, sites: Sequence[str],
     per_cp = per_cp.withColumn("p", _micros(point))
 
     # Cumulative weight of each shift at each point it is asked for.
-    shift_ids = broadcast_if_small(ticks.select("shift_id").distinct())
+    shift_ids = (ticks.select("shift_id").distinct())
     weighted = tables.bins.select("shift_id", "rmt_product_id", "tipped_date_time") \
         .join(shift_ids, "shift_id").join(product_weights(tables), "rmt_product_id")
     stats = weighted.groupBy("shift_id").agg(

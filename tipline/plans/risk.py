@@ -27,7 +27,8 @@ def pallet_features(tables: PlantTables) -> DataFrame:
         F.count(F.lit(1)).cast("double").alias("sequences"),
         F.count_distinct("packhouse_code").cast("double").alias("sites"),
         F.count_distinct("production_run_id").cast("double").alias("runs"),
-        F.first("qc_result_status").alias("status"))
+        F.first("qc_result_status").alias("status"),
+        F.first("ppecb_inspection_id").alias("inspection"))
     first = first_sequences(contents.select("sequence_id", "pallet_key", "pallet_sequence_number",
                                             "packhouse_code", "packed_date_time"))
     main = first.join(seqs, "sequence_id").join(runs, "production_run_id", "left")
@@ -55,11 +56,12 @@ def _encode(df: DataFrame, train: DataFrame, prior: float, own_label: bool,
     """
     for key, name in (("packhouse_code", "site_rate"), ("farm_code", "farm_rate"),
                       ("production_run_id", "run_rate")):
-        df = df.join(F.broadcast(_rates(train, key, name)), key, "left")
+        df = df.join(_rates(train, key, name), key, "left")
         s = F.coalesce(F.col(f"{name}_s"), F.lit(0.0))
         n = F.coalesce(F.col(f"{name}_n"), F.lit(0))
         if own_label:
-            s, n = s - F.col("label"), n - 1
+            own = F.col(f"{name}_n").isNotNull()  # a null key has no rate to leave the label out of
+            s, n = F.when(own, s - F.col("label")).otherwise(s), F.when(own, n - 1).otherwise(n)
         df = df.withColumn(name, (s + F.lit(prior * weight)) / (n + F.lit(weight))) \
                .drop(f"{name}_s", f"{name}_n")
     return df.fillna(0.0, subset=["cartons", "pack_hour"])
@@ -82,7 +84,7 @@ def score(model, prior: float, train: DataFrame, rows: DataFrame) -> DataFrame:
 
 
 def pallet_rejection_risk(tables: PlantTables) -> DataFrame:
-    """Chance of failing inspection for each full pallet without a PASSED or FAILED verdict.
+    """Chance of failing inspection for each full pallet that has not been inspected.
 
     Trained on full pallets judged exactly PASSED or FAILED; the encodings
     and the model are fitted on those alone.
@@ -90,7 +92,7 @@ def pallet_rejection_risk(tables: PlantTables) -> DataFrame:
     feats = pallet_features(tables)
     train = feats.where(F.col("label").isNotNull()).cache()
     model, prior = fit_rejection_model(train)
-    pending = feats.where(F.col("label").isNull())
+    pending = feats.where(F.col("label").isNull() & F.col("inspection").isNull())
     return score(model, prior, train, pending).select(
         F.col("pallet_key").alias("pallet_number"), "packhouse_code", "farm_code",
         "failure_probability")

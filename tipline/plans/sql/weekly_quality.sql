@@ -1,29 +1,26 @@
-WITH firsts AS (
-  SELECT DISTINCT ON (COALESCE(ps.pallet_number, ps.scrapped_pallet_number))
-         COALESCE(ps.pallet_number, ps.scrapped_pallet_number) AS pallet_key,
-         r.resource_code AS packhouse_code,
-         CASE WHEN p.qc_result_status = 'PASSED' THEN 1 ELSE 0 END AS passed,
-         CASE WHEN p.qc_result_status = 'FAILED' THEN 1 ELSE 0 END AS rejected,
-         CASE WHEN p.ppecb_inspection_id IS NULL THEN 1 ELSE 0 END AS not_inspected
-  FROM pallets p
-  JOIN pallet_sequences ps ON COALESCE(ps.pallet_number, ps.scrapped_pallet_number) = p.pallet_number
-  JOIN production_runs pr ON pr.id = ps.production_run_id
-  JOIN resources r ON r.id = pr.packhouse_resource_id
-  JOIN fg_products fg ON fg.id = ps.fg_product_id
+WITH placed AS (
+  -- one row per pallet key: the run of its lowest numbered usable sequence in the week
+  SELECT COALESCE(pallet_number, scrapped_pallet_number) AS pallet,
+         arg_min(site, (pallet_sequence_number IS NULL, COALESCE(pallet_sequence_number, 0), ps.id)) AS site
+  FROM pallet_sequences AS ps
+  JOIN (SELECT run.id AS run_id, place.resource_code AS site
+        FROM production_runs AS run JOIN resources AS place ON run.packhouse_resource_id = place.id)
+    ON run_id = production_run_id
   WHERE weekofyear(ps.packed_date_time) = {week} {iso_year_filter}
-    AND p.build_status = 'FULL'
-  ORDER BY COALESCE(ps.pallet_number, ps.scrapped_pallet_number),
-           ps.pallet_sequence_number ASC NULLS LAST, ps.id),
-agg AS (
-  SELECT packhouse_code, COUNT(*) AS pallets_packed, SUM(passed) AS passed, SUM(rejected) AS rejected,
-         SUM(not_inspected) AS not_inspected
-  FROM firsts WHERE packhouse_code IN {sites_in} GROUP BY packhouse_code)
-SELECT packhouse_code, CAST(pallets_packed AS BIGINT) AS pallets_packed, CAST(passed AS BIGINT) AS passed,
-       CAST(rejected AS BIGINT) AS rejected, CAST(not_inspected AS BIGINT) AS not_inspected,
-       CAST(CASE WHEN passed + rejected + not_inspected > 0
-                 THEN (200 * rejected + passed + rejected + not_inspected) // (2 * (passed + rejected + not_inspected)) END AS INTEGER) AS percent_rejected
-FROM agg
-UNION ALL
-SELECT code, 0, 0, 0, 0, 0 FROM (SELECT DISTINCT code FROM {sites_values} AS v(code))
-WHERE code NOT IN (SELECT packhouse_code FROM agg)
-ORDER BY packhouse_code
+    AND fg_product_id IN (SELECT id FROM fg_products)
+  GROUP BY pallet),
+judged AS (
+  SELECT site, COUNT(*) AS n,
+         COUNT(*) FILTER (qc_result_status = 'PASSED') AS good,
+         COUNT(*) FILTER (qc_result_status = 'FAILED') AS bad,
+         COUNT(*) FILTER (ppecb_inspection_id IS NULL) AS waiting
+  FROM placed JOIN pallets ON pallet = pallets.pallet_number
+  WHERE build_status = 'FULL'
+  GROUP BY site)
+SELECT code AS packhouse_code, COALESCE(n, 0) AS pallets_packed, COALESCE(good, 0) AS passed,
+       COALESCE(bad, 0) AS rejected, COALESCE(waiting, 0) AS not_inspected,
+       CAST(CASE WHEN n IS NULL THEN 0
+                 WHEN good + bad + waiting > 0 THEN floor(100.0 * bad / (good + bad + waiting) + 0.5) END
+            AS INTEGER) AS percent_rejected
+FROM (SELECT DISTINCT code FROM {sites_values} AS listed(code)) LEFT JOIN judged ON site = code
+ORDER BY code

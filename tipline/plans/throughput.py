@@ -39,15 +39,24 @@ def concurrent_shift_kinds(tables: PlantTables, as_of) -> DataFrame:
         F.max("shift_kind").alias("shown_kind")).where(F.col("kinds") >= 2)
 
 
+def running_bins(tables: PlantTables, as_of, sites: Sequence[str]) -> DataFrame:
+    """Weighted bins of the listed packhouses' shifts that run at ``as_of``.
+
+    Few shifts run at one time, so their ids become a filter that the bins
+    scan itself applies.
+    """
+    shifts = shift_dimension(tables, active_at(tables.shifts, as_of), sites).select(
+        "shift_id", "packhouse_code", "shift_kind")
+    ids = [row["shift_id"] for row in shifts.select("shift_id").distinct().collect()]
+    return weighted_bins(tables, shifts, tables.bins.where(F.col("shift_id").isin(ids)))
+
+
 def _period_totals(tables: PlantTables, as_of, sites, schedule, counted_until=None):
     """Wide totals per site and kind at the current period's checkpoints."""
     period = cal.period_of(as_of)
     bdate = cal.business_date_of(as_of)
     cps = cal.period_checkpoints(period, schedule)
-    active = active_at(tables.shifts, as_of)
-    dim = shift_dimension(tables, active, sites).select("shift_id", "packhouse_code",
-                                                        "shift_kind")
-    bins = weighted_bins(tables, dim)
+    bins = running_bins(tables, as_of, sites)
     cutoffs = []
     for i, cp in enumerate(cps):
         cut = cal.cutoff_of(bdate, cp)
@@ -70,8 +79,8 @@ def shift_throughput(tables: PlantTables, as_of, sites: Sequence[str],
     the tip time (used by replay).
 
     The site list is applied to the active shifts before the bins join, which
-    is equivalent because the site is a grouping key, and keeps the broadcast
-    side to the handful of shifts running now.
+    is equivalent because the site is a grouping key, and leaves the handful
+    of shifts running now.
     """
     as_of = cal.as_datetime(as_of)
     totals, cps = _period_totals(tables, as_of, sites, schedule, counted_until)
@@ -123,10 +132,7 @@ def current_checkpoint(tables: PlantTables, as_of, sites: Sequence[str],
 def missing_sites(tables: PlantTables, as_of, sites: Sequence[str]) -> DataFrame:
     """Listed codes with no bins row joined to a shift active at ``as_of``."""
     as_of = cal.as_datetime(as_of)
-    active = active_at(tables.shifts, as_of)
-    dim = shift_dimension(tables, active, sites).select("shift_id", "packhouse_code",
-                                                        "shift_kind")
-    present = weighted_bins(tables, dim).select("packhouse_code").distinct()
+    present = running_bins(tables, as_of, sites).select("packhouse_code").distinct()
     return _sites_frame(tables, sites).join(present, "packhouse_code", "left_anti")
 
 

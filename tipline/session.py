@@ -4,8 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
     "spark.ui.enabled": "false",
@@ -57,15 +56,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder below the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-    """Broadcast ``df`` only after counting it below ``max_rows``.
-
-    Dimension tables such as shifts or production runs grow with history, so
-    their size is checked at run time; above the bound the join falls back to
-    a shuffle join chosen by the planner.
-    """
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -7,8 +7,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tipline.session import broadcast_if_small
-
 
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(name, dtype, True) for name, dtype in fields])
@@ -96,8 +94,7 @@ class PlantTables:
 
     ``PlantTables(spark, "/data/plant")`` reads Parquet files named after the
     tables; ``PlantTables.from_frames(spark, {...})`` wraps DataFrames that
-    already exist, such as streamed micro-batches or test rows.  Small
-    dimensions are size-checked once and then broadcast.
+    already exist, such as streamed micro-batches or test rows.
     """
 
     def __init__(self, spark: SparkSession, source: str | None = None, fmt: str = "parquet",
@@ -107,7 +104,6 @@ class PlantTables:
         self.fmt = fmt
         self.check = check
         self._frames: dict[str, DataFrame] = dict(frames or {})
-        self._small: dict[str, DataFrame] = {}
 
     @classmethod
     def from_frames(cls, spark: SparkSession, frames: Mapping[str, DataFrame]) -> "PlantTables":
@@ -134,9 +130,3 @@ class PlantTables:
             return self[name]
         except KeyError as exc:
             raise AttributeError(name) from exc
-
-    def small(self, key: str, df: DataFrame, max_rows: int = 2_000_000) -> DataFrame:
-        """Memoised :func:`broadcast_if_small` for a derived dimension."""
-        if key not in self._small:
-            self._small[key] = broadcast_if_small(df, max_rows)
-        return self._small[key]

@@ -56,7 +56,7 @@ def upsert_current_bins(bins_stream: DataFrame, target: str, checkpoint: str,
     def merge(batch: DataFrame, batch_id: int) -> None:
         batch = batch.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
         touched = batch.select("bucket").distinct()
-        current = read_or_empty(spark, target, schema).join(F.broadcast(touched), "bucket",
+        current = read_or_empty(spark, target, schema).join(touched, "bucket",
                                                            "left_semi")
         merged = latest(current.unionByName(batch)).checkpoint(eager=True)
         overwrite_partitions(merged, target, ["bucket"])
@@ -72,7 +72,7 @@ def _weighted_batch(tables: PlantTables, batch: DataFrame) -> DataFrame:
                                          "start_date_time")
     rows = batch.select(F.col("id").alias("bin_id"), "shift_id", "rmt_product_id",
                         "tipped_date_time")
-    return rows.join(F.broadcast(dim), "shift_id").join(product_weights(tables), "rmt_product_id")
+    return rows.join(dim, "shift_id").join(product_weights(tables), "rmt_product_id")
 
 
 def stream_daily_crates(tables: PlantTables, bins_stream: DataFrame, folder: str,
@@ -96,12 +96,12 @@ def stream_daily_crates(tables: PlantTables, bins_stream: DataFrame, folder: str
                 F.sum("weight").alias("crates"), F.count(F.lit(1)).alias("bins")).cache()
         write_batch_partition(part, partials, batch_id)
         dates = part.select("business_date").distinct()
-        part.unpersist()
-        stored = spark.read.parquet(partials).join(F.broadcast(dates), "business_date", "left_semi")
+        stored = spark.read.parquet(partials).join(dates, "business_date", "left_semi")
         totals = stored.groupBy("packhouse_code", "business_date").agg(
             F.coalesce(F.sum("crates"), F.lit(0)).cast("double").alias("crates"),
             F.sum("bins").cast("long").alias("bins"))
         overwrite_partitions(totals, result, ["business_date"])
+        part.unpersist()
 
     writer = bins_stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else \
@@ -120,8 +120,8 @@ def stream_throughput(tables: PlantTables, bins_stream: DataFrame, folder: str,
 
     A micro-batch is summed per shift into 20-minute right-closed windows (all
     cutoffs lie on that grid) and stored under its batch id, with a count of
-    the shift's joined rows.  The shifts it touched are re-summed from all
-    stored windows: a checkpoint total is the sum of windows ending at or
+    the shift's joined rows.  All shifts of the business dates it touched are
+    re-summed from the stored windows, as results are replaced by date: a checkpoint total is the sum of windows ending at or
     before its cutoff.  No watermark is used, so no late row is dropped.
     """
     spark = bins_stream.sparkSession
@@ -132,14 +132,15 @@ def stream_throughput(tables: PlantTables, bins_stream: DataFrame, folder: str,
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = _weighted_batch(tables, batch)
         part = rows.withColumn("window_end", window_end_col(F.col("tipped_date_time"), minutes)) \
-            .groupBy("shift_id", "packhouse_code", "shift_kind", "start_date_time", "window_end") \
+            .withColumn("business_date", cal.business_date_col(F.col("start_date_time"))) \
+            .groupBy("shift_id", "packhouse_code", "shift_kind", "business_date", "window_end") \
             .agg(F.sum("weight").alias("crates"), F.count(F.lit(1)).alias("rows")).cache()
         write_batch_partition(part, partials, batch_id)
-        shifts = part.select("shift_id").distinct()
-        part.unpersist()
-        stored = spark.read.parquet(partials).join(F.broadcast(shifts), "shift_id", "left_semi")
+        dates = part.select("business_date").distinct()
+        stored = spark.read.parquet(partials).join(dates, "business_date", "left_semi")
         totals = checkpoint_totals_from_windows(stored, schedule)
         overwrite_partitions(totals, result, ["business_date"])
+        part.unpersist()
 
     writer = bins_stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else \
@@ -154,12 +155,10 @@ def _grid_minutes(schedule) -> int:
 
 def checkpoint_totals_from_windows(windows: DataFrame, schedule=CHECKPOINTS) -> DataFrame:
     """Per shift and checkpoint: sum of window crates ending at or before the cutoff."""
-    base = windows.withColumn("business_date",
-                              cal.business_date_col(F.col("start_date_time")))
     aggs = [F.coalesce(F.sum(F.when(F.col("window_end") <= cal.cutoff_col(
         F.col("business_date"), cp.offset_minutes), F.col("crates"))), F.lit(0))
         .cast("double").alias(f"c{i}") for i, cp in enumerate(schedule)]
-    per = base.groupBy("shift_id", "packhouse_code", "shift_kind", "business_date").agg(*aggs)
+    per = windows.groupBy("shift_id", "packhouse_code", "shift_kind", "business_date").agg(*aggs)
     items = F.array(*[F.struct(F.lit(cp.label).alias("checkpoint"), F.col(f"c{i}").alias("crates"))
                       for i, cp in enumerate(schedule)])
     return per.select("shift_id", "packhouse_code", F.col("shift_kind").cast("int"),

@@ -36,7 +36,7 @@ def current_tables(tables: PlantTables, folder: str) -> PlantTables:
 
 def _refresh(tables: PlantTables, folder: str, weeks: DataFrame) -> None:
     current = current_tables(tables, folder)
-    hist = weekly_quality_history(current).join(F.broadcast(weeks), ["iso_year", "iso_week"],
+    hist = weekly_quality_history(current).join(weeks, ["iso_year", "iso_week"],
                                                 "left_semi")
     # Touched weeks that lost all pallets must be cleared too: write one empty
     # marker row per touched week, filtered out when the result is read.
@@ -71,7 +71,7 @@ def stream_quality(tables: PlantTables, sequence_stream: DataFrame, pallet_strea
         write_batch_partition(batch, f"{folder}/landing/pallet_sequences", batch_id)
         ids = batch.select("id").distinct()
         old = read_or_empty(spark, f"{folder}/landing/pallet_sequences",
-                            _schema("pallet_sequences")).join(F.broadcast(ids), "id", "left_semi")
+                            _schema("pallet_sequences")).join(ids, "id", "left_semi")
         _refresh(tables, folder, _weeks_of(old))
 
     def on_pallets(batch: DataFrame, batch_id: int) -> None:
