@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 import re
+import struct
+import unicodedata
 from functools import lru_cache
 from itertools import chain
 
-import numpy as np
 from tokenizers import Tokenizer
 
 # The characters with Unicode's White_Space property.
@@ -16,6 +17,14 @@ WHITE_SPACE = "".join(map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *r
 _CHUNK = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 MOST_KNOWN = 1_500_000
 
+# Byte-level models see each byte as a character: printable Latin-1 as it is, others from code 256.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_BYTES = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
 
 class ChunkEncoder:
     """Encodes texts as little-endian unsigned 32-bit ids.
@@ -37,9 +46,24 @@ class ChunkEncoder:
         self.known: dict[str | bytes, bytes] = {}
 
     def _ids(self, chunks: list[str]) -> list[bytes]:
-        return [np.array(found.ids, "<u4").tobytes() for found in
+        return [_packed(found.ids) for found in
                 self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
 
+    def _is_word(self, chunk: str) -> bool:
+        """Whether the tokenizer hands the chunk to its model unchanged and in one piece."""
+        if self.plain:
+            return chunk.isalpha() and chunk.islower() and unicodedata.is_normalized("NFC", chunk)
+        return (chunk[1:] if chunk[0] == " " else chunk).isalpha()
+
+    def _chunk_ids(self, chunks: list[str]) -> list[bytes]:
+        """Ids of each chunk; single words go to the model directly, which is much faster."""
+        model = self.tokenizer.model
+        found = {c: _packed([t.id for t in model.tokenize(c.encode().decode("latin-1").translate(_BYTES))])
+                 for c in chunks if self._is_word(c)}
+        others = [c for c in chunks if c not in found]
+        found.update(zip(others, self._ids(others)))
+        return [found[c] for c in chunks]
+
     def _chunks(self, text: str) -> list[str] | list[bytes]:
         if self.plain:
             folded = text.encode().lower()  # ASCII letters only
@@ -52,7 +76,7 @@ class ChunkEncoder:
         texts = {c: c if isinstance(c, str) else c.decode() for c in unseen}
         marked = {c for c, t in texts.items() if t[-1] in self.marks and t[-2:-1].isalpha()}
         stems = list({c[:-1] for c in marked}.union(unseen - marked).difference(self.known))
-        self.known.update(zip(stems, self._ids([c if isinstance(c, str) else c.decode() for c in stems])))
+        self.known.update(zip(stems, self._chunk_ids([c if isinstance(c, str) else c.decode() for c in stems])))
         for c in marked:
             self.known[c] = self.known[c[:-1]] + self.marks[texts[c][-1]]
 
