@@ -65,6 +65,11 @@ def test_random_strings(spark):
     assert sum(bool(found[k]) for k in range(40)) >= 36
 
 
+def test_long_path_is_no_secret(spark):
+    docs = documents(spark, ["ab/" * 100_000])
+    assert secret_scan.find_secrets(docs).where("size(base) + size(random) > 0").isEmpty()
+
+
 def test_quality_measures(spark):
     rng = random.Random(2)
     rows = texts() + [" ".join(rng.choices("ab", k=rng.randint(1, 60))) for _ in range(80)]

@@ -28,7 +28,8 @@ WINDOW = 24
 CLASSES = [("digits", r"^[0-9]+$", 3.3), ("hex", r"^[0-9A-Fa-f]+$", 3.2),
            ("one case", r"^([a-z0-9]+|[A-Z0-9]+)$", 3.8), ("any", r"", 4.0)]
 # Long strings that are no secrets: words, paths of words, identifiers in groups, counting.
-ALLOWED = [r"^[A-Za-z]+$", r"^[/_-]?([A-Za-z]+[/_-]+)+[A-Za-z0-9]*$",
+# The path's groups give nothing back (++), so a path of any length needs no deep recursion.
+ALLOWED = [r"^[A-Za-z]+$", r"^[/_-]?(?:[A-Za-z]++[/_-]++)++[A-Za-z0-9]*$",
            r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"(?i)example|0123456789|abcdefgh"]
 
 
