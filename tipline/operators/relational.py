@@ -55,7 +55,8 @@ def missing_keys(domain: DataFrame, df: DataFrame, key: str) -> DataFrame:
     return domain.select(key).distinct().join(present, key, "left_anti")
 
 
-def zero_fill(df: DataFrame, domain: DataFrame, key: str, defaults: Sequence[dict]) -> DataFrame:
+def zero_fill(df: DataFrame, domain: DataFrame, key: str | Sequence[str],
+              defaults: Sequence[dict]) -> DataFrame:
     """Add the ``defaults`` rows for each ``domain`` key missing from ``df``.
 
     Existing rows, NULLs included, are left alone.  Each default is a mapping
@@ -65,20 +66,21 @@ def zero_fill(df: DataFrame, domain: DataFrame, key: str, defaults: Sequence[dic
     result rows only, so ``df`` is computed once rather than once more for an
     anti-join.
     """
+    keys = [key] if isinstance(key, str) else list(key)
     structs = []
     for row in defaults:
         fields = []
         for field in df.schema.fields:
-            if field.name == key:
+            if field.name in keys:
                 continue
             value = row.get(field.name)
             col = value if isinstance(value, Column) else F.lit(value)
             fields.append(col.cast(field.dataType).alias(field.name))
         structs.append(F.struct(*fields))
-    seeds = domain.select(key).distinct().select(key, F.explode(F.array(*structs)).alias("_d")) \
-                  .select(key, "_d.*", F.lit(True).alias("_seed"))
+    seeds = domain.select(*keys).distinct().select(*keys, F.explode(F.array(*structs)).alias("_d")) \
+                  .select(*keys, "_d.*", F.lit(True).alias("_seed"))
     both = df.withColumn("_seed", F.lit(False)).unionByName(seeds)
-    both = both.withColumn("_has", F.max(~F.col("_seed")).over(Window.partitionBy(key)))
+    both = both.withColumn("_has", F.max(~F.col("_seed")).over(Window.partitionBy(*keys)))
     return both.where(~F.col("_seed") | ~F.col("_has")).drop("_seed", "_has")
 
 

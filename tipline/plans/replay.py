@@ -22,6 +22,7 @@ from tipline.functions import calendar as cal
 from tipline.functions.calendar import CHECKPOINTS
 from tipline.operators.aggregates import RUNNING_HOUR_COLUMNS
 from tipline.operators.joins import product_weights, site_kinds
+from tipline.operators.relational import zero_fill
 from tipline.plans.hours import checkpoints_for_kind
 from tipline.sources.tables import PlantTables
 
@@ -115,23 +116,24 @@ def replay_throughput(tables: PlantTables, start, end, sites: Sequence[str],
     shift_ids = (ticks.select("shift_id").distinct())
     weighted = tables.bins.select("shift_id", "rmt_product_id", "tipped_date_time") \
         .join(shift_ids, "shift_id").join(product_weights(tables), "rmt_product_id")
-    stats = weighted.groupBy("shift_id").agg(
-        F.count(F.lit(1)).alias("rows"), F.count("weight").alias("weighted_rows"))
     lo_us = _micros(F.lit(start - dt.timedelta(hours=28)).cast("timestamp_ntz"))
     hi = F.lit(end + dt.timedelta(hours=28)).cast("timestamp_ntz")
-    tipped = weighted.where(F.col("tipped_date_time").isNotNull() & F.col("weight").isNotNull()
-                            & (F.col("tipped_date_time") <= hi))
     bucket = F.greatest(F.ceil(_micros(F.col("tipped_date_time")) / F.lit(unit_us)).cast("long")
                         * F.lit(unit_us), lo_us)
-    per_bucket = tipped.groupBy("shift_id", bucket.alias("p")).agg(F.sum("weight").alias("w"))
-    points = per_cp.select("shift_id", "p").distinct().withColumn(
-        "w", F.lit(0).cast(per_bucket.schema["w"].dataType))
-    merged = per_bucket.unionByName(points).groupBy("shift_id", "p").agg(F.sum("w").alias("w"))
-    running = Window.partitionBy("shift_id").orderBy("p").rowsBetween(Window.unboundedPreceding, 0)
-    cum = merged.withColumn("cum", F.sum("w").over(running)).join(points.select("shift_id", "p"),
-                                                                   ["shift_id", "p"])
-    rows = per_cp.join(stats.where(F.col("rows") > 0), "shift_id") \
-        .join(cum.select("shift_id", "p", "cum"), ["shift_id", "p"])
+    # Bins not tipped in time have no bucket; they count as rows of their shift only.
+    buckets = weighted.groupBy("shift_id", F.when(F.col("tipped_date_time") <= hi, bucket).alias("p")).agg(
+        F.sum("weight").alias("w"), F.count(F.lit(1)).alias("rows"),
+        F.count("weight").alias("weighted_rows")).withColumn("asked", F.lit(False))
+    points = per_cp.select("shift_id", "p").distinct().withColumn("asked", F.lit(True))
+    merged = buckets.unionByName(points, allowMissingColumns=True).groupBy("shift_id", "p").agg(
+        *[F.sum(c).alias(c) for c in ("w", "rows", "weighted_rows")], F.max("asked").alias("asked"))
+    shift = Window.partitionBy("shift_id")
+    running = shift.orderBy("p").rowsBetween(Window.unboundedPreceding, 0)
+    cum = merged.select(
+        "shift_id", "p", "asked",
+        F.coalesce(F.sum(F.when(F.col("p").isNotNull(), F.col("w"))).over(running), F.lit(0)).alias("cum"),
+        F.sum("rows").over(shift).alias("rows"), F.sum("weighted_rows").over(shift).alias("weighted_rows"))
+    rows = per_cp.join(cum.where("asked AND rows > 0"), ["shift_id", "p"])
     grouped = rows.groupBy("tick", "packhouse_code", "shift_kind", "position", "checkpoint",
                            "target").agg(F.sum("cum").alias("cum"),
                                          F.sum("weighted_rows").alias("weighted_rows"))
@@ -144,16 +146,9 @@ def replay_throughput(tables: PlantTables, start, end, sites: Sequence[str],
     # Zero rows for listed sites without data at a tick.
     grid = tick_grid(spark, start, end, step).select(
         "tick", F.explode(F.array(*[F.lit(s) for s in dict.fromkeys(sites)])).alias("packhouse_code"))
-    missing = grid.join(out.select("tick", "packhouse_code").distinct(),
-                        ["tick", "packhouse_code"], "left_anti")
-    day = cal.period_checkpoints("day", schedule)
-    defaults = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.lit(cp.label).alias("checkpoint"))
-                         for i, cp in enumerate(day)])
-    filled = missing.select("tick", "packhouse_code", F.inline(defaults)).select(
-        "tick", "packhouse_code", F.lit(None).cast("int").alias("shift_kind"),
-        F.col("position").cast("int"), "checkpoint", F.lit(0.0).alias("crates"),
-        F.lit(0.0).alias("short"))
-    return out.unionByName(filled)
+    defaults = [{"position": i + 1, "checkpoint": cp.label, "crates": 0.0, "short": 0.0}
+                for i, cp in enumerate(cal.period_checkpoints("day", schedule))]
+    return zero_fill(out, grid, ["tick", "packhouse_code"], defaults)
 
 
 def current_checkpoint_at_ticks(throughput_rows: DataFrame, schedule=CHECKPOINTS) -> DataFrame:

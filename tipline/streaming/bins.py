@@ -36,37 +36,30 @@ def stream_bin_dedup(bins_stream: DataFrame, sink: str, checkpoint: str,
 
 
 def upsert_current_bins(bins_stream: DataFrame, target: str, checkpoint: str,
-                        buckets: int = 64, available_now: bool = True):
-    """Merge arriving bins into a current table keyed by id: latest ``recorded_at`` wins.
+                        available_now: bool = True):
+    """Keep a current table of bins keyed by id: latest ``recorded_at`` wins.
 
-    The target is partitioned by a hash bucket of ``id``.  Each micro-batch
-    reduces itself to one row per id, reads only the buckets it touches,
-    merges, cuts lineage with a reliable checkpoint and overwrites just those
-    buckets.  Merging is a maximum, so replaying a batch changes nothing.
+    Each micro-batch stores one version per id under its own batch id and
+    touches nothing stored before, so a job stopped at any moment loses
+    nothing: the batch is repeated and replaces only its own versions.
+    ``current_bins`` reads the latest version of each id.
     """
-    spark = bins_stream.sparkSession
-    schema = schema_with("bins", ("bucket", T.IntegerType()))
-
-    def latest(df: DataFrame) -> DataFrame:
-        best = F.max(F.struct(F.col("recorded_at").alias("_r"),
-                              *[F.col(c).alias(c) for c in BIN_COLUMNS if c != "id"]))
-        return df.groupBy("id", "bucket").agg(best.alias("_b")).select(
-            "id", *[F.col(f"_b.{c}").alias(c) for c in BIN_COLUMNS if c != "id"], "bucket")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.withColumn("bucket", F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
-        touched = batch.select("bucket").distinct()
-        current = read_or_empty(spark, target, schema).join(touched, "bucket",
-                                                           "left_semi")
-        merged = latest(current.unionByName(batch)).checkpoint(eager=True)
-        overwrite_partitions(merged, target, ["bucket"])
-
-    writer = bins_stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+    def store(batch: DataFrame, batch_id: int) -> None:
+        write_batch_partition(_latest_versions(batch), target, batch_id)
+
+    writer = bins_stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
+def _latest_versions(bins: DataFrame) -> DataFrame:
+    """One row per id: the one recorded last."""
+    rest = [c for c in BIN_COLUMNS if c != "id"]
+    best = F.max(F.struct(F.col("recorded_at").alias("_recorded"), *rest)).alias("_best")
+    return bins.groupBy("id").agg(best).select("id", *[F.col(f"_best.{c}").alias(c) for c in rest])
+
+
 def _weighted_batch(tables: PlantTables, batch: DataFrame) -> DataFrame:
     dim = shift_dimension(tables).select("shift_id", "packhouse_code", "shift_kind",
                                          "start_date_time")
@@ -75,6 +68,16 @@ def _weighted_batch(tables: PlantTables, batch: DataFrame) -> DataFrame:
     return rows.join(dim, "shift_id").join(product_weights(tables), "rmt_product_id")
 
 
+def _of_same_dates(part: DataFrame, partials: str) -> DataFrame | None:
+    """Stored partials of the business dates in ``part``, reading only their folders.
+
+    A batch has one date per day it touches, so the list stays short.
+    """
+    dates = [r[0] for r in part.select("business_date").distinct().collect() if r[0]]
+    return part.sparkSession.read.parquet(partials).where(
+        F.col("business_date").cast("date").isin(dates)) if dates else None
+
+
 def stream_daily_crates(tables: PlantTables, bins_stream: DataFrame, folder: str,
                         checkpoint: str, available_now: bool = True):
     """Running daily crates per packhouse and business date, late rows applied.
@@ -94,9 +97,10 @@ def stream_daily_crates(tables: PlantTables, bins_stream: DataFrame, folder: str
         part = rows.withColumn("business_date", cal.business_date_col(F.col("tipped_date_time"))) \
             .groupBy("packhouse_code", "business_date").agg(
                 F.sum("weight").alias("crates"), F.count(F.lit(1)).alias("bins")).cache()
-        write_batch_partition(part, partials, batch_id)
-        dates = part.select("business_date").distinct()
-        stored = spark.read.parquet(partials).join(dates, "business_date", "left_semi")
+        write_batch_partition(part, partials, batch_id, "business_date")
+        stored = _of_same_dates(part, partials)
+        if stored is None:
+            return
         totals = stored.groupBy("packhouse_code", "business_date").agg(
             F.coalesce(F.sum("crates"), F.lit(0)).cast("double").alias("crates"),
             F.sum("bins").cast("long").alias("bins"))
@@ -121,8 +125,8 @@ def stream_throughput(tables: PlantTables, bins_stream: DataFrame, folder: str,
     A micro-batch is summed per shift into 20-minute right-closed windows (all
     cutoffs lie on that grid) and stored under its batch id, with a count of
     the shift's joined rows.  All shifts of the business dates it touched are
-    re-summed from the stored windows, as results are replaced by date: a checkpoint total is the sum of windows ending at or
-    before its cutoff.  No watermark is used, so no late row is dropped.
+    re-summed from the stored windows, as results are replaced by date: a
+    checkpoint total is the sum of windows ending at or before its cutoff.  No watermark is used, so no late row is dropped.
     """
     spark = bins_stream.sparkSession
     partials = f"{folder}/partials"
@@ -135,9 +139,10 @@ def stream_throughput(tables: PlantTables, bins_stream: DataFrame, folder: str,
             .withColumn("business_date", cal.business_date_col(F.col("start_date_time"))) \
             .groupBy("shift_id", "packhouse_code", "shift_kind", "business_date", "window_end") \
             .agg(F.sum("weight").alias("crates"), F.count(F.lit(1)).alias("rows")).cache()
-        write_batch_partition(part, partials, batch_id)
-        dates = part.select("business_date").distinct()
-        stored = spark.read.parquet(partials).join(dates, "business_date", "left_semi")
+        write_batch_partition(part, partials, batch_id, "business_date")
+        stored = _of_same_dates(part, partials)
+        if stored is None:
+            return
         totals = checkpoint_totals_from_windows(stored, schedule)
         overwrite_partitions(totals, result, ["business_date"])
         part.unpersist()
@@ -171,5 +176,7 @@ def throughput_result(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_bins(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(*BIN_COLUMNS)
+    """The latest version of each bin that ``upsert_current_bins`` stored."""
+    stored = read_or_empty(spark, target, schema_with("bins", ("batch_id", T.LongType())))
+    return _latest_versions(stored).select(*BIN_COLUMNS)
 
