@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from tipline.llm.common import durable
 from tipline.llm.tokens import encoder, in_groups
 
+# Packing ends pipelines whose earlier steps still hold memory in the same processes.
+MOST_KNOWN = 500_000
 PIECES = "array<struct<piece:int,start:bigint,length:bigint,ids_crc32:bigint>>"
 
 
@@ -41,7 +43,7 @@ def token_pieces(docs: DataFrame, tokenizer: bytes, capacity: int = 4096,
     def cut(texts: pa.Array) -> pa.Array:
         rows = []
         for group in in_groups(texts.to_pylist()):
-            for ids in encoder(tokenizer).encode(group):
+            for ids in encoder(tokenizer, MOST_KNOWN).encode(group):
                 ids += end
                 rows.append([{"piece": k, "start": at // 4, "length": len(part) // 4,
                               "ids_crc32": crc32(part)}

@@ -7,7 +7,7 @@ import re
 import struct
 import unicodedata
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, islice
 
 from tokenizers import Tokenizer
 
@@ -33,11 +33,12 @@ class ChunkEncoder:
     space after it, so a text may be cut there and each chunk (white space and
     the word after it) encoded by itself.  Corpora repeat their words, so most
     chunks are looked up.  If the tokenizer ignores case and white space, the
-    chunks do too.  The lookup is emptied when it holds ``MOST_KNOWN`` chunks,
-    which bounds its memory.
+    chunks do too.  When the lookup holds ``most_known`` chunks, the half learnt
+    first stays, as frequent words are met early; that bounds its memory.
     """
 
-    def __init__(self, definition: bytes):
+    def __init__(self, definition: bytes, most_known: int = MOST_KNOWN):
+        self.most_known = most_known
         self.tokenizer = Tokenizer.from_str(definition.decode())
         self.special = [t.content.lower().encode()
                         for t in self.tokenizer.get_added_tokens_decoder().values()]
@@ -81,21 +82,21 @@ class ChunkEncoder:
             self.known[c] = self.known[c[:-1]] + self.marks[texts[c][-1]]
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > MOST_KNOWN:
-            self.known.clear()
+        if len(self.known) > self.most_known:
+            self.known = dict(islice(self.known.items(), self.most_known // 2))
         chunks = [self._chunks(text) for text in texts]
         self._learn(set(chain.from_iterable(chunks)).difference(self.known))
         return [b"".join(map(self.known.__getitem__, row)) for row in chunks]
 
 
 @lru_cache(maxsize=2)
-def encoder(definition: bytes) -> ChunkEncoder:
+def encoder(definition: bytes, most_known: int = MOST_KNOWN) -> ChunkEncoder:
     """The encoder of this process, kept from task to task."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks are the parallelism
-    return ChunkEncoder(definition)
+    return ChunkEncoder(definition, most_known)
 
 
-def in_groups(texts: list[str | None], characters: int = 4_000_000):
+def in_groups(texts: list[str | None], characters: int = 1_000_000):
     """``texts`` in runs of about so many characters, nulls as empty texts."""
     group, size = [], 0
     for text in texts:
