@@ -41,18 +41,25 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return _normalise(moved.unionByName(kept))
 
 
+def _is_settled(edges: DataFrame) -> bool:
+    """Whether every edge joins a node to the least node of its component.
+
+    That holds if no node has two smaller neighbours, or both a smaller and a larger one.
+    """
+    ends = edges.select(F.inline(F.array(
+        F.struct(F.col("hi").alias("node"), F.lit(1).alias("smaller"), F.lit(0).alias("larger")),
+        F.struct(F.col("lo").alias("node"), F.lit(0).alias("smaller"), F.lit(1).alias("larger")))))
+    return ends.groupBy("node").agg(F.sum("smaller").alias("smaller"), F.max("larger").alias("larger")) \
+        .where("smaller > 1 OR smaller = 1 AND larger = 1").isEmpty()
+
+
 def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
     """``(node, component, size)`` for every node on an edge; the component is its least node."""
     spark = edges.sparkSession
     checkpoint_root(spark)
     current = _normalise(edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))).checkpoint()
-    while True:
-        nxt = _small_star(_large_star(current)).checkpoint()
-        if nxt.exceptAll(current).isEmpty() and current.exceptAll(nxt).isEmpty():
-            current = nxt
-            break
-        current = nxt
-    # Converged: every edge joins a node to its component's least node.
+    while not _is_settled(current):
+        current = _small_star(_large_star(current)).checkpoint()
     members = current.select(F.col("hi").alias("node"), F.col("lo").alias("component")) \
         .unionByName(current.select(F.col("lo").alias("node"), F.col("lo").alias("component"))) \
         .groupBy("node").agg(F.min("component").alias("component"))
