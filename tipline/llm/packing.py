@@ -42,7 +42,7 @@ def token_pieces(docs: DataFrame, tokenizer: bytes, capacity: int = 4096,
 
     def cut(texts: pa.Array) -> pa.Array:
         rows = []
-        for group in in_groups(texts.to_pylist()):
+        for group in in_groups(texts):
             for ids in encoder(tokenizer, MOST_KNOWN).encode(group):
                 ids += end
                 rows.append([{"piece": k, "start": at // 4, "length": len(part) // 4,

@@ -143,7 +143,7 @@ def count_tokens(docs: DataFrame, model: bytes, limit: int = 4096) -> DataFrame:
     result, repeated ones too; extra columns are left out.
     """
     def counts(texts: pa.Array) -> pa.Array:
-        return pa.array([n for group in in_groups(texts.to_pylist())
+        return pa.array([n for group in in_groups(texts)
                          for n in _counter(model).count(group)], pa.int64())
 
     counted = F.arrow_udf(counts, "bigint").asNondeterministic()

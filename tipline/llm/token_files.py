@@ -71,7 +71,7 @@ def write_token_files(docs: DataFrame, tokenizer: bytes, path: str, end_id: int
 
         for batch in batches:
             numbers = iter(batch.column(0).to_pylist())
-            for group in in_groups(batch.column(1).to_pylist()):
+            for group in in_groups(batch.column(1)):
                 for found in encoder(tokenizer).encode(group):
                     ids += [found, end]
                     doc_ids.append(next(numbers))

@@ -6,9 +6,11 @@ import os
 import re
 import struct
 import unicodedata
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain, islice
 
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 # The characters with Unicode's White_Space property.
@@ -96,11 +98,14 @@ def encoder(definition: bytes, most_known: int = MOST_KNOWN) -> ChunkEncoder:
     return ChunkEncoder(definition, most_known)
 
 
-def in_groups(texts: list[str | None], characters: int = 1_000_000):
-    """``texts`` in runs of about so many characters, nulls as empty texts."""
+def in_groups(texts: pa.Array, characters: int = 1_000_000) -> Iterator[list[str]]:
+    """``texts`` in runs of about so many characters, nulls as empty texts.
+
+    Each run is read from the Arrow array when it is asked for.
+    """
     group, size = [], 0
     for text in texts:
-        group.append(text or "")
+        group.append(text.as_py() or "")
         size += len(group[-1])
         if size >= characters:
             yield group
