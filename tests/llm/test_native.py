@@ -65,6 +65,22 @@ def test_random_strings(spark):
     assert sum(bool(found[k]) for k in range(40)) >= 36
 
 
+def test_random_strings_after_words(spark):
+    rng = random.Random(8)
+    # Made-up keys with a prefix, at the end of a path, and beside a placeholder.
+    letters = string.ascii_letters + string.digits
+    starts = [("ghp_", letters, 36), ("sk_live_", letters, 24), ("/reset/password/", letters, 40),
+              ("/reset/password/", "0123456789ABCDEF", 40), ("/example/reset/", letters, 40), ("abcdefgh-", letters, 40)]
+    keys = [(start, "".join(rng.choices(chars, k=n))) for start, chars, n in starts for _ in range(10)]
+    allowed = ["/usr/share/lib/python/site/pack12", "the_quick_brown_fox_jumps_over_2024",
+               "wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY", letters + "+/"]
+    docs = documents(spark, [f"see {start}{key} there" for start, key in keys] + [f"see {a} there" for a in allowed])
+    found = {r.doc_id: r.random for r in secret_scan.find_secrets(docs).where("doc_id IS NOT NULL").collect()}
+    for k in range(0, len(keys), 10):
+        assert sum(any(key[4:20] in s.value for s in found[k + i]) for i, (_, key) in enumerate(keys[k:k + 10])) >= 8
+    assert all(not found[len(keys) + k] for k in range(len(allowed)))
+
+
 def test_long_path_is_no_secret(spark):
     docs = documents(spark, ["ab/" * 100_000])
     assert secret_scan.find_secrets(docs).where("size(base) + size(random) > 0").isEmpty()

@@ -27,10 +27,12 @@ WINDOW = 24
 # Character class of a candidate, its pattern, and the bits a character from which it is random.
 CLASSES = [("digits", r"^[0-9]+$", 3.3), ("hex", r"^[0-9A-Fa-f]+$", 3.2),
            ("one case", r"^([a-z0-9]+|[A-Z0-9]+)$", 3.8), ("any", r"", 4.0)]
-# Long strings that are no secrets: words, paths of words, identifiers in groups, counting.
+# Long strings that are no secrets: words, paths of words that may end in a short number, identifiers in groups.
 # The path's groups give nothing back (++), so a path of any length needs no deep recursion.
-ALLOWED = [r"^[A-Za-z]+$", r"^[/_-]?(?:[A-Za-z]++[/_-]++)++[A-Za-z0-9]*$",
-           r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$", r"(?i)example|0123456789|abcdefgh"]
+ALLOWED = [r"^[A-Za-z]+$", r"^[/_-]?(?:[A-Za-z]++[/_-]++)++(?:[A-Za-z]*|[A-Za-z]{0,15}[0-9]{1,4})$",
+           r"^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"]
+# Parts of a string that are examples or counting.  What stands before and after them is judged by itself.
+PLACEHOLDER = r"(?<![A-Za-z0-9])[A-Za-z0-9]*?(?i:example|0123456789|abcdefgh)[A-Za-z0-9]*+"
 
 
 def _spans(text: Column, kind: int, pattern: str, group: int, least: int) -> Column:
@@ -57,9 +59,29 @@ def _spans(text: Column, kind: int, pattern: str, group: int, least: int) -> Col
     return F.when(text.rlike(pattern), found).otherwise(none)
 
 
+def _pieces(span: Column, cuts: Column) -> Column:
+    """``start, value`` of what ``cuts``, ordered by start, leave of a span, if as long as a window."""
+    def add(state: Column, cut: Column) -> Column:
+        return F.struct(F.greatest(state["at"], cut["end"]).alias("at"),
+                        F.when(cut["start"] - state["at"] >= WINDOW, F.array_append(
+                            state["found"], F.struct(state["at"].alias("start"), cut["start"].alias("end"))))
+                        .otherwise(state["found"]).alias("found"))
+
+    start = F.struct(span["start"].alias("at"), F.array().cast("array<struct<start:bigint,end:bigint>>").alias("found"))
+    close = F.struct(span["end"].alias("start"), span["end"].alias("end"))
+    left = F.aggregate(F.array_append(F.transform(cuts, lambda c: F.struct(c["start"].alias("start"), c["end"].alias(
+        "end"))), close), start, add, lambda state: state["found"])
+    return F.transform(left, lambda p: F.struct(p["start"].alias("start"), F.substr(
+        span["value"], (p["start"] - span["start"] + 1).cast("int"), (p["end"] - p["start"]).cast("int"))
+        .alias("value")))
+
+
 def _random_part(value: Column) -> Column:
     """``first, last``: ends of the first and last window of a string that reach its class's limit.
 
+    Windows within the last part of a path or of a key with a prefix are held
+    to the limit of that part's own class, unless it is a word.
+
     The state keeps the window, the count of each character in it and the sum
     of n log n over these counts, from which the entropy follows.  A step
     changes at most two counts.
@@ -76,9 +98,11 @@ def _random_part(value: Column) -> Column:
         total = F.when(gone == come, state["total"]).otherwise(
             state["total"] - term(old) + term(old - 1) - term(new) + term(new + 1))
         end = state["end"] + 1
-        random = (end >= WINDOW) & (F.log2(F.lit(float(WINDOW))) - total / WINDOW >= state["limit"])
+        within = (end - WINDOW >= state["tail"]["start"]) & (end <= state["tail"]["end"])
+        limit = F.when(within, state["tail"]["limit"]).otherwise(state["limit"])
+        random = (end >= WINDOW) & (F.log2(F.lit(float(WINDOW))) - total / WINDOW >= limit)
         return F.struct(
-            state["limit"].alias("limit"), end.alias("end"),
+            state["limit"].alias("limit"), state["tail"].alias("tail"), end.alias("end"),
             F.concat(F.when(full, F.substring(state["window"], 2, WINDOW))
                      .otherwise(state["window"]), char).alias("window"),
             F.transform(state["counts"], lambda n, k: n + (k + 1 == come).cast("int")
@@ -87,9 +111,15 @@ def _random_part(value: Column) -> Column:
             F.when(random, F.coalesce(state["first"], end)).otherwise(state["first"]).alias("first"),
             F.when(random, end).otherwise(state["last"]).alias("last"))
 
-    limit = F.coalesce(*[F.when(value.rlike(pattern), F.lit(bits)) for _, pattern, bits in CLASSES])
+    def limit(string: Column) -> Column:
+        return F.coalesce(*[F.when(string.rlike(pattern), F.lit(bits)) for _, pattern, bits in CLASSES])
+
     nothing = F.lit(None).cast("int")
-    start = F.struct(limit.alias("limit"), F.lit(0).alias("end"), F.lit("").alias("window"),
+    parts = F.rtrim(F.translate(value, "+/_-", "    "))
+    last = F.substring_index(parts, " ", -1)
+    tail = F.struct((F.length(parts) - F.length(last)).alias("start"), F.length(parts).alias("end"),
+                    limit(F.when(last.rlike("[0-9]"), last).otherwise(value)).alias("limit"))
+    start = F.struct(limit(value).alias("limit"), tail.alias("tail"), F.lit(0).alias("end"), F.lit("").alias("window"),
                      F.array_repeat(F.lit(0), len(ALPHABET)).alias("counts"),
                      F.lit(0.0).alias("total"), nothing.alias("first"), nothing.alias("last"))
     return F.aggregate(F.split(value, ""), start, slide,
@@ -120,14 +150,17 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         | {"_long": _spans(text, len(PATTERNS), CANDIDATE, 0, WINDOW)})
     found = found.select(*docs.columns, F.array_sort(F.concat(*[f"_{k}" for k, *_ in PATTERNS]))
                          .alias("base"), "_long")
-    apart = F.filter("_long", lambda s: ~reduce(lambda a, b: a | b, [s["value"].rlike(p) for p in ALLOWED])
-                     & ~F.exists("base", lambda b: (b["start"] < s["end"]) & (b["end"] > s["start"])))
-    parts = F.transform(apart, lambda s: F.struct(s.alias("span"), _random_part(s["value"]).alias("part")))
+    apart = F.filter("_long", lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (b["end"] > s["start"])))
+    pieces = F.flatten(F.transform(apart, lambda s: _pieces(s, F.transform(
+        _spans(s["value"], len(PATTERNS), PLACEHOLDER, 0, 0), lambda c: F.struct(
+            (s["start"] + c["start"]).alias("start"), (s["start"] + c["end"]).alias("end"))))))
+    judged = F.filter(pieces, lambda p: ~reduce(lambda a, b: a | b, [p["value"].rlike(r) for r in ALLOWED]))
+    parts = F.transform(judged, lambda p: F.struct(p.alias("piece"), _random_part(p["value"]).alias("part")))
     return found.select(*docs.columns, "base", F.transform(
         F.filter(parts, lambda x: x["part"]["first"].isNotNull()), lambda x: F.struct(
-            (x["span"]["start"] + x["part"]["first"] - WINDOW).alias("start"),
-            (x["span"]["start"] + x["part"]["last"]).alias("end"), x["span"]["kind"].alias("kind"),
-            F.substr(x["span"]["value"], x["part"]["first"] - WINDOW + 1,
+            (x["piece"]["start"] + x["part"]["first"] - WINDOW).alias("start"),
+            (x["piece"]["start"] + x["part"]["last"]).alias("end"), F.lit(len(PATTERNS)).alias("kind"),
+            F.substr(x["piece"]["value"], x["part"]["first"] - WINDOW + 1,
                      x["part"]["last"] - x["part"]["first"] + WINDOW).alias("value"))).alias("random"))
 
 
