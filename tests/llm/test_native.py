@@ -81,6 +81,22 @@ def test_random_strings_after_words(spark):
     assert all(not found[len(keys) + k] for k in range(len(allowed)))
 
 
+def test_random_strings_beside_pattern_matches(spark):
+    rng = random.Random(9)
+    # Made-up keys joined to a hexadecimal string or an access key.
+    keys = ["".join(rng.choices(string.ascii_letters + string.digits, k=40)) for _ in range(20)]
+    known = ["deadbeef" * 4, "AKIA" + "Q7" * 8]
+    rows = [f"see {known[k % 2]}/{key} there" if k % 4 < 2 else f"see {key}/{known[k % 2]}/{key[::-1]} there"
+            for k, key in enumerate(keys)]
+    found = secret_scan.find_secrets(documents(spark, rows)).where("doc_id IS NOT NULL").collect()
+    for r in found:
+        assert [s.value for s in r.base] == [known[r.doc_id % 2]]
+        assert all(s.end <= r.base[0].start or s.start >= r.base[0].end for s in r.random)
+        assert all(rows[r.doc_id][s.start:s.end] == s.value for s in r.random)
+    assert sum(any(keys[r.doc_id][8:32] in s.value for s in r.random) for r in found) >= 18
+    assert sum(len(r.random) == 2 for r in found if r.doc_id % 4 > 1) >= 8
+
+
 def test_long_path_is_no_secret(spark):
     docs = documents(spark, ["ab/" * 100_000])
     assert secret_scan.find_secrets(docs).where("size(base) + size(random) > 0").isEmpty()

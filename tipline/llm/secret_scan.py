@@ -69,8 +69,7 @@ def _pieces(span: Column, cuts: Column) -> Column:
 
     start = F.struct(span["start"].alias("at"), F.array().cast("array<struct<start:bigint,end:bigint>>").alias("found"))
     close = F.struct(span["end"].alias("start"), span["end"].alias("end"))
-    left = F.aggregate(F.array_append(F.transform(cuts, lambda c: F.struct(c["start"].alias("start"), c["end"].alias(
-        "end"))), close), start, add, lambda state: state["found"])
+    left = F.aggregate(F.array_append(cuts, close), start, add, lambda state: state["found"])
     return F.transform(left, lambda p: F.struct(p["start"].alias("start"), F.substr(
         span["value"], (p["start"] - span["start"] + 1).cast("int"), (p["end"] - p["start"]).cast("int"))
         .alias("value")))
@@ -137,8 +136,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     """``docs`` with ``base`` (matches of the patterns) and ``random`` spans.
 
     Spans are ``start, end, kind, value`` in order, places in code points with
-    the end exclusive.  A random string that touches a base span is not
-    reported again.  Null texts count as empty and have no spans; every row is
+    the end exclusive.  Of a long string that touches base spans, only what they
+    leave is judged for randomness.  Null texts count as empty and have no spans; every row is
     judged by itself.  The new columns replace those of the same name.
     """
     own = [c for c in docs.columns if c not in ("base", "random")]
@@ -150,10 +149,16 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         | {"_long": _spans(text, len(PATTERNS), CANDIDATE, 0, WINDOW)})
     found = found.select(*docs.columns, F.array_sort(F.concat(*[f"_{k}" for k, *_ in PATTERNS]))
                          .alias("base"), "_long")
-    apart = F.filter("_long", lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (b["end"] > s["start"])))
-    pieces = F.flatten(F.transform(apart, lambda s: _pieces(s, F.transform(
-        _spans(s["value"], len(PATTERNS), PLACEHOLDER, 0, 0), lambda c: F.struct(
-            (s["start"] + c["start"]).alias("start"), (s["start"] + c["end"]).alias("end"))))))
+
+    def cuts(span: Column) -> Column:
+        known = F.filter("base", lambda b: (b["start"] < span["end"]) & (b["end"] > span["start"]))
+        dull = _spans(span["value"], len(PATTERNS), PLACEHOLDER, 0, 0)
+        return F.array_sort(F.concat(
+            F.transform(known, lambda b: F.struct(b["start"].alias("start"), b["end"].alias("end"))),
+            F.transform(dull, lambda d: F.struct((span["start"] + d["start"]).alias("start"),
+                                                 (span["start"] + d["end"]).alias("end")))))
+
+    pieces = F.flatten(F.transform("_long", lambda s: _pieces(s, cuts(s))))
     judged = F.filter(pieces, lambda p: ~reduce(lambda a, b: a | b, [p["value"].rlike(r) for r in ALLOWED]))
     parts = F.transform(judged, lambda p: F.struct(p.alias("piece"), _random_part(p["value"]).alias("part")))
     return found.select(*docs.columns, "base", F.transform(
