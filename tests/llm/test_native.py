@@ -159,6 +159,17 @@ def test_chats(spark):
     assert tool_calls.format_chats(messages.where("false"), TOOLS).count() == 0
 
 
+def test_malformed_arguments_are_kept(spark):
+    # Made-up calls whose arguments were cut off, never were JSON, are empty or missing.
+    given = ['{"query": "riv\u00e9r \\"a', "limit=3\n", "", None]
+    rows = [(1, k, "assistant", None, [(str(k), "search", a, None)], None) for k, a in enumerate(given)]
+    messages = spark.createDataFrame(rows, f"conv_id bigint, turn bigint, role string, text string, "
+                                           f"tool_calls {CALLS}, tool_call_id string")
+    for r in tool_calls.format_chats(messages, TOOLS).collect():
+        assert json.loads(r.line)["tool_calls"][0].get("arguments") == given[r.turn]
+        assert "arguments are no JSON object" in r.problems
+
+
 def test_long_chain_of_calls(spark):
     calls = spark.range(100).selectExpr("1L AS conv_id", "string(id) AS id",
                                         "CASE WHEN id > 0 THEN string(id - 1) END AS after")

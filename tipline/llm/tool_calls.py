@@ -71,7 +71,8 @@ def format_chats(messages: DataFrame, tools: Tools) -> DataFrame:
     ``messages`` has ``conv_id, turn, role, text``, ``tool_calls`` (an array of
     ``id, name, arguments, after``) and, for a tool's result, ``tool_call_id``.
     The order of a chat is ``place, step, turn``: messages at their own turn,
-    each result right after the message with its call.  ``problems`` names bad
+    each result right after the message with its call.  Arguments that are no JSON
+    are written as a string of their own text.  ``problems`` names bad
     arguments, results without a call, calls without a result, repeated
     identifiers and circles.  Of calls that repeat an identifier the first is
     linked.  Rows without a chat or call identifier are kept and linked to
@@ -79,8 +80,8 @@ def format_chats(messages: DataFrame, tools: Tools) -> DataFrame:
     """
     parsed = messages.select("conv_id", "turn", "role", "text", "tool_call_id", F.transform(
         F.coalesce("tool_calls", F.array().cast(messages.schema["tool_calls"].dataType)),
-        lambda c: F.struct(F.try_parse_json(c["arguments"]).alias("arguments"), c["id"].alias("id"),
-                           c["name"].alias("name"))).alias("calls"))
+        lambda c: F.struct(F.coalesce(F.try_parse_json(c["arguments"]), c["arguments"].cast("variant"))
+                           .alias("arguments"), c["id"].alias("id"), c["name"].alias("name"))).alias("calls"))
     every = messages.select("conv_id", "turn", F.posexplode("tool_calls").alias("at", "call")) \
         .select("conv_id", "call.id", F.struct("turn", "at", "call.after").alias("call")) \
         .where("id IS NOT NULL AND conv_id IS NOT NULL")
