@@ -148,8 +148,8 @@ def test_chats(spark):
     assert len(got) == len(rows)
     first = sorted((r for r in got if r.conv_id == 1), key=lambda r: (r.place, r.step, r.turn))
     assert [r.turn for r in first] == [0, 1, 3, 2, 4] and not any(r.problems for r in first)
-    assert first[1].line == ('{"role":"assistant","tool_calls":[{"arguments":{"of":[1,2]},"id":"b","name":"sum"},'
-                             '{"arguments":{"limit":3,"query":"x"},"id":"a","name":"search"}]}')
+    assert first[1].line == ('{"role":"assistant","tool_calls":[{"arguments":{"limit":3,"query":"x"},"id":"a",'
+                             '"name":"search"},{"arguments":{"of":[1,2]},"id":"b","name":"sum"}]}')
     second = {r.turn: r for r in got if r.conv_id == 2}
     assert second[0].place == 1 and second[2].problems == ["result without a call"]
     assert set(second[1].problems) == {"unknown argument more", "query is missing", "limit is no integer",
@@ -159,6 +159,21 @@ def test_chats(spark):
     assert tool_calls.format_chats(messages.where("false"), TOOLS).count() == 0
 
 
+def test_calls_follow_what_they_build_on(spark):
+    # Made-up chat: calls listed before those they build on, also in a later turn, and one without an identifier.
+    asked = {1: [("d", "c"), ("b", "a"), (None, "d"), ("a", None), ("c", "b"), ("x", "y")], 4: [("y", "z"), ("z", None)]}
+    rows = [(1, turn, "assistant", None, [(i, "sum", '{"of": []}', after) for i, after in calls], None)
+            for turn, calls in asked.items()]
+    rows += [(1, turn, "tool", None, None, i) for turn, i in [(2, "x"), (3, "b"), (5, "y"), (6, "z"), (7, "a")]]
+    messages = spark.createDataFrame(rows, f"conv_id bigint, turn bigint, role string, text string, "
+                                           f"tool_calls {CALLS}, tool_call_id string")
+    got = sorted(tool_calls.format_chats(messages, TOOLS).collect(), key=lambda r: (r.place, r.step, r.turn))
+    lines = [json.loads(r.line) for r in got]
+    assert [x.get("tool_call_id") for x in lines] == [None, "a", "b", None, "z", "y", "x"]
+    assert [[c.get("id") for c in x["tool_calls"]] for x in lines if "tool_calls" in x] == [
+        ["a", "b", "c", "x", "d", None], ["z", "y"]]
+
+
 def test_malformed_arguments_are_kept(spark):
     # Made-up calls whose arguments were cut off, never were JSON, are empty or missing.
     given = ['{"query": "riv\u00e9r \\"a', "limit=3\n", "", None]

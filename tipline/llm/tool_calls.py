@@ -2,7 +2,8 @@
 
 Logs record a tool's result when it arrives, which may be late, early or never.
 Here each result is joined to its call by identifier and placed after it;
-results of calls that build on others come after those.  Arguments are checked
+calls that build on others come after those in their message, and so do their
+results in the chat.  Arguments are checked
 against the tools' parameters, and everything is written as JSON with sorted
 keys.
 """
@@ -43,8 +44,10 @@ def argument_problems(name: Column, arguments: Column, tools: Tools) -> Column:
     return problems
 
 
-def call_levels(calls: DataFrame) -> DataFrame:
-    """``conv_id, id, level``: how many calls come before each along ``after``.
+def call_levels(calls: DataFrame, turn: str | None = None) -> DataFrame:
+    """``conv_id, id, level, place``: how many calls come before each along ``after``.
+
+    ``place`` is the latest value of the column ``turn`` among a call and those before it.
 
     ``after`` names the call whose result a call uses.  Each round doubles the
     distance looked back, so long chains take few rounds.  An unknown ``after``
@@ -53,16 +56,18 @@ def call_levels(calls: DataFrame) -> DataFrame:
     known = calls.select("conv_id", F.col("id").alias("after"))
     now = durable(calls.join(known.withColumn("_known", F.lit(1)), ["conv_id", "after"], "left").select(
         "conv_id", "id", F.when(F.col("_known") == 1, F.col("after")).alias("after"),
-        F.coalesce("_known", F.lit(0)).cast("long").alias("level")))
+        F.coalesce("_known", F.lit(0)).cast("long").alias("level"),
+        (F.col(turn) if turn else F.lit(None).cast("long")).alias("place")))
     reached, most = 1, now.count()
     while reached <= most and not now.where("after IS NOT NULL").isEmpty():
         earlier = now.select("conv_id", F.col("id").alias("after"), F.col("after").alias("_after"),
-                             F.col("level").alias("_level"))
+                             F.col("level").alias("_level"), F.col("place").alias("_place"))
         now = durable(now.join(earlier, ["conv_id", "after"], "left").select(
             "conv_id", "id", F.col("_after").alias("after"),
-            (F.col("level") + F.coalesce("_level", F.lit(0))).alias("level")))
+            (F.col("level") + F.coalesce("_level", F.lit(0))).alias("level"),
+            F.greatest("place", "_place").alias("place")))
         reached *= 2
-    return now.select("conv_id", "id", F.when(F.col("after").isNull(), F.col("level")).alias("level"))
+    return now.select("conv_id", "id", F.when(F.col("after").isNull(), F.col("level")).alias("level"), "place")
 
 
 def format_chats(messages: DataFrame, tools: Tools) -> DataFrame:
@@ -71,34 +76,42 @@ def format_chats(messages: DataFrame, tools: Tools) -> DataFrame:
     ``messages`` has ``conv_id, turn, role, text``, ``tool_calls`` (an array of
     ``id, name, arguments, after``) and, for a tool's result, ``tool_call_id``.
     The order of a chat is ``place, step, turn``: messages at their own turn,
-    each result right after the message with its call.  Arguments that are no JSON
+    each result right after the message with its call, or after the results that
+    the call builds on if those come later.  A message's calls are written in
+    that order too, circular ones last.  Arguments that are no JSON
     are written as a string of their own text.  ``problems`` names bad
     arguments, results without a call, calls without a result, repeated
     identifiers and circles.  Of calls that repeat an identifier the first is
     linked.  Rows without a chat or call identifier are kept and linked to
     nothing; null texts stay null; repeated rows stay; extra columns are left out.
     """
-    parsed = messages.select("conv_id", "turn", "role", "text", "tool_call_id", F.transform(
+    parsed = messages.select("conv_id", "turn", "role", "text", "tool_call_id", F.col("tool_calls.after"), F.transform(
         F.coalesce("tool_calls", F.array().cast(messages.schema["tool_calls"].dataType)),
         lambda c: F.struct(F.coalesce(F.try_parse_json(c["arguments"]), c["arguments"].cast("variant"))
                            .alias("arguments"), c["id"].alias("id"), c["name"].alias("name"))).alias("calls"))
     every = messages.select("conv_id", "turn", F.posexplode("tool_calls").alias("at", "call")) \
-        .select("conv_id", "call.id", F.struct("turn", "at", "call.after").alias("call")) \
-        .where("id IS NOT NULL AND conv_id IS NOT NULL")
-    calls = every.groupBy("conv_id", "id").agg(F.min("call").alias("call"), F.count(F.lit(1)).alias("n")) \
+        .select("conv_id", "call.id", F.struct("turn", "at", "call.after").alias("call"))
+    calls = every.where("id IS NOT NULL AND conv_id IS NOT NULL").groupBy("conv_id", "id").agg(F.min("call").alias("call"), F.count(F.lit(1)).alias("n")) \
         .select("conv_id", "id", F.col("call.turn").alias("_turn"), F.col("call.after").alias("after"), "n")
     calls = durable(calls)
     answered = messages.where("tool_call_id IS NOT NULL").select(
         "conv_id", F.col("tool_call_id").alias("id")).distinct().withColumn("_answered", F.lit(True))
-    state = calls.join(call_levels(calls), ["conv_id", "id"]).join(answered, ["conv_id", "id"], "left")
-    state = durable(state.select("conv_id", "id", "_turn", "level", F.array_compact(F.array(
+    state = calls.join(call_levels(calls, "_turn"), ["conv_id", "id"]).join(answered, ["conv_id", "id"], "left")
+    state = durable(state.select("conv_id", "id", "_turn", "level", "place", F.array_compact(F.array(
         F.when(F.col("n") > 1, F.concat(F.lit("repeated call "), "id")),
         F.when(F.col("level").isNull(), F.concat(F.lit("circular call "), "id")),
         F.when(F.col("_answered").isNull(), F.concat(F.lit("no result for "), "id")))).alias("faults")))
 
     faults = state.where(F.size("faults") > 0).groupBy("conv_id", F.col("_turn").alias("turn")) \
         .agg(F.array_sort(F.flatten(F.collect_list("faults"))).alias("faults"))
-    spoken = parsed.where("tool_call_id IS NULL").join(faults, ["conv_id", "turn"], "left")
+    following = every.select("conv_id", "call.turn", F.col("call.after").alias("id")).distinct() \
+        .join(state, ["conv_id", "id"]).groupBy("conv_id", "turn").agg(F.map_from_entries(F.collect_list(F.struct(
+            "id", F.coalesce(F.col("level") + 1, F.lit(1 << 62))))).alias("following"))
+    spoken = parsed.where("tool_call_id IS NULL").join(faults, ["conv_id", "turn"], "left") \
+        .join(following, ["conv_id", "turn"], "left")
+    order = F.array_sort(F.transform("after", lambda a, k: F.struct(
+        F.coalesce(F.element_at("following", a), F.lit(0)).alias("level"), k.alias("at"))))
+    spoken = spoken.withColumn("calls", F.coalesce(F.transform(order, lambda o: F.get("calls", o["at"])), "calls"))
     checks = F.flatten(F.transform("calls", lambda c: argument_problems(c["name"], c["arguments"], tools)))
     spoken = spoken.select(
         "conv_id", "turn", F.col("turn").alias("place"), F.lit(0).cast("long").alias("step"),
@@ -106,10 +119,10 @@ def format_chats(messages: DataFrame, tools: Tools) -> DataFrame:
                            .alias("tool_calls"))).alias("line"),
         F.concat(checks, F.coalesce("faults", F.array().cast("array<string>"))).alias("problems"))
     results = parsed.where("tool_call_id IS NOT NULL").join(
-        state.select("conv_id", F.col("id").alias("tool_call_id"), "_turn", "level"),
+        state.select("conv_id", F.col("id").alias("tool_call_id"), "_turn", "level", "place"),
         ["conv_id", "tool_call_id"], "left")
     results = results.select(
-        "conv_id", "turn", F.coalesce("_turn", "turn").alias("place"),
+        "conv_id", "turn", F.coalesce("place", "turn").alias("place"),
         (F.coalesce("level", F.lit(0)) + 1).alias("step"),
         F.to_json(F.struct(F.col("text").alias("content"), "role", "tool_call_id")).alias("line"),
         F.when(F.col("_turn").isNull(), F.array(F.lit("result without a call")))
