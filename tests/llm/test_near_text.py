@@ -134,6 +134,15 @@ def test_near_duplicates(spark):
     assert simhash.near_duplicates(docs.where("false")).count() == 0
 
 
+def test_one_row_is_kept_where_ids_repeat(spark):
+    rng = random.Random(5)
+    one, two, three = (" ".join(rng.choices(WORDS, k=300)) for _ in range(3))
+    rows = [(1, one, "a"), (2, one, "a"), (2, two, "a"), (3, three, "a"), (3, three, None), (3, three + " ", "a"),
+            (4, three, "a"), (None, one, "a")]
+    kept = simhash.keep_one(spark.createDataFrame(rows, "doc_id bigint, text string, row string")).collect()
+    assert sorted((r.doc_id or 0, r.text.strip()) for r in kept) == sorted([(0, one), (1, one), (2, two), (3, three)])
+
+
 def test_links_within_dense_runs():
     rng = np.random.default_rng(2)
     for bits, n in ((9, 300), (30, 300), (14, 3000)):

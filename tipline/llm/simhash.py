@@ -19,10 +19,10 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tipline.llm.common import durable
+from tipline.llm.common import durable, unused
 from tipline.operators.graph import connected_components
 
 MAX_BITS = 3
@@ -159,37 +159,53 @@ def fingerprint_links(fingerprints: DataFrame) -> DataFrame:
     return sorted_rows.mapInArrow(links, "a bigint, b bigint").distinct()
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """``doc_id, fingerprint, component_id`` of every row.
+def _grouped(docs: DataFrame, shingle: int, row: Column) -> DataFrame:
+    """``doc_id, row, fingerprint, least`` of every row.
 
-    ``fingerprint`` is a 64-bit integer; ``component_id`` is the smallest
-    ``doc_id`` reachable over links, the row's own included (null only if no
-    row reached has an id).  Null and empty texts have fingerprint 0 and are
-    linked like others.  Exact copies share a fingerprint and are handled as
-    one value.  Extra columns are left out.
+    ``least`` is the smallest ``doc_id, row`` of the row's near-duplicate group
+    among those with an id.
     """
     def hashed(texts: pa.Array) -> pa.Array:
         return pa.array(np.fromiter((fingerprint(t.as_py(), shingle) for t in texts), np.uint64,
                                     len(texts)).view(np.int64))
 
     hasher = F.arrow_udf(hashed, "bigint").asNondeterministic()
-    own = durable(docs.select("doc_id", hasher(F.col("text").cast("binary")).alias("fingerprint")))
+    own = durable(docs.select("doc_id", row.alias("row"), hasher(F.col("text").cast("binary")).alias("fingerprint")))
     links = durable(fingerprint_links(own))
-    first = own.groupBy("fingerprint").agg(F.min("doc_id").alias("_first"))
+    first = own.groupBy("fingerprint").agg(
+        F.min(F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", "row"))).alias("_first"))
     linked = connected_components(links, "a", "b").select(
         F.col("node").alias("fingerprint"), F.col("component").alias("_group"))
     grouped = first.join(linked, "fingerprint", "left") \
         .withColumn("_group", F.coalesce("_group", "fingerprint"))
-    least = grouped.groupBy("_group").agg(F.min("_first").alias("component_id"))
-    classes = durable(grouped.join(least, "_group").select("fingerprint", "component_id"))
-    return own.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    least = grouped.groupBy("_group").agg(F.min("_first").alias("least"))
+    classes = durable(grouped.join(least, "_group").select("fingerprint", "least"))
+    return own.join(classes, "fingerprint").select("doc_id", "row", "fingerprint", "least")
+
+
+def near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
+    """``doc_id, fingerprint, component_id`` of every row.
+
+    ``fingerprint`` is a 64-bit integer; ``component_id`` is the smallest
+    ``doc_id`` reachable over links, the row's own included (null only if no
+    row reached has an id).  Null and empty texts have fingerprint 0 and are
+    linked like others.  Exact copies share a fingerprint and are handled as
+    one value.  Extra columns are left out.
+    """
+    return _grouped(docs, shingle, F.lit(0)).select("doc_id", "fingerprint", F.col("least.doc_id").alias("component_id"))
 
 
 def keep_one(docs: DataFrame, shingle: int = 3) -> DataFrame:
     """One document of each near-duplicate group: the one with the smallest ``doc_id``.
 
-    Rows that are equal in every column count once.  Rows without an id are kept.
+    Rows that share an id are told apart by a hash of all their columns, which
+    also chooses between them within a group.  Rows that are equal in every
+    column count once.  Rows without an id are kept.
     """
-    extra = near_duplicates(docs, shingle).where(F.col("doc_id") != F.col("component_id")) \
-        .select("doc_id").distinct()
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns).dropDuplicates()
+    # The hash passes over nulls, so where they stand is hashed too.
+    row = F.xxhash64(*docs.columns, *[F.isnull(c) for c in docs.columns])
+    name = unused(docs, "row")
+    extra = _grouped(docs, shingle, row).where(F.struct("doc_id", "row") != F.col("least")) \
+        .where("doc_id IS NOT NULL").select("doc_id", F.col("row").alias(name)).distinct()
+    return docs.withColumn(name, row).join(extra, ["doc_id", name], "left_anti") \
+        .select(*docs.columns).dropDuplicates()
