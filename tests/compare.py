@@ -9,12 +9,12 @@ from collections import Counter
 
 import duckdb
 
-from tipline.sources.tables import PLANT_TABLES
+from tipline.sources.tables import SCHEMAS
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for name in PLANT_TABLES:
+    for name in SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{tables_dir}/{name}.parquet')")
     rel = con.execute(sql)
     cols = [d[0] for d in rel.description]

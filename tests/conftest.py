@@ -20,7 +20,7 @@ def data_dir() -> str:
 def spark():
     session = build_session("local[4]", "tipline-tests", 8)
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="tipline-tests-"))
+    if not session.sparkContext.getCheckpointDir() and not session.conf.get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tipline-tests-"))
     yield session
     session.stop()

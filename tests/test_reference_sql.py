@@ -7,7 +7,8 @@ from tipline import jobs
 from tipline.plans import reference_sql
 
 S = jobs.DEFAULT_SETTINGS
-PARAMS = reference_sql.parameters(S.as_of, S.sites, S.week, S.iso_year, S.lines, S.overrides)
+PARAMS = reference_sql.parameters(S.as_of, S.sites, S.week, S.iso_year, S.lines, S.overrides,
+                                  (S.replay_start, S.replay_end))
 REPORTS = [n for n in reference_sql.available() if hasattr(jobs, n)]
 
 

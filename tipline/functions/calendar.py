@@ -19,6 +19,9 @@ DAY_FIRST_HOUR = 7
 DAY_LAST_HOUR = 17
 BUSINESS_DAY_OFFSET_HOURS = 7
 
+# Years whose weeks a filter without a year names to the file scan one by one.
+RANGED_YEARS = range(2000, 2050)
+
 
 @dataclass(frozen=True)
 class Checkpoint:
@@ -126,6 +129,35 @@ def iso_week_col(ts: Column) -> Column:
     return F.weekofyear(ts)
 
 
+def in_iso_weeks(ts: Column, weeks, years=RANGED_YEARS) -> Column:
+    """Whether ``ts`` lies in one of the ISO week numbers ``weeks`` of any year.
+
+    The week test itself can't reach a file scan, so the time ranges that it
+    implies are stated besides: one for each week of ``years``, and all time
+    outside them.
+    """
+    weeks = sorted(set(weeks))
+    spans = [iso_week_bounds(year, week) for year in years for week in weeks
+             if week <= dt.date(year, 12, 28).isocalendar()[1]]
+    first, last = iso_week_bounds(years[0], 1)[0], iso_week_bounds(years[-1] + 1, 1)[0]
+    ranges = (ts < F.lit(first).cast("timestamp_ntz")) | (ts >= F.lit(last).cast("timestamp_ntz"))
+    for start, end in _joined(spans):
+        ranges = ranges | ((ts >= F.lit(start).cast("timestamp_ntz"))
+                           & (ts < F.lit(end).cast("timestamp_ntz")))
+    return iso_week_col(ts).isin(weeks) & ranges
+
+
+def _joined(spans: list[tuple[dt.datetime, dt.datetime]]) -> list[tuple[dt.datetime, dt.datetime]]:
+    """Sorted time spans, those that touch made one."""
+    joined = []
+    for start, end in spans:
+        if joined and joined[-1][1] == start:
+            joined[-1] = (joined[-1][0], end)
+        else:
+            joined.append((start, end))
+    return joined
+
+
 def iso_year_col(ts: Column) -> Column:
     return F.extract(F.lit("YEAROFWEEK"), ts)
 

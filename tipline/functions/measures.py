@@ -90,6 +90,9 @@ def metric_label(name: Column, overrides: dict[str, str] | None = None) -> Colum
 
 
 def format_measure(value: Column, prefix: str = "", suffix: str = "") -> Column:
-    """Two decimals, halves rounded up, with optional unit text around it."""
-    text = value.cast("decimal(38,2)").cast("string")
+    """Two decimals, halves rounded away from zero, with optional unit text around it.
+
+    NULL for NULL and for numbers that have no such decimal, as infinity.
+    """
+    text = value.try_cast("decimal(38,2)").cast("string")
     return F.concat(F.lit(prefix), text, F.lit(suffix))

@@ -13,10 +13,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tipline.plans import (bins, feed, forecast, hours, lines, pallets, quality, replay, report,
-                           risk, throughput)
+from tipline.plans import (bins, feed, forecast, hours, lines, pallets, past_state, quality, replay,
+                           report, risk, scorecard, throughput)
 from tipline.session import checkpoint_root, run_folder
-from tipline.sources import warehouse
+from tipline.sources import codes, warehouse
 from tipline.sources.tables import PlantTables
 
 
@@ -101,6 +101,14 @@ def approx_shift_total_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
     return throughput.approx_shift_total_quantiles(tables_of(spark, tables_dir))
 
 
+def shift_productivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scorecard.shift_productivity(tables_of(spark, tables_dir))
+
+
+def site_week_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return scorecard.site_week_scorecard(tables_of(spark, tables_dir))
+
+
 def tip_windows_20min(spark: SparkSession, tables_dir: str) -> DataFrame:
     return throughput.tip_windows_20min(tables_of(spark, tables_dir))
 
@@ -263,6 +271,15 @@ def replay_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
                                     S.sites, S.replay_step)
 
 
+def replay_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return past_state.weekly_quality_at_ticks(tables_of(spark, tables_dir), S.replay_start, S.replay_end,
+                                              S.sites)
+
+
+def replay_line_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return past_state.replay_line_status(tables_of(spark, tables_dir), S.replay_start, S.replay_end, S.lines)
+
+
 def replay_kpi_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.replay_kpi_feed(tables_of(spark, tables_dir), S.replay_start, S.replay_end,
                                 S.sites, S.lines, dt.timedelta(hours=1))
@@ -278,6 +295,20 @@ def load_domain_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return warehouse.load_domain_tables(spark, tables_dir, run_folder(spark, "warehouse"))
 
 
+def pallet_state_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the pallets' history to the warehouse and return it as stored."""
+    periods = pallets.pallet_state_periods(tables_of(spark, tables_dir))
+    return warehouse.store(periods, f"{run_folder(spark, 'warehouse')}/pallet_state_periods")
+
+
+def standardise_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return codes.standardise_codes(tables_of(spark, tables_dir), run_folder(spark, "warehouse"))
+
+
+def report_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return report.report_items(line_monthly_packout(spark, tables_dir), ["line_code", "month"])
+
+
 def sql_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report.sql_report(tables_of(spark, tables_dir), report.DAILY_SITE_REPORT,
                              as_of=S.as_of)
@@ -295,6 +326,14 @@ def pallet_repack_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pallets.pallet_repack_chains(tables_of(spark, tables_dir))
 
 
+def recall_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pallets.recall_trace(tables_of(spark, tables_dir))
+
+
+def inspection_turnaround(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pallets.inspection_turnaround(tables_of(spark, tables_dir))
+
+
 def shift_end_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecast.shift_end_forecast(tables_of(spark, tables_dir), S.as_of)
 

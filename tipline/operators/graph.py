@@ -65,3 +65,29 @@ def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
         .groupBy("node").agg(F.min("component").alias("component"))
     sizes = members.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return members.join(sizes, "component").select("node", "component", "size")
+
+
+def fewest_steps(starts: DataFrame, edges: DataFrame) -> DataFrame:
+    """Nodes that can be reached along directed ``edges`` (source, target), with the fewest steps.
+
+    ``starts`` holds pairs of an origin and a node to start from, under any two
+    names; the result has these names and ``steps``, and leaves out the starts
+    themselves.  Each round moves every origin's frontier one step, so the rounds
+    are as many as the longest shortest way, and circles end by themselves.
+    """
+    checkpoint_root(edges.sparkSession)
+    origin, node = starts.columns
+    edges = edges.select(F.col("source").alias(node), F.col("target").alias("_target")).checkpoint()
+    # Only nodes with an edge to them can be met again.
+    seen = starts.join(edges.select(F.col("_target").alias(node)).distinct(), node, "left_semi") \
+        .select(origin, node, F.lit(0).alias("steps")).checkpoint()
+    frontier, steps = starts, 0
+    while True:
+        steps += 1
+        frontier = frontier.join(edges, node).select(origin, F.col("_target").alias(node)).distinct() \
+            .join(seen, [origin, node], "left_anti").checkpoint()
+        if frontier.isEmpty():
+            return seen.where("steps > 0")
+        seen = seen.unionByName(frontier.withColumn("steps", F.lit(steps)))
+        if steps % 8 == 0:  # keeps the plan of a long search short
+            seen = seen.checkpoint()

@@ -18,7 +18,7 @@ from tipline.functions import calendar as cal
 from tipline.functions.measures import format_measure, strict_meets
 from tipline.functions.payload import (event_id, json_array, json_object, json_text, json_value,
                                        label_value_items, ordered_json_array)
-from tipline.plans import hours, lines, quality, replay, throughput
+from tipline.plans import hours, lines, past_state, quality, replay, throughput
 from tipline.session import checkpoint_root
 from tipline.sources.feed_sink import read_kpi_feed, write_kpi_feed
 from tipline.sources.tables import PlantTables
@@ -201,9 +201,8 @@ def replay_kpi_feed(tables: PlantTables, start, end, sites: Sequence[str],
     """The whole feed at every tick of a past period, for backfill.
 
     Throughput counts only bins tipped by each tick; running hours use the
-    shifts active at each tick; quality counts the pallets packed by each tick
-    in its ISO week.  Verdicts and the runs' state have no history, so they
-    are shown as stored.
+    shifts active at each tick; quality and line events show pallets and runs
+    as they stood at each tick, from their logs of states.
     """
     tp = replay.replay_throughput(tables, start, end, sites, step)
     current = replay.current_checkpoint_at_ticks(tp)
@@ -211,12 +210,10 @@ def replay_kpi_feed(tables: PlantTables, start, end, sites: Sequence[str],
                                current.withColumnRenamed("tick", "as_of"))
     hrs = replay.running_hours_at_ticks(tables, start, end, sites, step)
     events = events.unionByName(running_hours_events(hrs.withColumnRenamed("tick", "as_of")))
-    ticks = F.sequence(*[F.lit(cal.as_datetime(t)).cast("timestamp_ntz") for t in (start, end)],
-                       F.lit(step))
-    rows = quality.weekly_quality_at_ticks(tables, ticks, sites)
+    rows = past_state.weekly_quality_at_ticks(tables, start, end, sites, step)
     events = events.unionByName(quality_events(rows.withColumnRenamed("tick", "as_of")))
-    line_rows = lines.line_status(tables, line_codes)
-    return events.unionByName(line_events(line_rows.withColumn("as_of", F.explode(ticks))))
+    line_rows = past_state.line_status_at_ticks(tables, start, end, line_codes, step)
+    return events.unionByName(line_events(line_rows.withColumnRenamed("tick", "as_of")))
 
 
 def publish(events: DataFrame, path: str) -> DataFrame:

@@ -41,7 +41,7 @@ def shift_end_forecast(tables: PlantTables, as_of, end_target: float = 750.0) ->
     flags a forecast below the end target.
     """
     as_of = cal.as_datetime(as_of)
-    history = shift_checkpoint_history(tables, anchor="midpoint")
+    history = shift_checkpoint_history(tables)
     stages = _stage_columns(history)
     shifts = tables.shifts.select(F.col("id").alias("shift_id"), "start_date_time", "end_date_time")
     t = F.lit(as_of).cast("timestamp_ntz")
@@ -52,7 +52,7 @@ def shift_end_forecast(tables: PlantTables, as_of, end_target: float = 750.0) ->
         F.avg("c2").alias("mean_end"), F.count(F.lit(1)).alias("history_shifts"))
     active = shift_dimension(tables, active_at(tables.shifts, as_of)) \
         .where(F.col("shift_kind").isin(0, 1)) \
-        .withColumn("business_date", cal.business_date_col(shift_anchor("midpoint"))) \
+        .withColumn("business_date", cal.business_date_col(shift_anchor())) \
         .select("shift_id", "packhouse_code", "shift_kind", "business_date")
     tipped = stages.select("shift_id", *[f"c{k}" for k in range(3)])
     running = active.join(tipped, "shift_id", "left").fillna(0.0, [f"c{k}" for k in range(3)])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tipline.functions.measures import clamp_measure, packout_percent
@@ -24,10 +24,15 @@ LINE_STATUS_COLUMNS = (
     "pallets_completed", "percent_packed")
 
 
+def is_open() -> Column:
+    """Whether a run's status and stage say that it is on the line."""
+    return F.col("production_run_status").isin(*OPEN_STATUSES) \
+        & F.col("production_run_stage").isin(*OPEN_STAGES)
+
+
 def open_runs(runs: DataFrame, lines: Sequence[str] | None = DEFAULT_LINES) -> DataFrame:
     """runs with an id, on a listed line (every line for ``None``), open and tipping."""
-    cond = F.col("id").isNotNull() & F.col("production_run_status").isin(*OPEN_STATUSES) \
-        & F.col("production_run_stage").isin(*OPEN_STAGES)
+    cond = F.col("id").isNotNull() & is_open()
     if lines is not None:
         cond = cond & F.col("line_code").isin(list(lines))
     return runs.where(cond)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tipline.functions import calendar as cal
@@ -45,11 +45,11 @@ def pallet_qc_flags(tables: PlantTables) -> DataFrame:
 def in_iso_week(df: DataFrame, ts: str, week: int, iso_year: int | None = None) -> DataFrame:
     """rows whose timestamp falls in ISO week ``week``.
 
-    Without a year every year's week ``week`` is pooled.  With a year the
-    filter is a half-open timestamp range, which reaches the Parquet scan.
+    Without a year every year's week ``week`` is pooled.  Both forms reach the
+    Parquet scan as half-open time ranges.
     """
     if iso_year is None:
-        return df.where(cal.iso_week_col(F.col(ts)) == week)
+        return df.where(cal.in_iso_weeks(F.col(ts), [week]))
     start, end = cal.iso_week_bounds(iso_year, week)
     return df.where((F.col(ts) >= F.lit(start).cast("timestamp_ntz"))
                     & (F.col(ts) < F.lit(end).cast("timestamp_ntz")))
@@ -82,7 +82,7 @@ def _counted_pallets(tables: PlantTables, sequences: DataFrame,
     return first.join(pallets, "pallet_key")
 
 
-def _with_percent(counts: DataFrame) -> DataFrame:
+def with_percent(counts: DataFrame) -> DataFrame:
     total = F.col("passed") + F.col("rejected") + F.col("not_inspected")
     return counts.withColumn("percent_rejected", rejection_percent(F.col("rejected"), total))
 
@@ -99,7 +99,7 @@ def weekly_quality(tables: PlantTables, week: int, sites: Sequence[str],
     counted = _counted_pallets(tables, seqs)
     counts = outcome_counts(counted, ["packhouse_code"]) \
         .where(F.col("packhouse_code").isin(list(sites)))
-    rows = _with_percent(counts).select(
+    rows = with_percent(counts).select(
         "packhouse_code", "pallets_packed", "passed", "rejected", "not_inspected",
         "percent_rejected")
     domain = tables.spark.createDataFrame([(s,) for s in dict.fromkeys(sites)],
@@ -110,30 +110,6 @@ def weekly_quality(tables: PlantTables, week: int, sites: Sequence[str],
     return order_report(filled, ["packhouse_code"])
 
 
-def weekly_quality_at_ticks(tables: PlantTables, ticks: Column, sites: Sequence[str]) -> DataFrame:
-    """Weekly quality of the listed packhouses as of each of ``ticks``, an array of times.
-
-    A tick counts the pallets packed by then in its ISO week, of any year as
-    in :func:`weekly_quality`.  Verdicts are those stored now.
-    """
-    when = tables.spark.range(1).select(F.explode(ticks).alias("tick")) \
-        .withColumn("week", cal.iso_week_col(F.col("tick")))
-    seqs = sequence_sites(tables).select(
-        F.col("id").alias("sequence_id"), "pallet_key", "pallet_sequence_number", "packhouse_code",
-        "packed_date_time", cal.iso_week_col(F.col("packed_date_time")).alias("week"))
-    first = first_sequences(seqs.join(when, "week").where(F.col("packed_date_time") <= F.col("tick")),
-                            ["tick", "pallet_key"])
-    pallets = qc_flags(full_pallets(tables.pallets)).select(
-        F.col("pallet_number").alias("pallet_key"), "passed", "rejected", "not_inspected")
-    counts = _with_percent(outcome_counts(first.join(pallets, "pallet_key"), ["tick", "packhouse_code"]))
-    domain = when.select("tick", F.explode(F.array(*[F.lit(s) for s in dict.fromkeys(sites)]))
-                         .alias("packhouse_code"))
-    measures = ["pallets_packed", "passed", "rejected", "not_inspected", "percent_rejected"]
-    return domain.join(counts, ["tick", "packhouse_code"], "left").select(
-        "tick", "packhouse_code", *[F.when(F.col("pallets_packed").isNull(), 0).otherwise(F.col(m)).alias(m)
-                                    for m in measures])
-
-
 def weekly_quality_history(tables: PlantTables) -> DataFrame:
     """Weekly quality for every packhouse and ISO week with at least one counted pallet.
 
@@ -152,7 +128,7 @@ def weekly_quality_history(tables: PlantTables) -> DataFrame:
         F.col("pallet_number").alias("pallet_key"), "passed", "rejected", "not_inspected")
     counted = first.join(pallets, "pallet_key")
     counts = outcome_counts(counted, ["packhouse_code", "iso_year", "iso_week"])
-    return _with_percent(counts).select(
+    return with_percent(counts).select(
         "packhouse_code", "iso_year", "iso_week", "pallets_packed", "passed", "rejected",
         "not_inspected", "percent_rejected")
 

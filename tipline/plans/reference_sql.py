@@ -29,10 +29,13 @@ def _values(rows) -> str:
                                                   for v in row) + ")" for row in rows) + ")"
 
 
-def parameters(as_of: dt.datetime, sites, week: int, iso_year, lines, overrides) -> dict[str, str]:
-    """Render report parameters as SQL literals."""
+def parameters(as_of: dt.datetime, sites, week: int, iso_year, lines, overrides,
+               replay: tuple[dt.datetime, dt.datetime]) -> dict[str, str]:
+    """Render report parameters as SQL literals; ``replay`` is the first and last instant replayed."""
     params = {
         "as_of": f"TIMESTAMP '{as_of.isoformat(sep=' ')}'",
+        "replay_start": f"TIMESTAMP '{replay[0].isoformat(sep=' ')}'",
+        "replay_end": f"TIMESTAMP '{replay[1].isoformat(sep=' ')}'",
         "sites_in": "(" + ", ".join(_text(s) for s in sites) + ")",
         "sites_values": _values([(s,) for s in sites]),
         "week": str(int(week)),

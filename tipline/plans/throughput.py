@@ -138,26 +138,27 @@ def missing_sites(tables: PlantTables, as_of, sites: Sequence[str]) -> DataFrame
 
 # ---- history -------------------------------------------------------------------
 
-def shift_anchor(anchor: str = "start"):
+def shift_anchor(anchor: str = "midpoint"):
     """The instant whose business date a shift's checkpoints belong to.
 
-    ``start`` uses the start time.  ``midpoint`` uses the middle of the shift
-    (six hours after the start while it is open), which keeps a day shift
-    that clocks in a few minutes before 07:00 on its own day.
+    ``midpoint`` uses the middle of the shift (four hours after the start while
+    it is open), which keeps a day shift that clocks in a few minutes before
+    07:00 on its own day.  ``start`` uses the start time, which is known as
+    soon as the shift begins and never moves.
     """
     start = F.col("start_date_time")
     if anchor == "start":
         return start
-    half = F.coalesce(F.timestamp_diff("SECOND", start, F.col("end_date_time")) / 2,
-                      F.lit(6 * 3600))
-    return start + F.make_dt_interval(secs=half)
+    length = F.coalesce(F.timestamp_diff("MICROSECOND", start, F.col("end_date_time")),
+                        F.lit(8 * 3600 * 1_000_000))
+    return F.timestamp_add("MICROSECOND", F.floor(length / 2).cast("long"), start)
 
 
 def shift_checkpoint_history(tables: PlantTables, schedule=CHECKPOINTS,
-                             anchor: str = "start") -> DataFrame:
+                             anchor: str = "midpoint") -> DataFrame:
     """Every shift's cumulative crates and shortfall at all six of its checkpoints.
 
-    Cutoffs come from the shift's own business date, ``date(start - 7h)`` by
+    Cutoffs come from the shift's own business date, that of its midpoint by
     default (see :func:`shift_anchor`).
     One pass over bins: the totals are summed per shift with all six cutoff
     predicates at once, then unpivoted.  The grouping is on the shift, and

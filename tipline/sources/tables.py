@@ -19,9 +19,9 @@ _TS = T.TimestampNTZType()
 _HOURS = T.DecimalType(6, 2)
 _KG = T.DecimalType(14, 2)
 
-# Column names and types of the twelve plant tables, in file order.  The first
-# column of each table is its key.
-SCHEMAS: dict[str, T.StructType] = {
+# Column names and types of the twelve plant tables.  The first column of each
+# table is its key.
+PLANT_SCHEMAS: dict[str, T.StructType] = {
     "commodities": _schema(("id", _ID), ("commodity_code", _STR), ("description", _STR),
                            ("equivalent_bins", T.DecimalType(12, 4))),
     "rmt_varieties": _schema(("id", _ID), ("commodity_id", _ID), ("rmt_variety_code", _STR)),
@@ -58,7 +58,24 @@ SCHEMAS: dict[str, T.StructType] = {
                                 ("carton_quantity", _INT), ("packed_date_time", _TS)),
 }
 
-PLANT_TABLES = tuple(SCHEMAS)
+# Logs that some plants export besides: earlier states of runs and pallets, and
+# in-house fruit checks.
+LOG_SCHEMAS: dict[str, T.StructType] = {
+    "production_run_readings": _schema(
+        ("id", _ID), ("production_run_id", _ID), ("read_at", _TS), ("production_run_status", _STR),
+        ("production_run_stage", _STR), ("bins_tipped", _ID), ("cartons_printed", _ID),
+        ("pallets_completed", _ID), ("bins_tipped_weight", _KG), ("cartons_weight", _KG)),
+    "pallet_changes": _schema(
+        ("id", _ID), ("pallet_number", _STR), ("changed_at", _TS), ("build_status", _STR),
+        ("qc_result_status", _STR), ("ppecb_inspection_id", _ID), ("carton_quantity", _INT)),
+    "pallet_samples": _schema(
+        ("id", _ID), ("pallet_number", _STR), ("sampled_at", _TS), ("fruit_checked", _INT),
+        ("fruit_defective", _INT), ("firmness_kg", T.DoubleType()),
+        ("pulp_temperature_c", T.DoubleType())),
+}
+
+PLANT_TABLES = tuple(PLANT_SCHEMAS)
+SCHEMAS = PLANT_SCHEMAS | LOG_SCHEMAS
 
 
 class SchemaMismatch(ValueError):

@@ -26,6 +26,12 @@ def key_report(df: DataFrame, key: str) -> dict[str, int]:
             "repeated_keys": repeated, "bad_rows": base["null_keys"]}
 
 
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the warehouse table at ``path`` and return the table."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def load_domain_tables(spark: SparkSession, source: str, warehouse: str,
                        names=PLANT_TABLES) -> DataFrame:
     """Read each table with its declared schema, write it to the warehouse, report counts.

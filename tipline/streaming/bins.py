@@ -7,17 +7,14 @@ from math import gcd
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tipline.functions import calendar as cal
 from tipline.functions.calendar import CHECKPOINTS
 from tipline.operators.joins import product_weights, shift_dimension
 from tipline.plans.throughput import window_end_col
 from tipline.sources.tables import SCHEMAS, PlantTables
-from tipline.streaming.common import (overwrite_partitions, read_or_empty, schema_with,
-                                      write_batch_partition)
-
-BIN_COLUMNS = [f.name for f in SCHEMAS["bins"].fields]
+from tipline.streaming.common import overwrite_partitions, write_batch_partition
+from tipline.streaming.store import KeyedTable
 
 
 def stream_bin_dedup(bins_stream: DataFrame, sink: str, checkpoint: str,
@@ -35,31 +32,32 @@ def stream_bin_dedup(bins_stream: DataFrame, sink: str, checkpoint: str,
     return writer.start()
 
 
+def bins_table(spark: SparkSession, target: str, block_ids: int = 1_000_000) -> KeyedTable:
+    """The stored table of current bins: one row per id, the one recorded last.
+
+    A block holds ``block_ids`` successive ids.  Bins are numbered as they arrive,
+    so a batch rewrites the newest blocks and those of its late rows.
+    """
+    block = F.coalesce(F.floor(F.col("id") / block_ids), F.lit(-1))
+    return KeyedTable(spark, target, SCHEMAS["bins"], ["id"], block, ["recorded_at"])
+
+
 def upsert_current_bins(bins_stream: DataFrame, target: str, checkpoint: str,
                         available_now: bool = True):
-    """Keep a current table of bins keyed by id: latest ``recorded_at`` wins.
+    """Merge arriving bins into the table of current bins at ``target``.
 
-    Each micro-batch stores one version per id under its own batch id and
-    touches nothing stored before, so a job stopped at any moment loses
-    nothing: the batch is repeated and replaces only its own versions.
-    ``current_bins`` reads the latest version of each id.
+    A row replaces the stored one of its id if recorded at the same time or
+    later.  A job stopped at any moment loses nothing: the merge that it was at
+    is repeated when it starts again.
     """
-    def store(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(_latest_versions(batch), target, batch_id)
-
-    writer = bins_stream.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint)
+    table = bins_table(bins_stream.sparkSession, target)
+    writer = bins_stream.writeStream.foreachBatch(lambda batch, _: table.merge(batch)) \
+        .option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def _latest_versions(bins: DataFrame) -> DataFrame:
-    """One row per id: the one recorded last."""
-    rest = [c for c in BIN_COLUMNS if c != "id"]
-    best = F.max(F.struct(F.col("recorded_at").alias("_recorded"), *rest)).alias("_best")
-    return bins.groupBy("id").agg(best).select("id", *[F.col(f"_best.{c}").alias(c) for c in rest])
-
-
 def _weighted_batch(tables: PlantTables, batch: DataFrame) -> DataFrame:
     dim = shift_dimension(tables).select("shift_id", "packhouse_code", "shift_kind",
                                          "start_date_time")
@@ -126,7 +124,8 @@ def stream_throughput(tables: PlantTables, bins_stream: DataFrame, folder: str,
     cutoffs lie on that grid) and stored under its batch id, with a count of
     the shift's joined rows.  All shifts of the business dates it touched are
     re-summed from the stored windows, as results are replaced by date: a
-    checkpoint total is the sum of windows ending at or before its cutoff.  No watermark is used, so no late row is dropped.
+    checkpoint total is the sum of windows ending at or before its cutoff.
+    No watermark is used, so no late row is dropped.
     """
     spark = bins_stream.sparkSession
     partials = f"{folder}/partials"
@@ -173,10 +172,3 @@ def checkpoint_totals_from_windows(windows: DataFrame, schedule=CHECKPOINTS) ->
 def throughput_result(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/result").select("shift_id", "packhouse_code",
                                                          "shift_kind", "checkpoint", "crates")
-
-
-def current_bins(spark: SparkSession, target: str) -> DataFrame:
-    """The latest version of each bin that ``upsert_current_bins`` stored."""
-    stored = read_or_empty(spark, target, schema_with("bins", ("batch_id", T.LongType())))
-    return _latest_versions(stored).select(*BIN_COLUMNS)
-

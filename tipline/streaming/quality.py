@@ -1,98 +1,122 @@
-"""Weekly quality kept current as pallet sequences and verdicts arrive."""
+"""Weekly quality kept current as pallet sequences and verdicts arrive.
+
+What a week's figures need is filed under the week: the sequences packed in it
+and the pallets that they lie on.  A batch files its rows, with the help of an
+index from sequences and pallets to weeks, and computes anew only the weeks that
+it touched.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tipline.functions import calendar as cal
 from tipline.operators.joins import pallet_key_col
 from tipline.plans.quality import weekly_quality_history
-from tipline.sources.tables import PlantTables
-from tipline.streaming.common import (overwrite_partitions, read_or_empty, schema_with,
-                                      write_batch_partition)
-
-
-def _schema(name: str):
-    return schema_with(name, ("batch_id", T.LongType()))
-
-
-def landed_table(spark: SparkSession, folder: str, name: str, key: str, order: list[str]) -> DataFrame:
-    """The latest stored version of each row of a landed table (later batch wins)."""
-    rows = read_or_empty(spark, f"{folder}/landing/{name}", _schema(name))
-    w = Window.partitionBy(key).orderBy(*[F.desc(c) for c in order])
-    return rows.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == 1) \
-               .drop("_n", "batch_id")
-
-
-def current_tables(tables: PlantTables, folder: str) -> PlantTables:
-    """Plant tables whose pallets and sequences are the latest landed versions."""
-    spark = tables.spark
-    seqs = landed_table(spark, folder, "pallet_sequences", "id", ["batch_id"])
-    pallets = landed_table(spark, folder, "pallets", "pallet_number", ["updated_at", "batch_id"])
-    return tables.with_frames(pallet_sequences=seqs, pallets=pallets)
-
-
-def _refresh(tables: PlantTables, folder: str, weeks: DataFrame) -> None:
-    current = current_tables(tables, folder)
-    hist = weekly_quality_history(current).join(weeks, ["iso_year", "iso_week"],
-                                                "left_semi")
-    # Touched weeks that lost all pallets must be cleared too: write one empty
-    # marker row per touched week, filtered out when the result is read.
-    markers = weeks.select(F.lit(None).cast("string").alias("packhouse_code"), "iso_year",
-                           "iso_week", *[F.lit(None).cast(t).alias(c) for c, t in (
-                               ("pallets_packed", "bigint"), ("passed", "bigint"),
-                               ("rejected", "bigint"), ("not_inspected", "bigint"),
-                               ("percent_rejected", "int"))])
-    overwrite_partitions(hist.unionByName(markers), f"{folder}/result", ["iso_year", "iso_week"])
-
-
-def _weeks_of(seqs: DataFrame) -> DataFrame:
-    t = F.col("packed_date_time")
-    return seqs.where(t.isNotNull()).select(cal.iso_year_col(t).cast("int").alias("iso_year"),
-                                            cal.iso_week_col(t).cast("int").alias("iso_week")) \
-               .distinct()
+from tipline.session import checkpoint_root
+from tipline.sources.tables import SCHEMAS, PlantTables
+from tipline.streaming.common import overwrite_partitions, schema_with
+from tipline.streaming.store import KeyedTable
+
+INDEX_BLOCKS = 16
+RESULT_COLUMNS = ["packhouse_code", "iso_year", "iso_week", "pallets_packed", "passed", "rejected",
+                  "not_inspected", "percent_rejected"]
+_WEEK = ("week", T.LongType())
+
+
+def _week_of(ts: Column) -> Column:
+    """ISO year and week as one number: 202428 is week 28 of 2024."""
+    return (cal.iso_year_col(ts) * 100 + cal.iso_week_col(ts)).cast("long")
+
+
+def _hash_block(key: str) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(INDEX_BLOCKS))
+
+
+class FiledWeeks:
+    """Sequences and pallets filed under the weeks whose figures they are part of."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        week = F.col("week")
+        # Which weeks each sequence ('s' and its id) and pallet ('p' and its number) is filed under.
+        self.index = KeyedTable(spark, f"{folder}/index", T.StructType(
+            [T.StructField("entry", T.StringType()), T.StructField(*_WEEK)]), ["entry", "week"], _hash_block("entry"))
+        self.pallets = KeyedTable(spark, f"{folder}/pallets", SCHEMAS["pallets"], ["pallet_number"],
+                                  _hash_block("pallet_number"), ["updated_at"])
+        self.week_sequences = KeyedTable(spark, f"{folder}/week_sequences", schema_with("pallet_sequences", _WEEK),
+                                         ["id", "week"], week)
+        self.week_pallets = KeyedTable(spark, f"{folder}/week_pallets", schema_with("pallets", _WEEK),
+                                       ["pallet_number", "week"], week, ["updated_at"])
+
+    def _weeks(self, entries: DataFrame) -> DataFrame:
+        """``(entry, week)`` for every week that the ``entries`` are filed under."""
+        return self.index.read(self.index.blocks_of(entries)).join(entries.distinct(), "entry", "left_semi")
+
+    def file(self, sequences: DataFrame, pallets: DataFrame) -> list[int]:
+        """File new or changed rows; return the weeks whose figures may have changed.
+
+        A sequence that was packed anew stays filed under its old week too, so that
+        this week learns that it has left.
+        """
+        sequence, pallet = F.concat(F.lit("s"), F.col("id")), F.concat(F.lit("p"), pallet_key_col())
+        packed = sequences.withColumn("week", _week_of(F.col("packed_date_time"))).where("week IS NOT NULL")
+        self.index.merge(packed.select("week", F.explode(F.array(sequence, pallet)).alias("entry"))
+                         .where("entry IS NOT NULL"))
+        filed = sequences.withColumn("entry", sequence).join(
+            self._weeks(sequences.select(sequence.alias("entry"))), "entry").drop("entry").checkpoint()
+        self.week_sequences.merge(filed)
+
+        self.pallets.merge(pallets)
+        named = pallets.select(F.concat(F.lit("p"), "pallet_number").alias("entry")) \
+            .unionByName(sequences.select(pallet.alias("entry"))).where("entry IS NOT NULL")
+        weeks = self._weeks(named).select(F.expr("substring(entry, 2)").alias("pallet_number"), "week")
+        known = self.pallets.read(self.pallets.blocks_of(weeks))
+        current = known.join(weeks, "pallet_number").checkpoint()
+        self.week_pallets.merge(current)
+        return [r[0] for r in filed.select("week").union(current.select("week")).distinct().collect()]
+
+    def tables_of(self, tables: PlantTables, weeks: list[int]) -> PlantTables:
+        """The plant tables with only what is filed under ``weeks``."""
+        sequences = self.week_sequences.read(weeks).where(_week_of(F.col("packed_date_time")) == F.col("week"))
+        pallets = self.week_pallets.read(weeks).drop("week").distinct()
+        return tables.with_frames(pallet_sequences=sequences.drop("week"), pallets=pallets)
 
 
 def stream_quality(tables: PlantTables, sequence_stream: DataFrame, pallet_stream: DataFrame,
                    folder: str, checkpoint: str, available_now: bool = True):
-    """Land both streams per batch id and recompute the weeks each batch touches.
+    """Keep weekly quality in ``folder`` current from streams of sequences and pallets.
 
-    A sequence batch touches the weeks of its packed times, old versions
-    included; a pallet batch touches the weeks of every stored sequence that
-    points at its pallets.  Returns the two stream writers, sequences first;
-    when draining a backlog start the sequence writer first so every pallet
-    batch sees the sequences it points at.
+    Both streams are read by one query, so that a micro-batch holds what is new
+    in either.  A later verdict or an earlier sequence may move a pallet between
+    counts or packhouses.  Filing rows again changes nothing, so a batch that was
+    stopped is simply repeated.
     """
-    spark = tables.spark
-
-    def on_sequences(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(batch, f"{folder}/landing/pallet_sequences", batch_id)
-        ids = batch.select("id").distinct()
-        old = read_or_empty(spark, f"{folder}/landing/pallet_sequences",
-                            _schema("pallet_sequences")).join(ids, "id", "left_semi")
-        _refresh(tables, folder, _weeks_of(old))
-
-    def on_pallets(batch: DataFrame, batch_id: int) -> None:
-        write_batch_partition(batch, f"{folder}/landing/pallets", batch_id)
-        keys = batch.select(F.col("pallet_number").alias("_key")).distinct()
-        seqs = read_or_empty(spark, f"{folder}/landing/pallet_sequences", _schema("pallet_sequences"))
-        touched = seqs.withColumn("_key", pallet_key_col()).join(keys, "_key", "left_semi")
-        _refresh(tables, folder, _weeks_of(touched))
-
-    queries = []
-    for stream, fn, name in ((sequence_stream, on_sequences, "sequences"),
-                             (pallet_stream, on_pallets, "pallets")):
-        writer = stream.writeStream.foreachBatch(fn) \
-            .option("checkpointLocation", f"{checkpoint}/{name}")
-        writer = writer.trigger(availableNow=True) if available_now else \
-            writer.trigger(processingTime="1 minute")
-        queries.append(writer)
-    return queries
+    checkpoint_root(tables.spark)
+    filed = FiledWeeks(tables.spark, folder)
+
+    def apply(batch: DataFrame, _: int) -> None:
+        batch = batch.checkpoint()
+        weeks = filed.file(batch.where("sequence IS NOT NULL").select("sequence.*"),
+                           batch.where("pallet IS NOT NULL").select("pallet.*"))
+        if not weeks:
+            return
+        figures = weekly_quality_history(filed.tables_of(tables, weeks))
+        # A row without a packhouse clears a week that lost its last pallet.
+        cleared = tables.spark.createDataFrame([(w // 100, w % 100) for w in weeks], "iso_year int, iso_week int")
+        overwrite_partitions(figures.unionByName(cleared, allowMissingColumns=True), f"{folder}/result",
+                             ["iso_year", "iso_week"])
+
+    both = sequence_stream.select(F.struct(*SCHEMAS["pallet_sequences"].names).alias("sequence")).unionByName(
+        pallet_stream.select(F.struct(*SCHEMAS["pallets"].names).alias("pallet")), allowMissingColumns=True)
+    writer = both.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else \
+        writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
 def quality_result(spark: SparkSession, folder: str) -> DataFrame:
+    """The figures that :func:`stream_quality` keeps in ``folder``."""
     return spark.read.parquet(f"{folder}/result").where(F.col("packhouse_code").isNotNull()) \
-        .select("packhouse_code", "iso_year", "iso_week", "pallets_packed", "passed", "rejected",
-                "not_inspected", "percent_rejected")
+        .select(*RESULT_COLUMNS)
