@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tipline.llm import (decontamination, line_dedup, packing, quality, secret_scan, simhash,
-                         token_counts, token_files, toxicity)
+from tipline.llm import (collocations, decontamination, line_dedup, packing, quality, secret_scan, sharding,
+                         simhash, token_counts, token_files, toxicity, whitening)
 from tipline.llm.common import read_table, tokenizer_file
 from tipline.session import run_folder
 
@@ -74,3 +74,25 @@ def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count of every document."""
     return token_counts.count_tokens(read_table(spark, tables_dir, "documents"),
                                      tokenizer_file("piece_bpe_32k.model"))
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's shard of 24, of near equal bytes, and its place there."""
+    return sharding.shard_documents(read_table(spark, tables_dir, "documents"), 24).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first eight whitened components of every embedding, one row each."""
+    rows, fit, error = whitening.whiten(read_table(spark, tables_dir, "embeddings"), 8)
+    explained = F.array(*[F.lit(float(v) / fit.trace) for v in fit.variances]).cast("array<double>")
+    return rows.select("vec_id", F.col("deviation").cast("long").alias("deviation"),
+                       F.posexplode("whitened").alias("_at", "whitened")).select(
+        "vec_id", (F.col("_at") + 1).alias("component"), F.lit(fit.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("_at")).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 tightest phrases of each language."""
+    return collocations.mine_collocations(read_table(spark, tables_dir, "documents"))
