@@ -33,7 +33,7 @@ NO_LANGUAGE = "und"
 _END = b"\xff"
 _FOLD = bytes(0xFF if chr(b) in ".,;:!?\n\v\f\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
 # Words held at once while reading, and words remembered with their hash.
-READ_WORDS, KNOWN_WORDS = 2_000_000, 1_000_000
+READ_WORDS, KNOWN_WORDS = 1_000_000, 250_000
 BUCKET_BITS, BLOCK = 22, 1 << 16
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                      0xA0761D6478BD642F], np.uint64)
@@ -90,11 +90,11 @@ def frequent_buckets(texts: DataFrame, least: int) -> np.ndarray:
     that no task reads those of all others.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, 1 << BUCKET_BITS), np.int64)
+        counts = np.zeros((2, 1 << BUCKET_BITS), np.int32)
         for run, _ in read_words(batches):
-            counts[0] += np.bincount(_buckets([run[run > 0]]), minlength=1 << BUCKET_BITS)
             pair = (run[:-1] > 0) & (run[1:] > 0)
-            counts[1] += np.bincount(_buckets([run[:-1][pair], run[1:][pair]]), minlength=1 << BUCKET_BITS)
+            for kind, found in enumerate(([run[run > 0]], [run[:-1][pair], run[1:][pair]])):
+                counts[kind] = np.minimum(counts[kind] + np.bincount(_buckets(found), minlength=1 << BUCKET_BITS), least)
         if counts.any():
             yield stored(dict(enumerate(counts.reshape(-1, BLOCK))))
 
