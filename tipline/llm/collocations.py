@@ -29,9 +29,9 @@ from tipline.llm.common import durable
 
 DEPTH = 5
 NO_LANGUAGE = "und"
-# Upper-case ASCII letters become small; characters that end a piece of text become a byte UTF-8 never has.
+# Upper-case ASCII letters become small, tabs spaces, and what ends a piece of text a byte that UTF-8 never has.
 _END = b"\xff"
-_FOLD = bytes(0xFF if chr(b) in ".,;:!?\n\v\f\r" else b + 32 if 65 <= b <= 90 else b for b in range(256))
+_FOLD = bytes(0xFF if chr(b) in ".,;:!?\n\v\f\r" else b + 32 if 65 <= b <= 90 else 32 if b == 9 else b for b in range(256))
 # Words held at once while reading, and words remembered with their hash.
 READ_WORDS, KNOWN_WORDS = 1_000_000, 250_000
 BUCKET_BITS, BLOCK = 22, 1 << 16
@@ -53,28 +53,50 @@ class WordHashes(dict):
 
 
 def read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, dict[int, tuple[str, bytes]]]]:
-    """Hashes of all words of ``(lang, text)`` rows in runs, with 0 after each piece, and the words behind them."""
-    langs, words, run, size = {}, {}, [], 0
+    """Hashes of all words of ``(lang, text)`` rows in runs, with 0 after each piece, and the words behind them.
+
+    Runs end with a piece, so that every phrase lies in one run.  A long text is
+    split a part at a time.
+    """
+    langs, words, run = {}, {}, np.zeros(0, np.uint64)
     for batch in batches:
+        parts, size = [run], len(run)
         for lang, text in zip(batch.column(0), batch.column(1)):
             lang = lang.as_py()
-            if lang not in langs:
-                langs[lang] = WordHashes(lang, words)
-            found = (text.as_py() + _END).translate(_FOLD).replace(_END, b" \xff ").split()
-            run.append(np.fromiter(map(langs[lang].__getitem__, found), np.uint64, len(found)))
-            size += len(found)
-            if size >= READ_WORDS:
-                yield np.concatenate(run), words
-                run, size = [], 0
-                if len(words) > KNOWN_WORDS:
-                    langs, words = {}, {}
-    if run:
-        yield np.concatenate(run), words
+            for part in _parts((text.as_py() + _END).translate(_FOLD)):
+                if lang not in langs:
+                    langs[lang] = WordHashes(lang, words)
+                found = part.replace(_END, b" \xff ").split()
+                parts.append(np.fromiter(map(langs[lang].__getitem__, found), np.uint64, len(found)))
+                size += len(found)
+                if size >= READ_WORDS:
+                    run = np.concatenate(parts)
+                    whole = len(run) - int(np.argmin(run[::-1] != 0)) if not run.all() else 0
+                    if whole:
+                        yield run[:whole], words
+                        if len(words) > KNOWN_WORDS:
+                            # The words begun by this run's last piece are needed for the next.
+                            kept = {h: words[h] for h in run[whole:].tolist()}
+                            langs, words = {}, kept
+                    parts, size = [run[whole:]], len(run) - whole
+        run = np.concatenate(parts)
+    if len(run):
+        yield run, words
+
+
+def _parts(text: bytes, length: int = 1 << 20) -> Iterator[bytes]:
+    """``text`` in parts of about ``length`` bytes, cut at spaces."""
+    start = 0
+    while start < len(text):
+        end = text.find(b" ", start + length)
+        end = len(text) if end < 0 else end
+        yield text[start:end]
+        start = end
 
 
 def _keys(columns: list[np.ndarray]) -> np.ndarray:
     """One well-mixed number for each row of hashes."""
-    mixed = reduce(np.add, [c * f for c, f in zip(columns, _FACTORS)])
+    mixed = reduce(np.add, (c * f for c, f in zip(columns, _FACTORS)))
     mixed ^= mixed >> np.uint64(32)
     return mixed * _FACTORS[2]
 
@@ -90,11 +112,12 @@ def frequent_buckets(texts: DataFrame, least: int) -> np.ndarray:
     that no task reads those of all others.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, 1 << BUCKET_BITS), np.int32)
+        counts = np.zeros((2, 1 << BUCKET_BITS), np.uint32)
         for run, _ in read_words(batches):
             pair = (run[:-1] > 0) & (run[1:] > 0)
             for kind, found in enumerate(([run[run > 0]], [run[:-1][pair], run[1:][pair]])):
-                counts[kind] = np.minimum(counts[kind] + np.bincount(_buckets(found), minlength=1 << BUCKET_BITS), least)
+                np.add.at(counts[kind], _buckets(found), 1)
+            np.minimum(counts, least, out=counts)
         if counts.any():
             yield stored(dict(enumerate(counts.reshape(-1, BLOCK))))
 
@@ -152,16 +175,17 @@ def suffixes(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
         singles, pairs = np.unpackbits(shared.value, axis=1).astype(bool)
         for run, words in read_words(batches):
             yield from totals(run, words, singles)
-            ahead = [np.concatenate([run[k:], np.zeros(k, np.uint64)]) for k in range(DEPTH)]
-            together = (ahead[0] > 0) & (ahead[1] > 0)
-            together[together] = pairs[_buckets([ahead[0][together], ahead[1][together]])]
-            at = np.flatnonzero(together)
-            yield rows([ahead[0][at], ahead[1][at]])
-            at = at[together[np.minimum(at + 1, len(run) - 1)]]
-            found, goes_on = [ahead[k][at] for k in range(3)], np.ones(len(at), bool)
+            # Every run ends with a piece, so what begins with a pair has a word after it.
+            at = np.flatnonzero((run[:-1] > 0) & (run[1:] > 0))
+            at = at[pairs[_buckets([run[at], run[at + 1]])]]
+            together = np.zeros(len(run) + DEPTH, bool)
+            together[at] = True
+            yield rows([run[at], run[at + 1]])
+            at = at[together[at + 1]]
+            found, goes_on = [run[at + k] for k in range(3)], np.ones(len(at), bool)
             for k in range(3, DEPTH):
-                goes_on &= together[np.minimum(at + k - 1, len(run) - 1)]
-                found.append(np.where(goes_on, ahead[k][at], np.uint64(0)))
+                goes_on &= together[at + k - 1]
+                found.append(np.where(goes_on, run[np.minimum(at + k, len(run) - 1)], np.uint64(0)))
             yield rows(found)
 
     def totals(run, words, singles) -> Iterator[pa.RecordBatch]:
