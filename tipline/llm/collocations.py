@@ -6,10 +6,10 @@ own with a three-way quicksort that looks at one word at a time.  The suffixes
 that equal the pivot down to some depth are the occurrences of a phrase of that
 many words, and a part with too few suffixes is abandoned.
 
-To keep most suffixes from travelling, a first pass counts words and word pairs
-in a fixed number of buckets.  A frequent phrase has only frequent pairs, so a
-suffix is cut where a pair's bucket holds too few.  Equal suffixes of a task
-travel as one.  Words travel as 64-bit hashes of language and word.
+To keep most suffixes from travelling, a first pass counts single words, pairs and
+triples in a fixed number of buckets.  A frequent phrase has only frequent ones,
+so a suffix is cut where a bucket holds too few.  Equal suffixes of a task travel
+as one.  Words travel as 64-bit hashes of language and word.
 """
 
 from __future__ import annotations
@@ -32,56 +32,61 @@ NO_LANGUAGE = "und"
 # Upper-case ASCII letters become small, tabs spaces, and what ends a piece of text a byte that UTF-8 never has.
 _END = b"\xff"
 _FOLD = bytes(0xFF if chr(b) in ".,;:!?\n\v\f\r" else b + 32 if 65 <= b <= 90 else 32 if b == 9 else b for b in range(256))
-# Words held at once while reading, and words remembered with their hash.
-READ_WORDS, KNOWN_WORDS = 1_000_000, 250_000
-BUCKET_BITS, BLOCK = 22, 1 << 16
+# Words read at once, words remembered with their hash, and suffixes gathered before they are sent.
+READ_WORDS, KNOWN_WORDS, HELD_SUFFIXES = 1_000_000, 250_000, 500_000
+# Buckets for words, pairs and triples: twelve bytes each in every task that reads.
+BUCKET_BITS, KINDS, BLOCK = 22, 3, 1 << 16
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                      0xA0761D6478BD642F], np.uint64)
 
 
 class WordHashes(dict):
-    """Hash of each word of one language, and the word of each hash; 0 ends a piece."""
+    """Hash of each word of one language; 0 ends a piece."""
 
-    def __init__(self, lang: str, words: dict[int, tuple[str, bytes]]):
+    def __init__(self, lang: str):
         super().__init__({_END: 0})
-        self.lang, self.seed, self.words = lang, xxhash.xxh64_intdigest(lang.encode()), words
+        self.seed = xxhash.xxh64_intdigest(lang.encode())
 
     def __missing__(self, word: bytes) -> int:
         found = self[word] = xxhash.xxh64_intdigest(word, self.seed) or 1
-        self.words[found] = self.lang, word
         return found
 
 
-def read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, dict[int, tuple[str, bytes]]]]:
+def read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, dict[str, WordHashes]]]:
     """Hashes of all words of ``(lang, text)`` rows in runs, with 0 after each piece, and the words behind them.
 
     Runs end with a piece, so that every phrase lies in one run.  A long text is
     split a part at a time.
     """
-    langs, words, run = {}, {}, np.zeros(0, np.uint64)
+    langs, run = {}, np.zeros(0, np.uint64)
     for batch in batches:
         parts, size = [run], len(run)
         for lang, text in zip(batch.column(0), batch.column(1)):
             lang = lang.as_py()
             for part in _parts((text.as_py() + _END).translate(_FOLD)):
                 if lang not in langs:
-                    langs[lang] = WordHashes(lang, words)
+                    langs[lang] = WordHashes(lang)
                 found = part.replace(_END, b" \xff ").split()
                 parts.append(np.fromiter(map(langs[lang].__getitem__, found), np.uint64, len(found)))
                 size += len(found)
                 if size >= READ_WORDS:
                     run = np.concatenate(parts)
-                    whole = len(run) - int(np.argmin(run[::-1] != 0)) if not run.all() else 0
+                    whole = 0 if run.all() else len(run) - int(np.argmin(run[::-1] != 0))
                     if whole:
-                        yield run[:whole], words
-                        if len(words) > KNOWN_WORDS:
-                            # The words begun by this run's last piece are needed for the next.
-                            kept = {h: words[h] for h in run[whole:].tolist()}
-                            langs, words = {}, kept
+                        yield run[:whole], langs
+                        if sum(map(len, langs.values())) > KNOWN_WORDS:
+                            _forget(langs, set(run[whole:].tolist()))
                     parts, size = [run[whole:]], len(run) - whole
         run = np.concatenate(parts)
     if len(run):
-        yield run, words
+        yield run, langs
+
+
+def _forget(langs: dict[str, WordHashes], needed: set[int]) -> None:
+    """Forget all words but those of the piece that the next run begins with."""
+    for lang, known in list(langs.items()):
+        langs[lang] = WordHashes(lang)
+        langs[lang].update((word, found) for word, found in known.items() if found in needed)
 
 
 def _parts(text: bytes, length: int = 1 << 20) -> Iterator[bytes]:
@@ -101,22 +106,25 @@ def _keys(columns: list[np.ndarray]) -> np.ndarray:
     return mixed * _FACTORS[2]
 
 
-def _buckets(columns: list[np.ndarray]) -> np.ndarray:
-    return _keys(columns) >> np.uint64(64 - BUCKET_BITS)
+def _buckets(columns: list[np.ndarray], buckets: int) -> np.ndarray:
+    return _keys(columns) % np.uint64(buckets)
 
 
-def frequent_buckets(texts: DataFrame, least: int) -> np.ndarray:
-    """Whether each bucket of words (row 0) and of word pairs (row 1) holds ``least`` occurrences.
+def frequent_buckets(texts: DataFrame, least: int, bucket_bits: int = BUCKET_BITS) -> np.ndarray:
+    """Whether each bucket of words, of pairs and of triples (one row each) holds ``least`` occurrences.
 
     A task counts into arrays of fixed size; these are summed in two steps, so
     that no task reads those of all others.
     """
+    buckets = 1 << bucket_bits
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, 1 << BUCKET_BITS), np.uint32)
+        counts = np.zeros((KINDS, buckets), np.uint32)
         for run, _ in read_words(batches):
-            pair = (run[:-1] > 0) & (run[1:] > 0)
-            for kind, found in enumerate(([run[run > 0]], [run[:-1][pair], run[1:][pair]])):
-                np.add.at(counts[kind], _buckets(found), 1)
+            at = np.flatnonzero(run)
+            for kind in range(KINDS):
+                np.add.at(counts[kind], _buckets([run[at + k] for k in range(kind + 1)], buckets), 1)
+                at = at[run[np.minimum(at + kind + 1, len(run) - 1)] > 0]
             np.minimum(counts, least, out=counts)
         if counts.any():
             yield stored(dict(enumerate(counts.reshape(-1, BLOCK))))
@@ -128,35 +136,40 @@ def frequent_buckets(texts: DataFrame, least: int) -> np.ndarray:
                       pa.binary())],
             ["block", "task", "counts"])
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summed(batches: Iterator[pa.RecordBatch]) -> dict[int, np.ndarray]:
         blocks = {}
         for batch in batches:
             for block, counts in zip(batch.column(0).to_pylist(), batch.column(2)):
                 more = np.frombuffer(zstandard.decompress(counts.as_py()), "<u4")
-                blocks[block] = blocks[block] + more if block in blocks else more.astype(np.int64)
-        if blocks:
+                blocks[block] = np.minimum(blocks[block] + more, least) if block in blocks else more
+        return blocks
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if blocks := summed(batches):
             yield stored(blocks)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = [np.frombuffer(zstandard.decompress(c.as_py()), "<u4") for c in batch.column(2)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([np.packbits(c >= least).tobytes() for c in counts], pa.binary())],
-                ["block", "frequent"])
+        for block, counts in summed(batches).items():
+            yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()),
+                                              "frequent": [np.packbits(counts >= least).tobytes()]})
 
     schema = "block int, task int, counts binary"
-    summed = texts.mapInArrow(count, schema).repartition("block", "task").mapInArrow(add, schema) \
-        .repartition("block").mapInArrow(add, schema).mapInArrow(judge, "block int, frequent binary")
-    frequent = np.zeros(((2 << BUCKET_BITS) // BLOCK, BLOCK), bool)
-    for row in summed.collect():
+    found = texts.mapInArrow(count, schema).repartition("block", "task").mapInArrow(add, schema) \
+        .repartition("block").mapInArrow(judge, "block int, frequent binary").collect()
+    frequent = np.zeros((KINDS * buckets // BLOCK, BLOCK), bool)
+    for row in found:
         frequent[row["block"]] = np.unpackbits(np.frombuffer(row["frequent"], np.uint8))
-    return frequent.reshape(2, -1)
+    return frequent.reshape(KINDS, -1)
 
 
-def _combined(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Where each distinct row of ``columns`` is found first, and how often it occurs."""
-    _, first, times = np.unique(_keys(columns), return_index=True, return_counts=True)
-    return first, times
+def _combined(columns: list[np.ndarray], times: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+    """Each distinct row of ``columns`` once, with the sum of its ``times``."""
+    if not len(times):
+        return columns, times
+    keys = _keys(columns)
+    order = np.argsort(keys)
+    starts = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
+    return [c[order[starts]] for c in columns], np.add.reduceat(times[order], starts)
 
 
 _SUFFIX = ", ".join(f"w{k} bigint" for k in range(DEPTH)) + ", times bigint, lang string, word string"
@@ -169,43 +182,59 @@ def suffixes(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
     rows of their own; so a very frequent leading pair is spread by its third word.
     A row without any word counts all words of a language.
     """
+    buckets = frequent.shape[1]
     shared = texts.sparkSession.sparkContext.broadcast(np.packbits(frequent, axis=1))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        singles, pairs = np.unpackbits(shared.value, axis=1).astype(bool)
-        for run, words in read_words(batches):
-            yield from totals(run, words, singles)
-            # Every run ends with a piece, so what begins with a pair has a word after it.
+        singles, pairs, triples = np.unpackbits(shared.value, axis=1).astype(bool)
+        held, size = [], 0
+        for run, langs in read_words(batches):
+            yield from single_words(run, langs, singles)
+            # A run ends with a piece, so a word has a place after it, and a pair has two.
             at = np.flatnonzero((run[:-1] > 0) & (run[1:] > 0))
-            at = at[pairs[_buckets([run[at], run[at + 1]])]]
-            together = np.zeros(len(run) + DEPTH, bool)
-            together[at] = True
-            yield rows([run[at], run[at + 1]])
-            at = at[together[at + 1]]
-            found, goes_on = [run[at + k] for k in range(3)], np.ones(len(at), bool)
-            for k in range(3, DEPTH):
-                goes_on &= together[at + k - 1]
-                found.append(np.where(goes_on, run[np.minimum(at + k, len(run) - 1)], np.uint64(0)))
-            yield rows(found)
-
-    def totals(run, words, singles) -> Iterator[pa.RecordBatch]:
+            at = at[pairs[_buckets([run[at], run[at + 1]], buckets)]]
+            held.append(distinct(run, at, [at >= 0]))
+            at = at[run[at + 2] > 0]
+            at = at[triples[_buckets([run[at], run[at + 1], run[at + 2]], buckets)]]
+            whole = np.zeros(len(run) + DEPTH, bool)
+            whole[at] = True
+            held.append(distinct(run, at, [at >= 0, at >= 0, whole[at + 1], whole[at + 1] & whole[at + 2]]))
+            size += len(held[-1][1]) + len(held[-2][1])
+            if size >= HELD_SUFFIXES:
+                yield gathered(held)
+                held, size = [], 0
+        if held:
+            yield gathered(held)
+
+    def distinct(run, at, goes_on) -> tuple[list[np.ndarray], np.ndarray]:
+        """The distinct suffixes at ``at``, each with its k-th next word where ``goes_on[k]`` says so."""
+        last = len(run) - 1
+        columns = [run[at], *[np.where(on, run[np.minimum(at + k + 1, last)], 0) for k, on in enumerate(goes_on)]]
+        columns += [np.zeros(len(at), np.uint64)] * (DEPTH - len(columns))
+        return _combined(columns, np.ones(len(at), np.int64))
+
+    def gathered(held) -> pa.RecordBatch:
+        return rows(*_combined([np.concatenate(c) for c in zip(*[columns for columns, _ in held])],
+                               np.concatenate([times for _, times in held])))
+
+    def single_words(run, langs, singles) -> Iterator[pa.RecordBatch]:
         hashes, times = np.unique(run[run > 0], return_counts=True)
-        langs, text = zip(*[words[h] for h in hashes.tolist()]) if len(hashes) else ((), ())
-        names, of = np.unique(np.array(langs, object).astype(str), return_inverse=True)
-        yield batch([np.zeros(len(names), np.uint64)], np.bincount(of, times, len(names)).astype(np.int64), names.tolist())
-        kept = np.flatnonzero(singles[_buckets([hashes])])
-        yield batch([hashes[kept]], times[kept], [langs[k] for k in kept], [text[k].decode() for k in kept])
-
-    def rows(columns: list[np.ndarray]) -> pa.RecordBatch:
-        first, times = _combined(columns)
-        return batch([c[first] for c in columns], times)
-
-    def batch(columns, times, langs=None, words=None) -> pa.RecordBatch:
+        for lang, known in langs.items():
+            if not len(hashes):
+                continue
+            words = np.fromiter(known.values(), np.uint64, len(known))
+            at = np.minimum(np.searchsorted(hashes, words), len(hashes) - 1)
+            n = np.where(hashes[at] == words, times[at], 0)
+            yield rows([np.zeros(1, np.uint64)], n.sum(keepdims=True), [lang])
+            kept = (n > 0) & singles[_buckets([words], buckets)]
+            text = [word.decode() for word, keep in zip(known, kept.tolist()) if keep]
+            yield rows([words[kept]], n[kept], [lang] * len(text), text)
+
+    def rows(columns, times, langs=None, words=None) -> pa.RecordBatch:
         columns = columns + [np.zeros(len(times), np.uint64)] * (DEPTH - len(columns))
-        return pa.RecordBatch.from_arrays(
-            [*[pa.array(c.view(np.int64)) for c in columns], pa.array(times, pa.int64()),
-             pa.array(langs or [None] * len(times), pa.string()), pa.array(words or [None] * len(times), pa.string())],
-            [*[f"w{k}" for k in range(DEPTH)], "times", "lang", "word"])
+        text = [pa.array(t, pa.string()) if t else pa.nulls(len(times), pa.string()) for t in (langs, words)]
+        return pa.RecordBatch.from_arrays([*[pa.array(c.view(np.int64)) for c in columns], pa.array(times), *text],
+                                          [*[f"w{k}" for k in range(DEPTH)], "times", "lang", "word"])
 
     return texts.mapInArrow(cut, _SUFFIX)
 
@@ -232,11 +261,13 @@ def sort_suffixes(columns: list[np.ndarray], times: np.ndarray, least: int) -> I
                 todo.append((same, depth + 1))
 
 
-def count_phrases(docs: DataFrame, least: int = 100) -> DataFrame:
+def count_phrases(docs: DataFrame, least: int = 100, bucket_bits: int = BUCKET_BITS) -> DataFrame:
     """``words, times, lang, word``: phrases of up to five words that a language has ``least`` times.
 
     ``words`` holds the hashes of a phrase's words; single words come with language
-    and text.  Each language has a row without words that counts all its words.
+    and text.  Rows without words count all words of a language.  A corpus with far
+    more than ``least`` words for each of the ``2**bucket_bits`` buckets gives the same
+    phrases, but sends most suffixes; more buckets cost memory instead.
     """
     texts = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"),
                         F.coalesce("text", F.lit("")).cast("binary").alias("text"))
@@ -262,7 +293,7 @@ def count_phrases(docs: DataFrame, least: int = 100) -> DataFrame:
 
     schema = pa.schema([*[(f"w{k}", pa.int64()) for k in range(DEPTH)], ("times", pa.int64()),
                         ("lang", pa.string()), ("word", pa.string())])
-    return suffixes(texts, frequent_buckets(texts, least)).repartition("w0", "w1", "w2") \
+    return suffixes(texts, frequent_buckets(texts, least, bucket_bits)).repartition("w0", "w1", "w2") \
         .mapInArrow(count, "words array<bigint>, times bigint, lang string, word string")
 
 
