@@ -35,7 +35,7 @@ _FOLD = bytes(0xFF if chr(b) in ".,;:!?\n\v\f\r" else b + 32 if 65 <= b <= 90 el
 # Words read at once, words remembered with their hash, and suffixes gathered before they are sent.
 READ_WORDS, KNOWN_WORDS, HELD_SUFFIXES = 1_000_000, 250_000, 500_000
 # Buckets for words, pairs and triples: twelve bytes each in every task that reads.
-BUCKET_BITS, KINDS, BLOCK = 22, 3, 1 << 16
+BUCKET_BITS, KINDS, BLOCK = 24, 3, 1 << 18
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                      0xA0761D6478BD642F], np.uint64)
 
@@ -116,7 +116,7 @@ def frequent_buckets(texts: DataFrame, least: int, bucket_bits: int = BUCKET_BIT
     A task counts into arrays of fixed size; these are summed in two steps, so
     that no task reads those of all others.
     """
-    buckets = 1 << bucket_bits
+    buckets, stored_type = max(1 << bucket_bits, BLOCK), np.min_scalar_type(least)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((KINDS, buckets), np.uint32)
@@ -132,7 +132,7 @@ def frequent_buckets(texts: DataFrame, least: int, bucket_bits: int = BUCKET_BIT
     def stored(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
             [pa.array(list(blocks), pa.int32()), pa.array([TaskContext.get().partitionId() % 32] * len(blocks), pa.int32()),
-             pa.array([zstandard.compress(np.minimum(b, least).astype("<u4").tobytes(), 1) for b in blocks.values()],
+             pa.array([zstandard.compress(b.astype(stored_type).tobytes(), 1) for b in blocks.values()],
                       pa.binary())],
             ["block", "task", "counts"])
 
@@ -140,7 +140,7 @@ def frequent_buckets(texts: DataFrame, least: int, bucket_bits: int = BUCKET_BIT
         blocks = {}
         for batch in batches:
             for block, counts in zip(batch.column(0).to_pylist(), batch.column(2)):
-                more = np.frombuffer(zstandard.decompress(counts.as_py()), "<u4")
+                more = np.frombuffer(zstandard.decompress(counts.as_py()), stored_type).astype(np.uint32)
                 blocks[block] = np.minimum(blocks[block] + more, least) if block in blocks else more
         return blocks
 
