@@ -8,6 +8,7 @@ import re
 import string
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.rows import documents, texts
@@ -189,3 +190,11 @@ def test_long_chain_of_calls(spark):
     calls = spark.range(100).selectExpr("1L AS conv_id", "string(id) AS id",
                                         "CASE WHEN id > 0 THEN string(id - 1) END AS after")
     assert {(r.id, r.level) for r in tool_calls.call_levels(calls).collect()} == {(str(k), k) for k in range(100)}
+
+
+@pytest.mark.parametrize("judge, condition", [(quality.judge_texts, "kept"), (secret_scan.report_secrets, "n_hex > 0")])
+def test_a_filter_adds_little_to_the_plan(spark, judge, condition):
+    found = judge(documents(spark, texts()))
+    size = lambda df: len(df._jdf.queryExecution().optimizedPlan().toString())
+    assert size(found.where(condition)) < size(found) * 1.5
+    assert found.where(condition).count() == sum(r[0] for r in found.selectExpr(f"int({condition})").collect())

@@ -1,6 +1,7 @@
 """Packing, token files and token counts against the tokenizer libraries."""
 
 import math
+import sys
 import zlib
 from collections import Counter, defaultdict
 
@@ -12,6 +13,7 @@ from tokenizers import Tokenizer
 from tests.llm.rows import documents, texts
 from tipline.llm import packing, token_counts, token_files
 from tipline.llm.common import tokenizer_file
+from tipline.llm.tokens import ChunkEncoder
 from tipline.session import run_folder
 
 
@@ -102,3 +104,14 @@ def test_merges_equal_the_library_on_dense_text():
     rows = ["".join(rng.choice(list(letters), size)) for letters in ("ab", "aeinrst", "thean", "-=*", "o0 ")
             for size in (1, 2, 5, 40, 900) for _ in range(12)]
     assert counter.count(rows) == [len(x) for x in library.encode(rows)]
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_every_letter_before_a_full_stop_or_comma(name):
+    letters = [c for c in map(chr, range(sys.maxunicode)) if c.isalpha()]
+    rows = [f"x {c}{mark} a{c}{mark}" for c in letters for mark in ".,"]
+    tokenizer = Tokenizer.from_str(tokenizer_file(name).decode())
+    found = ChunkEncoder(tokenizer_file(name)).encode(rows)
+    wrong = [row for row, ids, right in zip(rows, found, tokenizer.encode_batch_fast(rows, add_special_tokens=False))
+             if np.frombuffer(ids, "<u4").tolist() != right.ids]
+    assert wrong == []

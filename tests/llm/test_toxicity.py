@@ -39,3 +39,31 @@ def test_disguised_words_and_exceptions(spark):
     scored = toxicity.score_texts(documents(spark, texts(), "other"), model)
     assert scored.where("score >= 0 AND score <= 1").count() == len(texts()) + 2
     assert toxicity.fit(docs, labels.where("false")).score("zorg") < 0.5
+
+
+def test_matches_equal_a_plain_search():
+    rng = random.Random(3)
+    words = ["zo", "zorg", "zorgs", "borg", "valley", "zor"]
+    model = toxicity.ToxicityModel({" zorg ": 2.0, " zorg": 1.0, " bo": 3.0}, ["zorg valley", "old borg"])
+    for _ in range(300):
+        text = rng.choices([*words, "old"], k=rng.randint(0, 9))
+        folded, at, expected = toxicity.fold(" ".join(text)), 0, {}
+        for k, word in enumerate(text):
+            weights = [2.0] * (word == "zorg") + [1.0] * word.startswith("zorg") + [3.0] * word.startswith("bo")
+            around = {" ".join(text[max(k - 1, 0):k + 1]), " ".join(text[k:k + 2])}
+            if weights and not around & {"zorg valley", "old borg"}:
+                expected[at] = max(weights)
+            at += len(word) + 1
+        assert model.matches(folded) == expected
+
+
+def test_phrases_hold_whole_words_and_no_term_is_left_out(spark):
+    # Made-up corpus: 6,000 insults of their own, and one that is harmless after a very long word.
+    long = "x" * 90
+    insults = ["".join("abcdefghij"[int(d)] for d in f"{k:04}") + "q" for k in range(6_000)]
+    rows = [(" ".join(insults), 1)] * 40 + [("a green lamp", 0)] * 300 + [(f"{long} zorg and", 0)] * 20 + [("a zorg", 1)] * 200
+    docs = spark.createDataFrame([(k, text) for k, (text, _) in enumerate(rows)], "doc_id int, text string")
+    labels = spark.createDataFrame([(k, toxic) for k, (_, toxic) in enumerate(rows)], "doc_id int, toxic int")
+    model = toxicity.fit(docs, labels, least_sign=2, least_weight=1)
+    assert sum(f" {word} " in model.weights for word in insults) == 6_000
+    assert f"{long} zorg" in model.exceptions

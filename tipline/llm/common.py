@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tipline.session import checkpoint_root
 
@@ -24,6 +25,15 @@ def durable(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def settled(value: Column) -> Column:
+    """``value``, worked out in the step that it is selected in and not again.
+
+    Spark copies plain expressions into every filter that comes after them, and
+    their parts with them.  It leaves alone what looks as if it could change.
+    """
+    return F.when(F.monotonically_increasing_id() >= 0, value)
+
+
 def unused(df: DataFrame, name: str) -> str:
     """``name``, with underscores before it until ``df`` has no such column."""
     taken = {c.lower() for c in df.columns}

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tipline.llm.common import settled
+
 SPACE = r"\x20\x09-\x0D"
 SYMBOLS = "[#*$%&|<>]"
 REPEAT_WINDOW = 8
@@ -70,7 +72,8 @@ def measure_texts(docs: DataFrame) -> DataFrame:
         .otherwise(F.array().cast("array<int>")))))).alias("_starts"))
     covered = F.aggregate(_pairs("_starts", 1, lambda a, b: F.least(b - a, F.lit(REPEAT_WINDOW))),
                           F.lit(REPEAT_WINDOW), lambda n, k: n + k)
-    d = d.select(*own, *counts, F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"))
+    d = d.select(*own, *counts, settled(F.coalesce(covered, F.lit(0)).cast("long"))
+                 .alias("n_repeat_words"))
     words, lines = F.greatest("n_words", F.lit(1)), F.greatest("n_lines", F.lit(1))
     return d.select(
         "*", (F.col("n_repeat_words") / words).alias("repeated_word_share"),
@@ -97,7 +100,7 @@ def judge_texts(docs: DataFrame) -> DataFrame:
 
     ``base_failed`` marks texts under 20 words or with over 30% of their words
     in repeated windows.  Columns of ``docs`` that share a name with a measure
-    are left out, as is the text.
+    are left out, as is the text.  An empty table gives no rows.
     """
     return measure_texts(docs.select("doc_id", "text")).drop("text") \
         .withColumn("broken", broken_rules()) \

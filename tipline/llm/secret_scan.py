@@ -14,6 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tipline.llm.common import settled
+
 # Kind, pattern, group whose length counts, shortest length.  Only matches that long are kept.
 PATTERNS = [
     ("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?"""
@@ -147,7 +149,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         {f"_{kind}": _spans(text, k, pattern, group, least)
          for k, (kind, pattern, group, least) in enumerate(PATTERNS)}
         | {"_long": _spans(text, len(PATTERNS), CANDIDATE, 0, WINDOW)})
-    found = found.select(*docs.columns, F.array_sort(F.concat(*[f"_{k}" for k, *_ in PATTERNS]))
+    found = found.select(*docs.columns, settled(F.array_sort(F.concat(*[f"_{k}" for k, *_ in PATTERNS])))
                          .alias("base"), "_long")
 
     def cuts(span: Column) -> Column:
@@ -161,12 +163,12 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     pieces = F.flatten(F.transform("_long", lambda s: _pieces(s, cuts(s))))
     judged = F.filter(pieces, lambda p: ~reduce(lambda a, b: a | b, [p["value"].rlike(r) for r in ALLOWED]))
     parts = F.transform(judged, lambda p: F.struct(p.alias("piece"), _random_part(p["value"]).alias("part")))
-    return found.select(*docs.columns, "base", F.transform(
+    return found.select(*docs.columns, "base", settled(F.transform(
         F.filter(parts, lambda x: x["part"]["first"].isNotNull()), lambda x: F.struct(
             (x["piece"]["start"] + x["part"]["first"] - WINDOW).alias("start"),
             (x["piece"]["start"] + x["part"]["last"]).alias("end"), F.lit(len(PATTERNS)).alias("kind"),
             F.substr(x["piece"]["value"], x["part"]["first"] - WINDOW + 1,
-                     x["part"]["last"] - x["part"]["first"] + WINDOW).alias("value"))).alias("random"))
+                     x["part"]["last"] - x["part"]["first"] + WINDOW).alias("value")))).alias("random"))
 
 
 def report_secrets(docs: DataFrame) -> DataFrame:

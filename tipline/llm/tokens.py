@@ -47,11 +47,18 @@ class ChunkEncoder:
         self.plain = self._ids(["\n A", "a"])[0] == self._ids(["a"])[0]
         self.marks = dict(zip(".,", self._ids([".", ","])))
         self.known: dict[str | bytes, bytes] = {}
+        self.stays_letter = lru_cache(None)(self._stays_letter)
 
     def _ids(self, chunks: list[str]) -> list[bytes]:
         return [_packed(found.ids) for found in
                 self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
 
+    def _stays_letter(self, char: str) -> bool:
+        """Whether the tokenizer sees one letter; some become a letter and a mark, which joins what follows."""
+        normal = self.tokenizer.normalizer
+        char = normal.normalize_str(char) if normal and char else char
+        return len(char) == 1 and char.isalpha()
+
     def _is_word(self, chunk: str) -> bool:
         """Whether the tokenizer hands the chunk to its model unchanged and in one piece."""
         if self.plain:
@@ -77,7 +84,7 @@ class ChunkEncoder:
     def _learn(self, unseen: set[str | bytes]) -> None:
         """Encode new chunks; a full stop or comma after a letter is a token of its own."""
         texts = {c: c if isinstance(c, str) else c.decode() for c in unseen}
-        marked = {c for c, t in texts.items() if t[-1] in self.marks and t[-2:-1].isalpha()}
+        marked = {c for c, t in texts.items() if t[-1] in self.marks and self.stays_letter(t[-2:-1])}
         stems = list({c[:-1] for c in marked}.union(unseen - marked).difference(self.known))
         self.known.update(zip(stems, self._chunk_ids([c if isinstance(c, str) else c.decode() for c in stems])))
         for c in marked:

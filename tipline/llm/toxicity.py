@@ -11,9 +11,11 @@ into a probability.
 from __future__ import annotations
 
 import math
+import re
 import unicodedata
 from dataclasses import dataclass, field
 from functools import cached_property
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
@@ -21,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tipline.llm.common import durable
+
 # Letters of other alphabets, digits and signs, and the Latin letters that they imitate.
 LOOK_ALIKES = {form: plain for plain, forms in {
     "a": "аα4@", "b": "вβ", "c": "сς", "d": "ԁ", "e": "еε3", "g": "ɡ", "h": "һ", "i": "іιı1", "j": "ј",
@@ -102,12 +106,22 @@ def _terms(texts: pa.Array) -> pa.Array:
     return pa.array(rows, pa.list_(pa.string()))
 
 
-def fit(docs: DataFrame, labels: DataFrame, most_labels: int = 40_000, most_terms: int = 5_000,
+def _phrases(model: ToxicityModel, text: str | None) -> set[str]:
+    """Each listed word of a text with the whole word before it, and with the one after it."""
+    folded = fold(text)
+    found = model.matches(folded)
+    if not found:
+        return set()
+    words = [(m.start() - 1, m.group()) for m in re.finditer("[^ ]+", folded)]
+    return {f"{first} {second}" for (at, first), (after, second) in pairwise(words) if at in found or after in found}
+
+
+def fit(docs: DataFrame, labels: DataFrame, most_labels: int = 40_000,
         least_sign: float = 8.0, least_weight: float = 2.0) -> ToxicityModel:
     """Learn the lexicon, its exceptions and the curve from ``labels(doc_id, toxic)``.
 
     At most ``most_labels`` labelled documents are used, chosen by a hash of
-    their id; the model keeps the ``most_terms`` terms of the clearest weight.
+    their id; they also bound the lexicon, as five of them must share a term.
     A term's weight is its log odds in toxic over other texts; it is listed from
     ``least_weight`` if toxic texts with it exceed chance by ``least_sign`` standard
     deviations.  Labels without an id or a verdict are left out; of
@@ -116,8 +130,8 @@ def fit(docs: DataFrame, labels: DataFrame, most_labels: int = 40_000, most_term
     sample = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL") \
         .groupBy("doc_id").agg(F.max("toxic").alias("toxic")) \
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labels)
-    # Bounded by most_labels, so it may be sent to every task.
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    # Bounded by most_labels, so it may be sent to every task; the texts are read once.
+    rows = durable(docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("toxic", "text"))
     counted = {r["toxic"]: r["n"] for r in
                sample.groupBy("toxic").agg(F.count(F.lit(1)).alias("n")).collect()}
     toxic, clean = counted.get(1, 0), counted.get(0, 0)
@@ -130,26 +144,16 @@ def fit(docs: DataFrame, labels: DataFrame, most_labels: int = 40_000, most_term
     share = toxic / (toxic + clean)
     sign = (F.col("bad") - F.col("n") * share) / F.sqrt(F.col("n") * share * (1 - share))
     listed = seen.where("bad >= 5").select("term", weight.alias("weight"), sign.alias("sign")) \
-        .where((F.col("sign") >= least_sign) & (F.col("weight") >= least_weight)) \
-        .orderBy(F.desc("sign"), "term").limit(most_terms).collect()
+        .where((F.col("sign") >= least_sign) & (F.col("weight") >= least_weight)).collect()
     model = ToxicityModel({r["term"]: r["weight"] for r in listed})
 
     def phrases(texts: pa.Array) -> pa.Array:
-        found = []
-        for text in texts.to_pylist():
-            folded = fold(text)
-            around = set()
-            for at in model.matches(folded):
-                before = folded[max(0, at - 40):at].split()[-1:]
-                here = folded[at:at + 80].split()[:2]
-                around |= {" ".join(before + here[:1]), " ".join(here)}
-            found.append([p for p in around if " " in p])
-        return pa.array(found, pa.list_(pa.string()))
+        return pa.array([list(_phrases(model, text)) for text in texts.to_pylist()], pa.list_(pa.string()))
 
     harmless = rows.select("toxic", F.explode(F.arrow_udf(phrases, "array<string>")("text"))
                            .alias("phrase")) \
         .groupBy("phrase").agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("n")) \
-        .where("n - bad >= 5 AND bad * 10 <= n").orderBy(F.desc("n"), "phrase").limit(most_terms)
+        .where("n - bad >= 5 AND bad * 10 <= n")
     model = ToxicityModel(model.weights, [r["phrase"] for r in harmless.collect()])
 
     def strengths(texts: pa.Array) -> pa.Array:
