@@ -6,10 +6,9 @@ own with a three-way quicksort that looks at one word at a time.  The suffixes
 that equal the pivot down to some depth are the occurrences of a phrase of that
 many words, and a part with too few suffixes is abandoned.
 
-To keep most suffixes from travelling, a first pass counts single words, pairs and
-triples in a fixed number of buckets.  A frequent phrase has only frequent ones,
-so a suffix is cut where a bucket holds too few.  Equal suffixes of a task travel
-as one.  Words travel as 64-bit hashes of language and word.
+To keep most suffixes from travelling, a first pass counts phrases of each length
+in a fixed number of buckets, and a suffix is cut where a phrase's bucket holds too
+few.  Equal suffixes of a task travel as one.  Words travel as 64-bit hashes of language and word.
 """
 
 from __future__ import annotations
@@ -34,8 +33,8 @@ _END = b"\xff"
 _FOLD = bytes(0xFF if chr(b) in ".,;:!?\n\v\f\r" else b + 32 if 65 <= b <= 90 else 32 if b == 9 else b for b in range(256))
 # Words read at once, words remembered with their hash, and suffixes gathered before they are sent.
 READ_WORDS, KNOWN_WORDS, HELD_SUFFIXES = 1_000_000, 250_000, 500_000
-# Buckets for words, pairs and triples: twelve bytes each in every task that reads.
-BUCKET_BITS, KINDS, BLOCK = 24, 3, 1 << 18
+# Buckets for the phrases of each length: twenty bytes each in every task that reads.
+BUCKET_BITS, BLOCK = 23, 1 << 18
 _FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
                      0xA0761D6478BD642F], np.uint64)
 
@@ -111,7 +110,7 @@ def _buckets(columns: list[np.ndarray], buckets: int) -> np.ndarray:
 
 
 def frequent_buckets(texts: DataFrame, least: int, bucket_bits: int = BUCKET_BITS) -> np.ndarray:
-    """Whether each bucket of words, of pairs and of triples (one row each) holds ``least`` occurrences.
+    """Whether each bucket of phrases of one word (row 0) to five words holds ``least`` occurrences.
 
     A task counts into arrays of fixed size; these are summed in two steps, so
     that no task reads those of all others.
@@ -119,12 +118,12 @@ def frequent_buckets(texts: DataFrame, least: int, bucket_bits: int = BUCKET_BIT
     buckets, stored_type = max(1 << bucket_bits, BLOCK), np.min_scalar_type(least)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((KINDS, buckets), np.uint32)
+        counts = np.zeros((DEPTH, buckets), np.uint32)
         for run, _ in read_words(batches):
             at = np.flatnonzero(run)
-            for kind in range(KINDS):
-                np.add.at(counts[kind], _buckets([run[at + k] for k in range(kind + 1)], buckets), 1)
-                at = at[run[np.minimum(at + kind + 1, len(run) - 1)] > 0]
+            for more in range(DEPTH):
+                np.add.at(counts[more], _buckets([run[at + k] for k in range(more + 1)], buckets), 1)
+                at = _followed(run, at, more + 1)
             np.minimum(counts, least, out=counts)
         if counts.any():
             yield stored(dict(enumerate(counts.reshape(-1, BLOCK))))
@@ -156,10 +155,15 @@ def frequent_buckets(texts: DataFrame, least: int, bucket_bits: int = BUCKET_BIT
     schema = "block int, task int, counts binary"
     found = texts.mapInArrow(count, schema).repartition("block", "task").mapInArrow(add, schema) \
         .repartition("block").mapInArrow(judge, "block int, frequent binary").collect()
-    frequent = np.zeros((KINDS * buckets // BLOCK, BLOCK), bool)
+    frequent = np.zeros((DEPTH * buckets // BLOCK, BLOCK), bool)
     for row in found:
         frequent[row["block"]] = np.unpackbits(np.frombuffer(row["frequent"], np.uint8))
-    return frequent.reshape(KINDS, -1)
+    return frequent.reshape(DEPTH, -1)
+
+
+def _followed(run: np.ndarray, at: np.ndarray, more: int) -> np.ndarray:
+    """The places whose word is followed by ``more`` words of its piece, if it is by one less."""
+    return at[run[np.minimum(at + more, len(run) - 1)] > 0]
 
 
 def _combined(columns: list[np.ndarray], times: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
@@ -186,38 +190,36 @@ def suffixes(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(np.packbits(frequent, axis=1))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        singles, pairs, triples = np.unpackbits(shared.value, axis=1).astype(bool)
+        bits = shared.value
         held, size = [], 0
         for run, langs in read_words(batches):
-            yield from single_words(run, langs, singles)
-            # A run ends with a piece, so a word has a place after it, and a pair has two.
-            at = np.flatnonzero((run[:-1] > 0) & (run[1:] > 0))
-            at = at[pairs[_buckets([run[at], run[at + 1]], buckets)]]
-            held.append(distinct(run, at, [at >= 0]))
-            at = at[run[at + 2] > 0]
-            at = at[triples[_buckets([run[at], run[at + 1], run[at + 2]], buckets)]]
-            whole = np.zeros(len(run) + DEPTH, bool)
-            whole[at] = True
-            held.append(distinct(run, at, [at >= 0, at >= 0, whole[at + 1], whole[at + 1] & whole[at + 2]]))
-            size += len(held[-1][1]) + len(held[-2][1])
+            yield from single_words(run, langs, bits[0])
+            at, reach = np.flatnonzero(run), np.ones(len(run), np.int8)
+            for more in range(1, DEPTH):
+                at = _followed(run, at, more)
+                at = at[marked(bits[more], [run[at + k] for k in range(more + 1)])]
+                reach[at] += 1
+            for at, longest in ((np.flatnonzero(reach > 1), 2), (np.flatnonzero(reach > 2), DEPTH)):
+                words = [np.where(reach[at] > k, run[np.minimum(at + k, len(run) - 1)], 0) if k < longest
+                         else np.zeros(len(at), np.uint64) for k in range(DEPTH)]
+                held.append(_combined(words, np.ones(len(at), np.int64)))
+                size += len(held[-1][1])
             if size >= HELD_SUFFIXES:
                 yield gathered(held)
                 held, size = [], 0
         if held:
             yield gathered(held)
 
-    def distinct(run, at, goes_on) -> tuple[list[np.ndarray], np.ndarray]:
-        """The distinct suffixes at ``at``, each with its k-th next word where ``goes_on[k]`` says so."""
-        last = len(run) - 1
-        columns = [run[at], *[np.where(on, run[np.minimum(at + k + 1, last)], 0) for k, on in enumerate(goes_on)]]
-        columns += [np.zeros(len(at), np.uint64)] * (DEPTH - len(columns))
-        return _combined(columns, np.ones(len(at), np.int64))
+    def marked(bits: np.ndarray, words: list[np.ndarray]) -> np.ndarray:
+        """Whether the buckets of phrases are marked in ``bits``."""
+        bucket = _buckets(words, buckets)
+        return bits[bucket >> np.uint64(3)] >> (7 - (bucket & np.uint64(7)).astype(np.uint8)) & 1 > 0
 
     def gathered(held) -> pa.RecordBatch:
         return rows(*_combined([np.concatenate(c) for c in zip(*[columns for columns, _ in held])],
                                np.concatenate([times for _, times in held])))
 
-    def single_words(run, langs, singles) -> Iterator[pa.RecordBatch]:
+    def single_words(run, langs, bits) -> Iterator[pa.RecordBatch]:
         hashes, times = np.unique(run[run > 0], return_counts=True)
         for lang, known in langs.items():
             if not len(hashes):
@@ -226,7 +228,7 @@ def suffixes(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
             at = np.minimum(np.searchsorted(hashes, words), len(hashes) - 1)
             n = np.where(hashes[at] == words, times[at], 0)
             yield rows([np.zeros(1, np.uint64)], n.sum(keepdims=True), [lang])
-            kept = (n > 0) & singles[_buckets([words], buckets)]
+            kept = (n > 0) & marked(bits, [words])
             text = [word.decode() for word, keep in zip(known, kept.tolist()) if keep]
             yield rows([words[kept]], n[kept], [lang] * len(text), text)
 
