@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import reduce
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -191,9 +192,12 @@ def suffixes(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = shared.value
-        held, size = [], 0
+        held, size, single = [], 0, {}
         for run, langs in read_words(batches):
-            yield from single_words(run, langs, bits[0])
+            count_words(run, langs, bits[0], single)
+            if len(single) >= HELD_SUFFIXES:
+                yield single_words(single)
+                single = {}
             at, reach = np.flatnonzero(run), np.ones(len(run), np.int8)
             for more in range(1, DEPTH):
                 at = _followed(run, at, more)
@@ -209,6 +213,8 @@ def suffixes(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
                 held, size = [], 0
         if held:
             yield gathered(held)
+        if single:
+            yield single_words(single)
 
     def marked(bits: np.ndarray, words: list[np.ndarray]) -> np.ndarray:
         """Whether the buckets of phrases are marked in ``bits``."""
@@ -219,18 +225,21 @@ def suffixes(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
         return rows(*_combined([np.concatenate(c) for c in zip(*[columns for columns, _ in held])],
                                np.concatenate([times for _, times in held])))
 
-    def single_words(run, langs, bits) -> Iterator[pa.RecordBatch]:
+    def count_words(run, langs, bits, single: dict[tuple[str, str], list[int]]) -> None:
+        """Add the run's words with a marked bucket to ``single``, and all of a language's under no word."""
         hashes, times = np.unique(run[run > 0], return_counts=True)
-        for lang, known in langs.items():
-            if not len(hashes):
-                continue
+        for lang, known in langs.items() if len(hashes) else ():
             words = np.fromiter(known.values(), np.uint64, len(known))
             at = np.minimum(np.searchsorted(hashes, words), len(hashes) - 1)
             n = np.where(hashes[at] == words, times[at], 0)
-            yield rows([np.zeros(1, np.uint64)], n.sum(keepdims=True), [lang])
-            kept = (n > 0) & marked(bits, [words])
-            text = [word.decode() for word, keep in zip(known, kept.tolist()) if keep]
-            yield rows([words[kept]], n[kept], [lang] * len(text), text)
+            single.setdefault((lang, ""), [0, 0])[1] += int(n.sum())
+            for word, found, count in compress(zip(known, words.tolist(), n.tolist()), (n > 0) & marked(bits, [words])):
+                single.setdefault((lang, word.decode()), [found, 0])[1] += count
+
+    def single_words(single: dict[tuple[str, str], list[int]]) -> pa.RecordBatch:
+        langs, words = zip(*single)
+        hashes, times = zip(*single.values())
+        return rows([np.array(hashes, np.uint64)], np.array(times, np.int64), list(langs), list(words))
 
     def rows(columns, times, langs=None, words=None) -> pa.RecordBatch:
         columns = columns + [np.zeros(len(times), np.uint64)] * (DEPTH - len(columns))
