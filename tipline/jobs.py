@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tipline.plans import (bins, feed, forecast, hours, lines, pallets, past_state, quality, replay,
+from tipline.plans import (bins, feed, forecast, hours, line_output, lines, pallets, past_state, quality, replay,
                            report, risk, scorecard, throughput)
 from tipline.session import checkpoint_root, run_folder
 from tipline.sources import codes, warehouse
@@ -101,6 +101,22 @@ def approx_shift_total_quantiles(spark: SparkSession, tables_dir: str) -> DataFr
     return throughput.approx_shift_total_quantiles(tables_of(spark, tables_dir))
 
 
+def line_hourly_output(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return line_output.line_hourly_output(tables_of(spark, tables_dir))
+
+
+def line_running_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return line_output.line_running_hours(tables_of(spark, tables_dir))
+
+
+def tipping_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return line_output.tipping_reconciliation(tables_of(spark, tables_dir))
+
+
+def farm_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.farm_quality(tables_of(spark, tables_dir))
+
+
 def shift_productivity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scorecard.shift_productivity(tables_of(spark, tables_dir))
 

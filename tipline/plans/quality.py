@@ -205,11 +205,7 @@ def multi_site_pallets(tables: PlantTables) -> DataFrame:
 
 def _all_counted(tables: PlantTables) -> DataFrame:
     """Full pallets over all history at their first sequence's site, with flags."""
-    first = first_sequence_per_pallet(tables)
-    cands = pallet_contents(tables).select("sequence_id", "packed_date_time")
-    pallets = qc_flags(full_pallets(tables.pallets)).select(
-        F.col("pallet_number").alias("pallet_key"), "passed", "rejected", "not_inspected")
-    return first.join(pallets, "pallet_key").join(cands, "sequence_id")
+    return _counted_pallets(tables, tables.pallet_sequences)
 
 
 def qc_bucket_anomalies(tables: PlantTables) -> DataFrame:
@@ -268,3 +264,32 @@ def approx_distinct_pallets_weekly(tables: PlantTables, lg_nom_entries: int = 14
 def pallet_contents_report(tables: PlantTables) -> DataFrame:
     """Each surviving pallet sequence with its pallet and producing packhouse."""
     return pallet_contents(tables)
+
+
+def farm_quality(tables: PlantTables) -> DataFrame:
+    """How much of each farm's packed fruit was rejected or found defective, per month of packing.
+
+    Cartons on full pallets count for the farm of their run.  A pallet's fruit
+    samples are divided among its rows by cartons; percentages without a divisor
+    are NULL.
+    """
+    farms = tables.production_runs.select(F.col("id").alias("production_run_id"), "farm_code")
+    samples = tables.pallet_samples.where("fruit_defective IS NOT NULL") \
+        .groupBy(F.col("pallet_number").alias("pallet_key")).agg(
+            F.sum("fruit_checked").alias("_checked"), F.sum("fruit_defective").alias("_defective"))
+    verdicts = full_pallets(tables.pallets).select(F.col("pallet_number").alias("pallet_key"), "qc_result_status")
+    rows = sequence_sites(tables).select("pallet_key", "production_run_id", "packed_date_time", "carton_quantity") \
+        .join(farms, "production_run_id").join(verdicts, "pallet_key").join(samples, "pallet_key", "left")
+    share = F.try_divide(F.col("carton_quantity"), F.sum("carton_quantity").over(Window.partitionBy("pallet_key")))
+    cartons, verdict = F.col("carton_quantity"), F.col("qc_result_status")
+    total = lambda value, kind: F.coalesce(F.sum(value), F.lit(0)).cast(kind)
+    return rows.withColumn("_share", share) \
+        .groupBy("farm_code", F.trunc("packed_date_time", "month").alias("month")).agg(
+            total(cartons, "long").alias("cartons"),
+            total(F.when(verdict.isin(PASSED, FAILED), cartons), "long").alias("judged"),
+            total(F.when(verdict == FAILED, cartons), "long").alias("rejected"),
+            total(F.col("_checked") * F.col("_share"), "double").alias("checked"),
+            total(F.col("_defective") * F.col("_share"), "double").alias("defective")) \
+        .select("farm_code", "month", "cartons", "judged", "rejected",
+                (100 * F.try_divide(F.col("rejected"), F.col("judged"))).alias("percent_rejected"), "checked",
+                "defective", (100 * F.try_divide(F.col("defective"), F.col("checked"))).alias("percent_defective"))
