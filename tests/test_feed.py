@@ -6,7 +6,7 @@ import re
 from decimal import Decimal
 
 from tests.frames import tables
-from tipline.plans import feed, forecast, throughput
+from tipline.plans import feed, forecast, quality, throughput
 from tipline.session import run_folder
 from tipline.sources.feed_sink import read_kpi_feed
 from tipline.sources.tables import PlantTables
@@ -32,7 +32,13 @@ def plant(spark):
                           "production_run_stage": "bintipping_only"}],
         pallets=[{"pallet_number": "a", "build_status": "FULL", "qc_result_status": "FAILED", "ppecb_inspection_id": 1}],
         pallet_sequences=[{"id": 1, "pallet_number": "a", "pallet_sequence_number": 1, "production_run_id": 1,
-                           "fg_product_id": 1, "packed_date_time": packed}])
+                           "fg_product_id": 1, "packed_date_time": packed}],
+        pallet_changes=[{"id": k, "pallet_number": "a", "build_status": "FULL", "qc_result_status": verdict,
+                         "ppecb_inspection_id": 1, "changed_at": packed + dt.timedelta(hours=k)}
+                        for k, verdict in enumerate(["FAILED", "PASSED"])],
+        production_run_readings=[{"id": k, "production_run_id": 1, "production_run_status": status, "bins_tipped": k,
+                                  "production_run_stage": "bintipping_only", "read_at": packed + dt.timedelta(hours=k)}
+                                 for k, status in enumerate(["active", "completed"])])
 
 
 def payloads(events):
@@ -65,9 +71,10 @@ def test_rerun_of_a_tick_replaces_it(spark):
 
 
 def test_replay_counts_pallets_packed_by_each_tick(spark):
-    events = feed.replay_kpi_feed(plant(spark), "2024-07-10 10:00", "2024-07-10 11:00", ["PH1"], ["41"])
-    got = {r.as_of.hour: json.loads(r.payload) for r in events.where("event_id = 'rejectmin_PH1'").collect()}
-    assert got == {10: {"value": 0}, 11: {"value": 100}}
+    events = feed.replay_kpi_feed(plant(spark), "2024-07-10 10:00", "2024-07-10 12:00", ["PH1"], ["41"]).collect()
+    got = {r.as_of.hour: json.loads(r.payload) for r in events if r.event_id == "rejectmin_PH1"}
+    assert got == {10: {"value": 0}, 11: {"value": 100}, 12: {"value": 0}}
+    assert [r.as_of.hour for r in events if r.event_id == "line_bins_41"] == [11]
 
 
 def test_forecast_covers_shifts_without_bins(spark):
@@ -79,3 +86,25 @@ def test_live_ticks_filter_the_bins_scan(spark, data_dir):
     text = plan._jdf.queryExecution().executedPlan().toString()
     scan = text.split("bins.parquet")[1].split("ReadSchema")[0]
     assert re.search(r"PushedFilters: .*(In|EqualTo)\(shift_id", scan)
+
+
+def test_target_status_compares_each_report_strictly(spark, data_dir):
+    t, sites = PlantTables(spark, f"{data_dir}/sf0.01"), ["PH2", "PH9"]
+    rows = feed.kpi_target_status(t, "2024-07-10 11:00", sites).collect()
+    shown = {r.packhouse_code: r.percent_rejected for r in quality.weekly_quality(t, 28, sites).collect()}
+    assert {r.packhouse_code: r.value for r in rows if r.metric == "percent_rejected"} == shown
+    meets = {"crates": lambda v: v > 350, "percent_rejected": lambda v: v < 3, "running_hours": lambda v: v > 6.75}
+    assert {r.metric for r in rows} == set(meets)
+    assert all(r.meets == meets[r.metric](r.value) for r in rows)
+    exact = feed.kpi_target_status(t, "2024-07-10 11:00", sites, targets=[("percent_rejected", "below", float(shown["PH2"]))])
+    assert {r.packhouse_code: r.meets for r in exact.collect()}["PH2"] is False
+
+
+def test_line_events_show_weights_with_two_decimals(spark):
+    rows = spark.sql("""SELECT timestamp_ntz'2024-07-10 11:00' AS as_of, '41' AS line_code, id AS production_run_id,
+        3 AS bins_tipped, if(id = 7, null, 2.5) AS bins_tipped_weight, 0 AS percent_packed, 0 AS cartons_printed,
+        0 AS pallets_completed, 'x' AS production_run_code, 'x' AS farm_code, 1 AS product_class_id, 1 AS size_id,
+        1 AS track_indicator_id, 'b' AS batch_code, 's' AS production_run_stage, 'a' AS production_run_status,
+        1 AS production_run_number, 1 AS treatment_id, 1 AS rank FROM VALUES (5), (6) AS t(id)""")
+    found = {r.event_id: json.loads(r.payload) for r in feed.line_events(rows).collect()}
+    assert found["line_bins_41"] == {"items": [{"label": "Count", "value": 3}, {"label": "Weight", "value": "2.50 kg"}]}
