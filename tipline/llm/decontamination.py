@@ -9,6 +9,9 @@ themselves wherever a hash matches.
 from __future__ import annotations
 
 import re
+from array import array
+from collections.abc import Iterable
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -37,27 +40,30 @@ def words_of(text: bytes | None) -> list[bytes]:
 
 
 class WindowIndex:
-    """The windows of a set of benchmark items."""
+    """The windows of a set of benchmark items.
 
-    def __init__(self, items: list[tuple[int | None, bytes | None]]):
+    Items are kept as one array of word numbers.  A window is a place in it, and
+    belongs to the item that the place lies in.
+    """
+
+    def __init__(self, items: Iterable[tuple[int | None, bytes | None]]):
         self.vocabulary: dict[bytes, int] = {}
-        ids, found = [], {}
+        self.items, starts, ids = [], array("q"), array("i")
         for item, text in items:
-            words = words_of(text)
-            size = min(WINDOW, len(words))
-            at = len(ids)
-            ids += [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words]
-            if size:
-                found.setdefault(size, []).extend((at + k, item) for k in range(len(words) - size + 1))
-        self.ids = np.array(ids, np.int64)
-        self.items = []
+            if words := words_of(text):
+                self.items.append(item)
+                starts.append(len(ids))
+                ids.extend(self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words)
+        self.ids, self.starts = np.array(ids, np.int32), np.array(starts, np.int64)
+        lengths = np.diff(np.append(self.starts, self.ids.size))
+        sizes = np.minimum(lengths, WINDOW)
         self.by_size = {}
-        for size, windows in found.items():
-            at = np.array([k for k, _ in windows])
+        for size in np.unique(sizes).tolist():
+            n = lengths[sizes == size] - size + 1
+            at = np.repeat(self.starts[sizes == size] - np.cumsum(n) + n, n) + np.arange(n.sum())
             hashes = self._hash(self.ids, at, size)
             order = np.argsort(hashes, kind="stable")
-            self.by_size[size] = hashes[order], at[order], np.arange(order.size)[order] + len(self.items)
-            self.items += [item for _, item in windows]
+            self.by_size[size] = hashes[order], at[order].astype(np.int32)
 
     @staticmethod
     def _hash(ids: np.ndarray, at: np.ndarray, size: int) -> np.ndarray:
@@ -72,7 +78,7 @@ class WindowIndex:
         ids = np.fromiter(map(self.vocabulary.get, words, repeat(0)), np.int64, len(words))
         edges, items = np.zeros(len(words) + 1, np.int64), set()
         unknown = np.append(0, np.cumsum(ids == 0))
-        for size, (hashes, places, numbers) in self.by_size.items():
+        for size, (hashes, places) in self.by_size.items():
             at = np.flatnonzero(unknown[size:] == unknown[:-size])  # all words are in the benchmark
             if not at.size:
                 continue
@@ -88,7 +94,8 @@ class WindowIndex:
             same = np.ones(which.size, bool)
             for k in range(size):
                 same &= self.ids[places[entry] + k] == ids[at[once][which] + k]
-            items.update(self.items[numbers[e]] for e in entry[same])
+            owners = np.searchsorted(self.starts, places[entry[same]], "right") - 1
+            items.update(self.items[k] for k in np.unique(owners))
             real = np.zeros(once.size, bool)
             real[which[same]] = True
             at = at[real[back]]
@@ -110,23 +117,27 @@ def _merge(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return merged
 
 
-def _scan(index: WindowIndex, column: str):
-    def scan(texts: pa.Array, before: pa.Array) -> pa.Array:
+def _scan(index: WindowIndex) -> Column:
+    def scan(texts: pa.Array) -> pa.Array:
         rows = []
-        for text, old in zip(texts, before):
+        for text in texts:
             n_words, spans, items = index.hits(text.as_py())
-            if old := old.as_py():
-                spans = _merge(spans + [(s["start"], s["end"]) for s in old["spans"]])
-                items |= set(old["items"])
             rows.append({"n_words": n_words, "spans": [{"start": a, "end": b} for a, b in spans],
                          "items": sorted(items)})
         return pa.array(rows, _HIT_TYPES)
 
-    return F.arrow_udf(scan, HITS).asNondeterministic()(F.col("text").cast("binary"), F.col(column))
+    return F.arrow_udf(scan, HITS).asNondeterministic()(F.col("text").cast("binary"))
+
+
+def _united(hits: pa.Array) -> pa.Array:
+    """Hits whose spans and items come from several scans, each named once."""
+    return pa.array([{"n_words": h["n_words"], "items": sorted(set(h["items"])), "spans": [
+        {"start": a, "end": b} for a, b in _merge([(s["start"], s["end"]) for s in h["spans"]])]}
+        for h in hits.to_pylist()], _HIT_TYPES)
 
 
 def find_hits(docs: DataFrame, benchmark: DataFrame, column: str = "hits",
-              block_bytes: int = 64_000_000) -> DataFrame:
+              block_bytes: int = 16_000_000) -> DataFrame:
     """``docs`` with a new column: ``n_words``, merged word ``spans`` and ``items``.
 
     Each row is judged by itself, so repeated rows and rows without an id get
@@ -134,18 +145,27 @@ def find_hits(docs: DataFrame, benchmark: DataFrame, column: str = "hits",
     text have no windows; those without an id cause hits but are not listed.
 
     The index is broadcast.  A benchmark of more than ``block_bytes`` is cut
-    into blocks of about that size, and the documents are scanned once for
-    each, adding to the hits of the scans before.
+    into blocks of about that size.  The documents are then numbered and scanned
+    once for each block, and only numbers and hits are stored and put together.
     """
     size = benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // block_bytes + 1
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("binary"))
-    found = docs.withColumn(column, F.lit(None).cast(HITS))
-    for block in range(blocks):
+
+    def index(block: int) -> WindowIndex:
         own = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
-        index = WindowIndex([tuple(r) for r in own.collect()])
-        found = (durable(found) if block else found).withColumn(column, _scan(index, column))
-    return found
+        return WindowIndex(tuple(r) for r in own.toLocalIterator())
+
+    if blocks == 1:
+        return docs.withColumn(column, _scan(index(0)))
+    row = unused(docs, "row")
+    numbered = durable(docs.withColumn(row, F.monotonically_increasing_id()))
+    scans = [durable(numbered.select(row, _scan(index(block)).alias("hits"))) for block in range(blocks)]
+    hits = reduce(DataFrame.unionByName, scans).groupBy(row).agg(F.struct(
+        F.max("hits.n_words").alias("n_words"), F.flatten(F.collect_list("hits.spans")).alias("spans"),
+        F.flatten(F.collect_list("hits.items")).alias("items")).alias(column))
+    hits = hits.withColumn(column, F.arrow_udf(_united, HITS)(column))
+    return numbered.join(hits, row).drop(row)
 
 
 def _words_hit(column: str) -> Column:
