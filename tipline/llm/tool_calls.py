@@ -50,7 +50,8 @@ def call_levels(calls: DataFrame, turn: str | None = None) -> DataFrame:
     ``place`` is the latest value of the column ``turn`` among a call and those before it.
 
     ``after`` names the call whose result a call uses.  Each round doubles the
-    distance looked back, so long chains take few rounds.  An unknown ``after``
+    distance looked back, so long chains take few rounds, and stores only the calls
+    that it still had to settle.  An unknown ``after``
     counts as none; calls that wait for each other in a circle have no level.
     """
     known = calls.select("conv_id", F.col("id").alias("after"))
@@ -58,16 +59,19 @@ def call_levels(calls: DataFrame, turn: str | None = None) -> DataFrame:
         "conv_id", "id", F.when(F.col("_known") == 1, F.col("after")).alias("after"),
         F.coalesce("_known", F.lit(0)).cast("long").alias("level"),
         (F.col(turn) if turn else F.lit(None).cast("long")).alias("place")))
-    reached, most = 1, now.count()
-    while reached <= most and not now.where("after IS NOT NULL").isEmpty():
-        earlier = now.select("conv_id", F.col("id").alias("after"), F.col("after").alias("_after"),
-                             F.col("level").alias("_level"), F.col("place").alias("_place"))
-        now = durable(now.join(earlier, ["conv_id", "after"], "left").select(
-            "conv_id", "id", F.col("_after").alias("after"),
-            (F.col("level") + F.coalesce("_level", F.lit(0))).alias("level"),
+    levels, waiting = now.where("after IS NULL"), now.where("after IS NOT NULL")
+    left, before = waiting.count(), None
+    while left and left != before:  # a round that settles no call leaves only circles
+        earlier = levels.unionByName(waiting).select(
+            "conv_id", F.col("id").alias("after"), F.col("after").alias("_after"),
+            F.col("level").alias("_level"), F.col("place").alias("_place"))
+        now = durable(waiting.join(earlier, ["conv_id", "after"]).select(
+            "conv_id", "id", F.col("_after").alias("after"), (F.col("level") + F.col("_level")).alias("level"),
             F.greatest("place", "_place").alias("place")))
-        reached *= 2
-    return now.select("conv_id", "id", F.when(F.col("after").isNull(), F.col("level")).alias("level"), "place")
+        levels, waiting = levels.unionByName(now.where("after IS NULL")), now.where("after IS NOT NULL")
+        left, before = waiting.count(), left
+    return levels.unionByName(waiting.withColumn("level", F.lit(None).cast("long"))) \
+        .select("conv_id", "id", "level", "place")
 
 
 def format_chats(messages: DataFrame, tools: Tools) -> DataFrame:
