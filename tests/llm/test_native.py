@@ -103,6 +103,17 @@ def test_long_path_is_no_secret(spark):
     assert secret_scan.find_secrets(docs).where("size(base) + size(random) > 0").isEmpty()
 
 
+def test_many_secrets_in_one_text(spark):
+    # Made-up keys: more than are handled together, long ones beside pattern matches.
+    rng = random.Random(10)
+    keys = ["".join(rng.choices(string.ascii_letters + string.digits, k=40)) for _ in range(5_000)]
+    text = " ".join(f"{'deadbeef' * 3}/{key} token={k:06}" for k, key in enumerate(keys))
+    found = secret_scan.find_secrets(documents(spark, [text])).where("doc_id = 0").first()
+    assert [(s.start, s.kind, s.end) for s in found.base] == brute_secrets(text)
+    assert all(text[s.start:s.end] == s.value for s in found.random)
+    assert len({s.start // 78 for s in found.random}) >= 4_500
+
+
 def test_quality_measures(spark):
     rng = random.Random(2)
     rows = texts() + [" ".join(rng.choices("ab", k=rng.randint(1, 60))) for _ in range(80)]
@@ -192,6 +203,22 @@ def test_long_chain_of_calls(spark):
     assert {(r.id, r.level) for r in tool_calls.call_levels(calls).collect()} == {(str(k), k) for k in range(100)}
 
 
+def test_call_levels_against_a_walk(spark):
+    rng = random.Random(11)
+    after = {(c, k): rng.choice([None, 99, *range(12)]) for c in range(60) for k in range(12)}
+
+    def level(conv, call):  # steps to a call that builds on none; circles have no end
+        for n in range(13):
+            if (conv, after[conv, call]) not in after:
+                return n
+            call = after[conv, call]
+
+    calls = spark.createDataFrame([(c, str(k), a if a is None else str(a)) for (c, k), a in after.items()],
+                                  "conv_id bigint, id string, after string")
+    got = {(r.conv_id, int(r.id)): r.level for r in tool_calls.call_levels(calls).collect()}
+    assert got == {key: level(*key) for key in after}
+
+
 @pytest.mark.parametrize("judge, condition", [(quality.judge_texts, "kept"), (secret_scan.report_secrets, "n_hex > 0")])
 def test_a_filter_adds_little_to_the_plan(spark, judge, condition):
     found = judge(documents(spark, texts()))

@@ -9,6 +9,7 @@ character class, the string is reported unless the allow-list knows it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +27,8 @@ PATTERNS = [
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"
 CANDIDATE = r"[A-Za-z0-9+/_-]{24,}"
 WINDOW = 24
+GROUP = 128  # matches that are handled together
+NONE = ord("@")  # stands for a count of none
 # Character class of a candidate, its pattern, and the bits a character from which it is random.
 CLASSES = [("digits", r"^[0-9]+$", 3.3), ("hex", r"^[0-9A-Fa-f]+$", 3.2),
            ("one case", r"^([a-z0-9]+|[A-Z0-9]+)$", 3.8), ("any", r"", 4.0)]
@@ -37,9 +40,35 @@ ALLOWED = [r"^[A-Za-z]+$", r"^[/_-]?(?:[A-Za-z]++[/_-]++)++(?:[A-Za-z]*|[A-Za-z]
 PLACEHOLDER = r"(?<![A-Za-z0-9])[A-Za-z0-9]*?(?i:example|0123456789|abcdefgh)[A-Za-z0-9]*+"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _groups(items: Column) -> Column:
+    """``items`` in order, in lists of up to ``GROUP``."""
+    return _once(items, lambda own: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(own), F.lit(1)), F.lit(GROUP)), lambda k: F.slice(own, k, GROUP)))
+
+
+def _gathered(items: Column, at: Column, add: Callable[[Column, Column], Column], kind: str) -> Column:
+    """The list ``found`` that ``add`` builds from all ``items``, beginning at the place ``at``.
+
+    Each append copies the list, so a list is built for each group of items and
+    all are joined at the end.  Time then grows with the number of items, not its square.
+    """
+    def add_group(state: Column, group: Column) -> Column:
+        start = F.struct(state["at"].alias("at"), F.array().cast(f"array<{kind}>").alias("found"))
+        return F.aggregate(group, start, add, lambda own: F.struct(
+            own["at"].alias("at"), F.array_append(state["found"], own["found"]).alias("found")))
+
+    start = F.struct(at.alias("at"), F.array().cast(f"array<array<{kind}>>").alias("found"))
+    return F.aggregate(_groups(items), start, add_group, lambda state: F.flatten(state["found"]))
+
+
 def _spans(text: Column, kind: int, pattern: str, group: int, least: int) -> Column:
     """``start, end, kind, value`` of the pattern's matches, in code points."""
-    none = F.array().cast("array<struct<start:bigint,end:bigint,kind:int,value:string>>")
+    span_type = "struct<start:bigint,end:bigint,kind:int,value:string>"
     between = F.transform(F.split(text, pattern, -1), lambda s: F.length(s))
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     measured = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
@@ -56,9 +85,8 @@ def _spans(text: Column, kind: int, pattern: str, group: int, least: int) -> Col
                                                 F.array_append(state["found"], span))
                         .otherwise(state["found"]).alias("found"))
 
-    found = F.aggregate(parts, F.struct(F.lit(0).cast("long").alias("at"), none.alias("found")), add,
-                        lambda state: state["found"])
-    return F.when(text.rlike(pattern), found).otherwise(none)
+    found = _gathered(parts, F.lit(0).cast("long"), add, span_type)
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(f"array<{span_type}>"))
 
 
 def _pieces(span: Column, cuts: Column) -> Column:
@@ -69,9 +97,8 @@ def _pieces(span: Column, cuts: Column) -> Column:
                             state["found"], F.struct(state["at"].alias("start"), cut["start"].alias("end"))))
                         .otherwise(state["found"]).alias("found"))
 
-    start = F.struct(span["start"].alias("at"), F.array().cast("array<struct<start:bigint,end:bigint>>").alias("found"))
     close = F.struct(span["end"].alias("start"), span["end"].alias("end"))
-    left = F.aggregate(F.array_append(cuts, close), start, add, lambda state: state["found"])
+    left = _gathered(F.array_append(cuts, close), span["start"], add, "struct<start:bigint,end:bigint>")
     return F.transform(left, lambda p: F.struct(p["start"].alias("start"), F.substr(
         span["value"], (p["start"] - span["start"] + 1).cast("int"), (p["end"] - p["start"]).cast("int"))
         .alias("value")))
@@ -85,7 +112,8 @@ def _random_part(value: Column) -> Column:
 
     The state keeps the window, the count of each character in it and the sum
     of n log n over these counts, from which the entropy follows.  A step
-    changes at most two counts.
+    changes at most two counts.  Counts are held as a string with one character
+    for each of the alphabet: ``@`` for none, ``A`` for one, and so on.
     """
     def term(n: Column) -> Column:
         return F.when(n > 1, n * F.log2(n)).otherwise(0.0)
@@ -93,21 +121,30 @@ def _random_part(value: Column) -> Column:
     def slide(state: Column, char: Column) -> Column:
         full = F.length(state["window"]) == WINDOW
         gone = F.when(full, F.position(F.substring(state["window"], 1, 1), F.lit(ALPHABET))).otherwise(0)
-        come = F.position(char, F.lit(ALPHABET))
-        old = F.coalesce(F.get(state["counts"], gone - 1), F.lit(0))
-        new = F.get(state["counts"], come - 1)
-        total = F.when(gone == come, state["total"]).otherwise(
-            state["total"] - term(old) + term(old - 1) - term(new) + term(new + 1))
+        return _once(F.struct(full.alias("full"), gone.alias("gone"), F.position(char, F.lit(ALPHABET)).alias("come")),
+                     lambda places: count(state, char, places))
+
+    def count(state: Column, char: Column, places: Column) -> Column:
+        old = F.when(places["gone"] > 0, F.ascii(F.substr(state["counts"], places["gone"], F.lit(1))) - NONE).otherwise(0)
+        new = F.ascii(F.substr(state["counts"], places["come"], F.lit(1))) - NONE
+        return _once(F.struct(old.alias("old"), new.alias("new")), lambda n: _once(
+            F.when(places["gone"] == places["come"], state["total"]).otherwise(
+                state["total"] - term(n["old"]) + term(n["old"] - 1) - term(n["new"]) + term(n["new"] + 1)),
+            lambda total: moved(state, char, places, n, total)))
+
+    def moved(state: Column, char: Column, places: Column, n: Column, total: Column) -> Column:
+        fewer = F.when(places["gone"] > 0, F.overlay(
+            state["counts"], F.char(n["old"] + (NONE - 1)), places["gone"], F.lit(1))).otherwise(state["counts"])
         end = state["end"] + 1
         within = (end - WINDOW >= state["tail"]["start"]) & (end <= state["tail"]["end"])
         limit = F.when(within, state["tail"]["limit"]).otherwise(state["limit"])
         random = (end >= WINDOW) & (F.log2(F.lit(float(WINDOW))) - total / WINDOW >= limit)
         return F.struct(
             state["limit"].alias("limit"), state["tail"].alias("tail"), end.alias("end"),
-            F.concat(F.when(full, F.substring(state["window"], 2, WINDOW))
+            F.concat(F.when(places["full"], F.substring(state["window"], 2, WINDOW))
                      .otherwise(state["window"]), char).alias("window"),
-            F.transform(state["counts"], lambda n, k: n + (k + 1 == come).cast("int")
-                        - (k + 1 == gone).cast("int")).alias("counts"),
+            F.when(places["gone"] == places["come"], state["counts"])
+            .otherwise(F.overlay(fewer, F.char(n["new"] + (NONE + 1)), places["come"], F.lit(1))).alias("counts"),
             total.alias("total"),
             F.when(random, F.coalesce(state["first"], end)).otherwise(state["first"]).alias("first"),
             F.when(random, end).otherwise(state["last"]).alias("last"))
@@ -121,7 +158,7 @@ def _random_part(value: Column) -> Column:
     tail = F.struct((F.length(parts) - F.length(last)).alias("start"), F.length(parts).alias("end"),
                     limit(F.when(last.rlike("[0-9]"), last).otherwise(value)).alias("limit"))
     start = F.struct(limit(value).alias("limit"), tail.alias("tail"), F.lit(0).alias("end"), F.lit("").alias("window"),
-                     F.array_repeat(F.lit(0), len(ALPHABET)).alias("counts"),
+                     F.lit(chr(NONE) * len(ALPHABET)).alias("counts"),
                      F.lit(0.0).alias("total"), nothing.alias("first"), nothing.alias("last"))
     return F.aggregate(F.split(value, ""), start, slide,
                        lambda s: F.struct(s["first"].alias("first"), s["last"].alias("last")))
@@ -151,9 +188,15 @@ def find_secrets(docs: DataFrame) -> DataFrame:
         | {"_long": _spans(text, len(PATTERNS), CANDIDATE, 0, WINDOW)})
     found = found.select(*docs.columns, settled(F.array_sort(F.concat(*[f"_{k}" for k, *_ in PATTERNS])))
                          .alias("base"), "_long")
+    found = found.withColumn("_near", settled(F.transform(F.filter(_groups(F.col("base")), lambda g: F.size(g) > 0),
+        lambda g: F.struct(F.get(g, F.lit(0))["start"].alias("start"), F.array_max(g["end"]).alias("end"),
+                           g.alias("spans")))))
 
     def cuts(span: Column) -> Column:
-        known = F.filter("base", lambda b: (b["start"] < span["end"]) & (b["end"] > span["start"]))
+        def touches(other: Column) -> Column:
+            return (other["start"] < span["end"]) & (other["end"] > span["start"])
+
+        known = F.flatten(F.transform(F.filter("_near", touches), lambda g: F.filter(g["spans"], touches)))
         dull = _spans(span["value"], len(PATTERNS), PLACEHOLDER, 0, 0)
         return F.array_sort(F.concat(
             F.transform(known, lambda b: F.struct(b["start"].alias("start"), b["end"].alias("end"))),
