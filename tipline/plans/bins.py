@@ -199,12 +199,13 @@ def hourly_tip_profile(tables: PlantTables) -> DataFrame:
     t = F.col("tipped_date_time")
     rows = _tipped_weighted(tables).withColumns(
         {"hour": F.hour(t), "business_date": cal.business_date_col(t)})
-    days = rows.groupBy("packhouse_code").agg(F.count_distinct("business_date").alias("days"))
-    per_hour = rows.groupBy("packhouse_code", "hour").agg(
-        F.coalesce(F.sum("weight"), F.lit(0)).cast("double").alias("crates"))
-    return per_hour.join(days, "packhouse_code").select(
-        "packhouse_code", F.col("hour").cast("int"), "days", "crates",
-        (F.col("crates") / F.col("days")).alias("avg_crates"))
+    hours = rows.groupBy("packhouse_code", "business_date", "hour").agg(F.sum("weight").alias("weight"))
+    site = Window.partitionBy("packhouse_code")
+    return hours.withColumn("days", F.size(F.collect_set("business_date").over(site)).cast("long")) \
+        .groupBy("packhouse_code", "hour", "days").agg(
+            F.coalesce(F.sum("weight"), F.lit(0)).cast("double").alias("crates")) \
+        .select("packhouse_code", F.col("hour").cast("int"), "days", "crates",
+                (F.col("crates") / F.col("days")).alias("avg_crates"))
 
 
 def top_products_monthly(tables: PlantTables, top: int = 10) -> DataFrame:

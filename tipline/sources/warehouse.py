@@ -12,18 +12,20 @@ REPORT_SCHEMA = ("table_name string, rows bigint, distinct_rows bigint, null_key
 
 
 def key_report(df: DataFrame, key: str) -> dict[str, int]:
-    """Row, distinct-row, NULL-key and repeated-key counts of one table.
+    """Row, distinct-row, NULL-key and repeated-key counts of one table, read once.
 
-    Three aggregates: the plain counts in one pass, a key histogram (partial
-    aggregation absorbs hot keys) and a distinct-row count.
+    Equal rows are counted first, so that a hot key arrives at its group as few rows.
     """
-    base = df.agg(F.count(F.lit(1)).alias("rows"),
-                  F.count(F.when(F.col(key).isNull(), 1)).alias("null_keys")).first()
-    repeated = df.where(F.col(key).isNotNull()).groupBy(key).count() \
-        .where(F.col("count") > 1).count()
-    distinct_rows = df.distinct().count()
-    return {"rows": base["rows"], "distinct_rows": distinct_rows, "null_keys": base["null_keys"],
-            "repeated_keys": repeated, "bad_rows": base["null_keys"]}
+    n, distinct = "_rows_of_key", "_distinct_of_key"
+    own = F.col(key)
+    keys = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias(n)) \
+        .groupBy(own).agg(F.sum(n).alias(n), F.count(F.lit(1)).alias(distinct))
+    counts = keys.agg(
+        F.coalesce(F.sum(n), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum(distinct), F.lit(0)).alias("distinct_rows"),
+        F.coalesce(F.sum(F.when(own.isNull(), F.col(n))), F.lit(0)).alias("null_keys"),
+        F.count(F.when(own.isNotNull() & (F.col(n) > 1), 1)).alias("repeated_keys")).first().asDict()
+    return counts | {"bad_rows": counts["null_keys"]}
 
 
 def store(df: DataFrame, path: str) -> DataFrame:
