@@ -158,3 +158,30 @@ def test_latest_payload_of_each_event(spark):
     run_to_end(feed_streams.stream_latest_kpi(stream, f"{out}/latest", f"{out}/cp"))
     found = feed_streams.latest_kpi_table(spark, f"{out}/latest").collect()
     assert {(r.event_id, r.as_of, r.payload) for r in found} == {("a", at(11), "a11"), ("b", at(6), "b6")}
+
+
+def stored_files(folder):
+    return {os.path.join(at, f) for at, _, files in os.walk(folder) for f in files if f.endswith(".parquet")}
+
+
+def test_merge_leaves_other_rows_where_they_are(spark):
+    """A batch that comes back to keys all over the table writes only its own rows."""
+    folder = run_folder(spark, "spread")
+    table = bin_streams.bins_table(spark, folder, block_ids=10)
+    rows = lambda ids, shift: spark.range(*ids).select(
+        *[F.col("id") if c == "id" else F.lit(shift if c == "shift_id" else None).cast(t).alias(c)
+          for c, t in table.read().dtypes])
+    table.merge(rows((0, 1000), 1))
+    before = stored_files(f"{folder}/rows")
+    table.merge(rows((0, 1000, 100), 2))
+    assert spark.read.parquet(*stored_files(f"{folder}/rows") - before).count() == 10
+    assert table.read().where("shift_id = 2").count() == 10
+    assert table.read().count() == 1000
+
+
+def test_folders_are_folded_as_batches_add_up(spark):
+    table = bin_streams.bins_table(spark, run_folder(spark, "fold"))
+    for shift in range(7):
+        table.merge(frame(spark, "bins", [{"id": i, "shift_id": shift, "recorded_at": at(6)} for i in (1, 2, 3 + shift)]))
+    assert len(table._in_use()[1]) < 5
+    assert {r.id: r.shift_id for r in table.read().collect()} == {1: 6, 2: 6} | {3 + shift: shift for shift in range(7)}

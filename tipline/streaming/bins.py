@@ -35,8 +35,7 @@ def stream_bin_dedup(bins_stream: DataFrame, sink: str, checkpoint: str,
 def bins_table(spark: SparkSession, target: str, block_ids: int = 1_000_000) -> KeyedTable:
     """The stored table of current bins: one row per id, the one recorded last.
 
-    A block holds ``block_ids`` successive ids.  Bins are numbered as they arrive,
-    so a batch rewrites the newest blocks and those of its late rows.
+    A block holds ``block_ids`` successive ids.
     """
     block = F.coalesce(F.floor(F.col("id") / block_ids), F.lit(-1))
     return KeyedTable(spark, target, SCHEMAS["bins"], ["id"], block, ["recorded_at"])
