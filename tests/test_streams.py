@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -185,3 +186,24 @@ def test_folders_are_folded_as_batches_add_up(spark):
         table.merge(frame(spark, "bins", [{"id": i, "shift_id": shift, "recorded_at": at(6)} for i in (1, 2, 3 + shift)]))
     assert len(table._in_use()[1]) < 5
     assert {r.id: r.shift_id for r in table.read().collect()} == {1: 6, 2: 6} | {3 + shift: shift for shift in range(7)}
+
+
+def bins_of_many_days(spark, out, days=40):
+    """Made-up plant with one shift and one bin a day, and its bins as two micro-batches."""
+    day = lambda d: dt.datetime(2024, 3, 1, 9) + dt.timedelta(days=d)
+    t = tables(spark, resources=[{"id": 1, "resource_code": "PH1"}], shift_types=[{"id": 1, "packhouse_resource_id": 1}],
+               shifts=[{"id": d, "shift_type_id": 1, "start_date_time": day(d)} for d in range(days)],
+               commodities=[{"id": 1, "equivalent_bins": Decimal(2)}], rmt_varieties=[{"id": 1, "commodity_id": 1}],
+               rmt_products=[{"id": 1, "rmt_variety_id": 1}])
+    made = frame(spark, "bins", [{"id": d, "shift_id": d % days, "rmt_product_id": 1, "tipped_date_time": day(d % days)}
+                                 for d in range(2 * days)]).coalesce(1)
+    return t, read_table_stream(spark, in_parts(made, f"{out}/in", 2), "bins")
+
+
+def test_daily_crates_of_many_days_take_few_files(spark):
+    out = run_folder(spark, "many-days")
+    t, stream = bins_of_many_days(spark, out)
+    run_to_end(bin_streams.stream_daily_crates(t, stream, f"{out}/state", f"{out}/cp"))
+    found = bin_streams.daily_crates_result(spark, f"{out}/state").collect()
+    assert len(found) == 40 and {(r.crates, r.bins) for r in found} == {(4.0, 2)}
+    assert len(stored_files(f"{out}/state")) < 40

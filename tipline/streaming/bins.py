@@ -7,10 +7,11 @@ from math import gcd
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tipline.functions import calendar as cal
 from tipline.functions.calendar import CHECKPOINTS
-from tipline.operators.joins import product_weights, shift_dimension
+from tipline.operators.joins import product_weights, shift_dimension, weighted_bins
 from tipline.plans.throughput import window_end_col
 from tipline.sources.tables import SCHEMAS, PlantTables
 from tipline.streaming.common import overwrite_partitions, write_batch_partition
@@ -57,6 +58,11 @@ def upsert_current_bins(bins_stream: DataFrame, target: str, checkpoint: str,
     return writer.start()
 
 
+def _weighted_stream(tables: PlantTables, bins_stream: DataFrame) -> DataFrame:
+    dim = shift_dimension(tables).select("shift_id", "packhouse_code", "shift_kind", "start_date_time")
+    return weighted_bins(tables, dim, bins_stream)
+
+
 def _weighted_batch(tables: PlantTables, batch: DataFrame) -> DataFrame:
     dim = shift_dimension(tables).select("shift_id", "packhouse_code", "shift_kind",
                                          "start_date_time")
@@ -75,44 +81,44 @@ def _of_same_dates(part: DataFrame, partials: str) -> DataFrame | None:
         F.col("business_date").cast("date").isin(dates)) if dates else None
 
 
+def _keep_totals(totals: DataFrame, table: KeyedTable, checkpoint: str, available_now: bool, every: str):
+    """Merge every total that a micro-batch changed into ``table``.
+
+    The running totals are streaming state, one row per group, so a batch costs what
+    its own rows cost.  A total replaces the one before it: repeating a batch counts
+    nothing twice.
+    """
+    writer = totals.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.merge(batch)) \
+        .option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=every)
+    return writer.start()
+
+
+def daily_crates_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The stored daily totals, one row per packhouse and business date."""
+    schema = T.StructType([T.StructField("packhouse_code", T.StringType()), T.StructField("business_date", T.DateType()),
+                           T.StructField("crates", T.DoubleType()), T.StructField("bins", T.LongType())])
+    return KeyedTable(spark, f"{folder}/result", schema, ["packhouse_code", "business_date"])
+
+
 def stream_daily_crates(tables: PlantTables, bins_stream: DataFrame, folder: str,
                         checkpoint: str, available_now: bool = True):
     """Running daily crates per packhouse and business date, late rows applied.
 
-    Each micro-batch is reduced to partial sums per site and date and stored
-    under its batch id; the dates it touched are then re-summed from all
-    partials and overwritten in the result table (partitioned by date).
-    Nothing is dropped for lateness, and a retried batch replaces its own
-    partials, so totals never double count.
+    Every micro-batch adds its rows to the totals of their dates, and the changed
+    totals are merged into the result table.  No watermark is used, so nothing is
+    dropped for lateness.
     """
-    spark = bins_stream.sparkSession
-    partials = f"{folder}/partials"
-    result = f"{folder}/result"
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = _weighted_batch(tables, batch.where(F.col("tipped_date_time").isNotNull()))
-        part = rows.withColumn("business_date", cal.business_date_col(F.col("tipped_date_time"))) \
-            .groupBy("packhouse_code", "business_date").agg(
-                F.sum("weight").alias("crates"), F.count(F.lit(1)).alias("bins")).cache()
-        write_batch_partition(part, partials, batch_id, "business_date")
-        stored = _of_same_dates(part, partials)
-        if stored is None:
-            return
-        totals = stored.groupBy("packhouse_code", "business_date").agg(
-            F.coalesce(F.sum("crates"), F.lit(0)).cast("double").alias("crates"),
-            F.sum("bins").cast("long").alias("bins"))
-        overwrite_partitions(totals, result, ["business_date"])
-        part.unpersist()
-
-    writer = bins_stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else \
-        writer.trigger(processingTime="1 minute")
-    return writer.start()
+    rows = _weighted_stream(tables, bins_stream.where(F.col("tipped_date_time").isNotNull()))
+    totals = rows.withColumn("business_date", cal.business_date_col(F.col("tipped_date_time"))) \
+        .groupBy("packhouse_code", "business_date").agg(
+            F.coalesce(F.sum("weight"), F.lit(0)).cast("double").alias("crates"),
+            F.count(F.lit(1)).alias("bins"))
+    return _keep_totals(totals, daily_crates_table(tables.spark, folder), checkpoint, available_now, "1 minute")
 
 
 def daily_crates_result(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/result").select("packhouse_code", "business_date",
-                                                         "crates", "bins")
+    return daily_crates_table(spark, folder).read()
 
 
 def stream_throughput(tables: PlantTables, bins_stream: DataFrame, folder: str, checkpoint: str,
