@@ -207,3 +207,12 @@ def test_daily_crates_of_many_days_take_few_files(spark):
     found = bin_streams.daily_crates_result(spark, f"{out}/state").collect()
     assert len(found) == 40 and {(r.crates, r.bins) for r in found} == {(4.0, 2)}
     assert len(stored_files(f"{out}/state")) < 40
+
+
+def test_throughput_of_many_days_takes_few_files(spark):
+    out = run_folder(spark, "many-shifts")
+    t, stream = bins_of_many_days(spark, out)
+    run_to_end(bin_streams.stream_throughput(t, stream, f"{out}/state", f"{out}/cp"))
+    found = bin_streams.throughput_result(spark, f"{out}/state").collect()
+    assert len({r.shift_id for r in found}) == 40 and len(found) == 240 and {r.crates for r in found} == {4.0}
+    assert len(stored_files(f"{out}/state")) < 40

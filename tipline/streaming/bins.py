@@ -2,19 +2,15 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from math import gcd
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tipline.functions import calendar as cal
 from tipline.functions.calendar import CHECKPOINTS
-from tipline.operators.joins import product_weights, shift_dimension, weighted_bins
-from tipline.plans.throughput import window_end_col
+from tipline.operators.aggregates import checkpoint_totals
+from tipline.operators.joins import shift_dimension, weighted_bins
 from tipline.sources.tables import SCHEMAS, PlantTables
-from tipline.streaming.common import overwrite_partitions, write_batch_partition
 from tipline.streaming.store import KeyedTable
 
 
@@ -63,24 +59,6 @@ def _weighted_stream(tables: PlantTables, bins_stream: DataFrame) -> DataFrame:
     return weighted_bins(tables, dim, bins_stream)
 
 
-def _weighted_batch(tables: PlantTables, batch: DataFrame) -> DataFrame:
-    dim = shift_dimension(tables).select("shift_id", "packhouse_code", "shift_kind",
-                                         "start_date_time")
-    rows = batch.select(F.col("id").alias("bin_id"), "shift_id", "rmt_product_id",
-                        "tipped_date_time")
-    return rows.join(dim, "shift_id").join(product_weights(tables), "rmt_product_id")
-
-
-def _of_same_dates(part: DataFrame, partials: str) -> DataFrame | None:
-    """Stored partials of the business dates in ``part``, reading only their folders.
-
-    A batch has one date per day it touches, so the list stays short.
-    """
-    dates = [r[0] for r in part.select("business_date").distinct().collect() if r[0]]
-    return part.sparkSession.read.parquet(partials).where(
-        F.col("business_date").cast("date").isin(dates)) if dates else None
-
-
 def _keep_totals(totals: DataFrame, table: KeyedTable, checkpoint: str, available_now: bool, every: str):
     """Merge every total that a micro-batch changed into ``table``.
 
@@ -121,59 +99,34 @@ def daily_crates_result(spark: SparkSession, folder: str) -> DataFrame:
     return daily_crates_table(spark, folder).read()
 
 
+def throughput_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The stored checkpoint totals, one row per shift."""
+    totals = T.ArrayType(T.StructType([T.StructField("checkpoint", T.StringType()),
+                                       T.StructField("crates", T.DoubleType())]))
+    schema = T.StructType([T.StructField("shift_id", T.LongType()), T.StructField("packhouse_code", T.StringType()),
+                           T.StructField("shift_kind", T.IntegerType()), T.StructField("business_date", T.DateType()),
+                           T.StructField("totals", totals)])
+    return KeyedTable(spark, f"{folder}/result", schema, ["shift_id", "packhouse_code", "shift_kind", "business_date"])
+
+
 def stream_throughput(tables: PlantTables, bins_stream: DataFrame, folder: str, checkpoint: str,
                       available_now: bool = True, schedule=CHECKPOINTS):
     """Every shift's checkpoint totals, kept current as bins arrive.
 
-    A micro-batch is summed per shift into 20-minute right-closed windows (all
-    cutoffs lie on that grid) and stored under its batch id, with a count of
-    the shift's joined rows.  All shifts of the business dates it touched are
-    re-summed from the stored windows, as results are replaced by date: a
-    checkpoint total is the sum of windows ending at or before its cutoff.
+    Every micro-batch adds its rows to the totals of their shifts, with all cutoff
+    predicates at once, and the changed shifts are merged into the result table.
     No watermark is used, so no late row is dropped.
     """
-    spark = bins_stream.sparkSession
-    partials = f"{folder}/partials"
-    result = f"{folder}/result"
-    minutes = _grid_minutes(schedule)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = _weighted_batch(tables, batch)
-        part = rows.withColumn("window_end", window_end_col(F.col("tipped_date_time"), minutes)) \
-            .withColumn("business_date", cal.business_date_col(F.col("start_date_time"))) \
-            .groupBy("shift_id", "packhouse_code", "shift_kind", "business_date", "window_end") \
-            .agg(F.sum("weight").alias("crates"), F.count(F.lit(1)).alias("rows")).cache()
-        write_batch_partition(part, partials, batch_id, "business_date")
-        stored = _of_same_dates(part, partials)
-        if stored is None:
-            return
-        totals = checkpoint_totals_from_windows(stored, schedule)
-        overwrite_partitions(totals, result, ["business_date"])
-        part.unpersist()
-
-    writer = bins_stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else \
-        writer.trigger(processingTime="5 minutes")
-    return writer.start()
-
-
-def _grid_minutes(schedule) -> int:
-    """Largest window (minutes) whose grid holds every cutoff of the schedule."""
-    return reduce(gcd, [cp.offset_minutes for cp in schedule] + [1440])
-
-
-def checkpoint_totals_from_windows(windows: DataFrame, schedule=CHECKPOINTS) -> DataFrame:
-    """Per shift and checkpoint: sum of window crates ending at or before the cutoff."""
-    aggs = [F.coalesce(F.sum(F.when(F.col("window_end") <= cal.cutoff_col(
-        F.col("business_date"), cp.offset_minutes), F.col("crates"))), F.lit(0))
-        .cast("double").alias(f"c{i}") for i, cp in enumerate(schedule)]
-    per = windows.groupBy("shift_id", "packhouse_code", "shift_kind", "business_date").agg(*aggs)
-    items = F.array(*[F.struct(F.lit(cp.label).alias("checkpoint"), F.col(f"c{i}").alias("crates"))
+    rows = _weighted_stream(tables, bins_stream).where(F.col("start_date_time").isNotNull()) \
+        .withColumn("business_date", cal.business_date_col(F.col("start_date_time")))
+    cutoffs = [(f"c{i}", cal.cutoff_col(F.col("business_date"), cp.offset_minutes)) for i, cp in enumerate(schedule)]
+    keys = ("shift_id", "packhouse_code", "shift_kind", "business_date")
+    items = F.array(*[F.struct(F.lit(cp.label).alias("checkpoint"),
+                               F.coalesce(F.col(f"c{i}"), F.lit(0)).cast("double").alias("crates"))
                       for i, cp in enumerate(schedule)])
-    return per.select("shift_id", "packhouse_code", F.col("shift_kind").cast("int"),
-                      "business_date", F.inline(items))
+    totals = checkpoint_totals(rows, keys, "tipped_date_time", "weight", cutoffs).select(*keys, items.alias("totals"))
+    return _keep_totals(totals, throughput_table(tables.spark, folder), checkpoint, available_now, "5 minutes")
 
 
 def throughput_result(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/result").select("shift_id", "packhouse_code",
-                                                         "shift_kind", "checkpoint", "crates")
+    return throughput_table(spark, folder).read().select("shift_id", "packhouse_code", "shift_kind", F.inline("totals"))
