@@ -216,3 +216,13 @@ def test_throughput_of_many_days_takes_few_files(spark):
     found = bin_streams.throughput_result(spark, f"{out}/state").collect()
     assert len({r.shift_id for r in found}) == 40 and len(found) == 240 and {r.crates for r in found} == {4.0}
     assert len(stored_files(f"{out}/state")) < 40
+
+
+def test_seen_bins_are_kept_on_disk(spark, odd):
+    _, folder = odd
+    out = run_folder(spark, "seen")
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting, None)
+    run_to_end(bin_streams.stream_bin_dedup(read_table_stream(spark, folder, "bins"), f"{out}/bins", f"{out}/cp"))
+    assert any(f.endswith(".changelog") for f in os.listdir(f"{out}/cp/state/0/0"))
+    assert spark.conf.get(setting, None) == before

@@ -11,6 +11,7 @@ from tipline.functions.calendar import CHECKPOINTS
 from tipline.operators.aggregates import checkpoint_totals
 from tipline.operators.joins import shift_dimension, weighted_bins
 from tipline.sources.tables import SCHEMAS, PlantTables
+from tipline.streaming.common import state_on_disk
 from tipline.streaming.store import KeyedTable
 
 
@@ -18,15 +19,16 @@ def stream_bin_dedup(bins_stream: DataFrame, sink: str, checkpoint: str,
                      available_now: bool = True):
     """Pass each bin on once: later copies of an id are dropped however late they come.
 
-    ``dropDuplicates`` on ``id`` without a watermark keeps every seen id in
-    the state store (use the RocksDB provider at scale); the Parquet file sink
-    with its checkpoint makes the output exactly-once across restarts.
+    ``dropDuplicates`` on ``id`` without a watermark keeps every seen id, on disk
+    and not in memory; the Parquet file sink with its checkpoint makes the output
+    exactly-once across restarts.
     """
     writer = bins_stream.dropDuplicates(["id"]).writeStream.format("parquet") \
         .option("path", sink).option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else \
         writer.trigger(processingTime="1 minute")
-    return writer.start()
+    with state_on_disk(bins_stream.sparkSession):
+        return writer.start()
 
 
 def bins_table(spark: SparkSession, target: str, block_ids: int = 1_000_000) -> KeyedTable:
