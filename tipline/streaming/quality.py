@@ -1,9 +1,9 @@
 """Weekly quality kept current as pallet sequences and verdicts arrive.
 
 What a week's figures need is filed under the week: the sequences packed in it
-and the pallets that they lie on.  A batch files its rows, with the help of an
-index from sequences and pallets to weeks, and computes anew only the weeks that
-it touched.
+and the pallets that they lie on.  A batch files its rows, looks up the weeks that
+their sequences and pallets were filed under before, and computes anew only the
+weeks that it touched.
 """
 
 from __future__ import annotations
@@ -17,12 +17,12 @@ from tipline.operators.joins import pallet_key_col
 from tipline.plans.quality import weekly_quality_history
 from tipline.session import checkpoint_root
 from tipline.sources.tables import SCHEMAS, PlantTables
-from tipline.streaming.common import overwrite_partitions, schema_with
+from tipline.streaming.common import schema_with
 from tipline.streaming.store import KeyedTable
 
-INDEX_BLOCKS = 16
 RESULT_COLUMNS = ["packhouse_code", "iso_year", "iso_week", "pallets_packed", "passed", "rejected",
                   "not_inspected", "percent_rejected"]
+FIGURES = [c for c in RESULT_COLUMNS if c not in ("iso_year", "iso_week")]
 _WEEK = ("week", T.LongType())
 
 
@@ -31,28 +31,23 @@ def _week_of(ts: Column) -> Column:
     return (cal.iso_year_col(ts) * 100 + cal.iso_week_col(ts)).cast("long")
 
 
-def _hash_block(key: str) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(INDEX_BLOCKS))
-
-
 class FiledWeeks:
     """Sequences and pallets filed under the weeks whose figures they are part of."""
 
     def __init__(self, spark: SparkSession, folder: str):
         week = F.col("week")
-        # Which weeks each sequence ('s' and its id) and pallet ('p' and its number) is filed under.
-        self.index = KeyedTable(spark, f"{folder}/index", T.StructType(
-            [T.StructField("entry", T.StringType()), T.StructField(*_WEEK)]), ["entry", "week"], _hash_block("entry"))
         self.pallets = KeyedTable(spark, f"{folder}/pallets", SCHEMAS["pallets"], ["pallet_number"],
-                                  _hash_block("pallet_number"), ["updated_at"])
+                                  order=["updated_at"])
         self.week_sequences = KeyedTable(spark, f"{folder}/week_sequences", schema_with("pallet_sequences", _WEEK),
-                                         ["id", "week"], week)
+                                         ["week", "id"], week)
         self.week_pallets = KeyedTable(spark, f"{folder}/week_pallets", schema_with("pallets", _WEEK),
-                                       ["pallet_number", "week"], week, ["updated_at"])
+                                       ["week", "pallet_number"], week, ["updated_at"])
 
-    def _weeks(self, entries: DataFrame) -> DataFrame:
-        """``(entry, week)`` for every week that the ``entries`` are filed under."""
-        return self.index.read(self.index.blocks_of(entries)).join(entries.distinct(), "entry", "left_semi")
+    def _weeks_of(self, keys: DataFrame, key: Column) -> DataFrame:
+        """``(key, week)`` for every week that sequences with one of the ``keys`` are filed under."""
+        name, = keys.columns
+        return self.week_sequences.versions().select(key.alias(name), "week") \
+            .join(F.broadcast(keys.distinct()), name, "left_semi")
 
     def file(self, sequences: DataFrame, pallets: DataFrame) -> list[int]:
         """File new or changed rows; return the weeks whose figures may have changed.
@@ -60,22 +55,16 @@ class FiledWeeks:
         A sequence that was packed anew stays filed under its old week too, so that
         this week learns that it has left.
         """
-        sequence, pallet = F.concat(F.lit("s"), F.col("id")), F.concat(F.lit("p"), pallet_key_col())
-        packed = sequences.withColumn("week", _week_of(F.col("packed_date_time"))).where("week IS NOT NULL")
-        self.index.merge(packed.select("week", F.explode(F.array(sequence, pallet)).alias("entry"))
-                         .where("entry IS NOT NULL"))
-        filed = sequences.withColumn("entry", sequence).join(
-            self._weeks(sequences.select(sequence.alias("entry"))), "entry").drop("entry").checkpoint()
+        packed = sequences.select("id", _week_of(F.col("packed_date_time")).alias("week")).where("week IS NOT NULL")
+        weeks = packed.unionByName(self._weeks_of(sequences.select("id"), F.col("id"))).distinct()
+        filed = sequences.join(weeks, "id").checkpoint()
         self.week_sequences.merge(filed)
 
         self.pallets.merge(pallets)
-        named = pallets.select(F.concat(F.lit("p"), "pallet_number").alias("entry")) \
-            .unionByName(sequences.select(pallet.alias("entry"))).where("entry IS NOT NULL")
-        weeks = self._weeks(named).select(F.expr("substring(entry, 2)").alias("pallet_number"), "week")
-        known = self.pallets.read(self.pallets.blocks_of(weeks))
-        current = known.join(weeks, "pallet_number").checkpoint()
-        self.week_pallets.merge(current)
-        return [r[0] for r in filed.select("week").union(current.select("week")).distinct().collect()]
+        lying = filed.select(pallet_key_col().alias("pallet_number"), "week").unionByName(
+            self._weeks_of(pallets.select("pallet_number"), pallet_key_col())).distinct().checkpoint()
+        self.week_pallets.merge(self.pallets.find(lying.select("pallet_number")).join(lying, "pallet_number"))
+        return [r[0] for r in lying.select("week").distinct().collect()]
 
     def tables_of(self, tables: PlantTables, weeks: list[int]) -> PlantTables:
         """The plant tables with only what is filed under ``weeks``."""
@@ -84,6 +73,15 @@ class FiledWeeks:
         return tables.with_frames(pallet_sequences=sequences.drop("week"), pallets=pallets)
 
 
+def result_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The stored figures, one row per week with those of all packhouses."""
+    types = {"packhouse_code": T.StringType(), "percent_rejected": T.IntegerType()}
+    figures = T.StructType([T.StructField(name, types.get(name, T.LongType())) for name in FIGURES])
+    return KeyedTable(spark, f"{folder}/result", T.StructType([
+        T.StructField("iso_year", T.IntegerType()), T.StructField("iso_week", T.IntegerType()),
+        T.StructField("figures", T.ArrayType(figures))]), ["iso_year", "iso_week"])
+
+
 def stream_quality(tables: PlantTables, sequence_stream: DataFrame, pallet_stream: DataFrame,
                    folder: str, checkpoint: str, available_now: bool = True):
     """Keep weekly quality in ``folder`` current from streams of sequences and pallets.
@@ -94,7 +92,7 @@ def stream_quality(tables: PlantTables, sequence_stream: DataFrame, pallet_strea
     stopped is simply repeated.
     """
     checkpoint_root(tables.spark)
-    filed = FiledWeeks(tables.spark, folder)
+    filed, result = FiledWeeks(tables.spark, folder), result_table(tables.spark, folder)
 
     def apply(batch: DataFrame, _: int) -> None:
         batch = batch.checkpoint()
@@ -102,11 +100,11 @@ def stream_quality(tables: PlantTables, sequence_stream: DataFrame, pallet_strea
                            batch.where("pallet IS NOT NULL").select("pallet.*"))
         if not weeks:
             return
-        figures = weekly_quality_history(filed.tables_of(tables, weeks))
-        # A row without a packhouse clears a week that lost its last pallet.
-        cleared = tables.spark.createDataFrame([(w // 100, w % 100) for w in weeks], "iso_year int, iso_week int")
-        overwrite_partitions(figures.unionByName(cleared, allowMissingColumns=True), f"{folder}/result",
-                             ["iso_year", "iso_week"])
+        figures = weekly_quality_history(filed.tables_of(tables, weeks)).groupBy("iso_year", "iso_week") \
+            .agg(F.collect_list(F.struct(*FIGURES)).alias("figures"))
+        touched = tables.spark.createDataFrame([(w // 100, w % 100) for w in weeks], "iso_year int, iso_week int")
+        # A week that lost its last pallet is stored without figures.
+        result.merge(touched.join(figures, ["iso_year", "iso_week"], "left"))
 
     both = sequence_stream.select(F.struct(*SCHEMAS["pallet_sequences"].names).alias("sequence")).unionByName(
         pallet_stream.select(F.struct(*SCHEMAS["pallets"].names).alias("pallet")), allowMissingColumns=True)
@@ -118,5 +116,4 @@ def stream_quality(tables: PlantTables, sequence_stream: DataFrame, pallet_strea
 
 def quality_result(spark: SparkSession, folder: str) -> DataFrame:
     """The figures that :func:`stream_quality` keeps in ``folder``."""
-    return spark.read.parquet(f"{folder}/result").where(F.col("packhouse_code").isNotNull()) \
-        .select(*RESULT_COLUMNS)
+    return result_table(spark, folder).read().select("iso_year", "iso_week", F.inline("figures")).select(*RESULT_COLUMNS)

@@ -71,9 +71,9 @@ class KeyedTable:
             rows = rows.where(self.block.isin(list(blocks)))
         return self._newest(rows).drop("_merged")
 
-    def blocks_of(self, rows: DataFrame) -> list[int]:
-        """Numbers of the blocks that ``rows`` fall into."""
-        return [r[0] for r in rows.select(self.block).distinct().collect()]
+    def find(self, keys: DataFrame) -> DataFrame:
+        """The rows of the ``keys``, which go to every task, so that nothing else of the table is moved."""
+        return self._newest(self.versions().join(F.broadcast(keys.distinct()), keys.columns, "left_semi")).drop("_merged")
 
     def versions(self) -> DataFrame:
         """All rows in the folders in use, those included that newer ones replace."""
