@@ -8,7 +8,8 @@ import numpy as np
 import pytest
 
 from tests.llm.rows import WORDS
-from tipline.llm.collocations import mine_collocations, sort_suffixes
+from tipline.llm.collocations import (count_words, frequent_phrases, mine_collocations, number_words, places, send_places,
+                                      sort_suffixes)
 
 
 def plain_collocations(rows, least, most):
@@ -71,3 +72,31 @@ def test_sorting_finds_every_shared_prefix():
                 expected[tuple(map(int, words[:depth]))] += n
     found = {tuple(int(c[row]) for c in columns[:depth]): n for row, depth, n in sort_suffixes(columns, times, 60)}
     assert found == {p: n for p, n in expected.items() if n >= 60}
+
+
+def test_every_phrase_belongs_to_one_place():
+    rng = np.random.default_rng(6)
+    run = np.append(rng.integers(0, 7, 2_000), 0).astype(np.uint32)
+    expected = Counter()
+    for k in range(len(run)):
+        for length in range(2, 6):
+            phrase = tuple(run[k:k + length].tolist())
+            if len(phrase) == length and all(phrase):
+                expected[phrase] += 1
+    columns = places(run)
+    found = list(frequent_phrases(np.stack([*columns, np.ones(len(columns[0]), np.uint32)]), 3))
+    assert len(found) == len({tuple(words) for words, _ in found})
+    assert {tuple(words): n for words, n in found} == {p: n for p, n in expected.items() if n >= 3}
+
+
+def test_what_is_sent_grows_no_faster_than_the_text(spark):
+    """Pairs of words are rare in the small text and frequent in the large one."""
+    rng = random.Random(7)
+    rows = [("en", " ".join(rng.choices(WORDS[:12], k=100)).encode()) for _ in range(200)]
+
+    def sent(rows):
+        texts = spark.createDataFrame(rows, "lang string, text binary").coalesce(1)
+        hashes = spark.sparkContext.broadcast(number_words(count_words(texts, 40)))
+        return send_places(texts, hashes).agg({"size": "sum"}).first()[0]
+
+    assert 0 < sent(rows) <= 5 * sent(rows[:40])

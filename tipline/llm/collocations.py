@@ -1,28 +1,28 @@
 """Phrases whose words occur together far more often than by chance.
 
-Phrases are counted by sorting.  Every place of a text begins a suffix of up to
-five words; suffixes are routed by their leading words, and each task sorts its
-own with a three-way quicksort that looks at one word at a time.  The suffixes
-that equal the pivot down to some depth are the occurrences of a phrase of that
-many words, and a part with too few suffixes is abandoned.
-
-To keep most suffixes from travelling, a first pass counts phrases of each length
-in a fixed number of buckets, and a suffix is cut where a phrase's bucket holds too
-few.  Equal suffixes of a task travel as one.  Words travel as 64-bit hashes of language and word.
+Words are counted first, and each frequent one gets a number: 1 for the most
+frequent.  A phrase belongs to its rarest word, the leftmost if that comes more than
+once.  So every place of a text sends its word with the words around it, up to four
+on each side and only as far as they are more frequent; most places send few or none.
+Equal places of a task travel as one, and what travels grows with the text.
+
+All places of a word meet in one group, which counts the phrases that hold the word.
+Frequent words have few different places, as few words are more frequent, and rare
+ones few places at all, so no word makes its group large.  Words are compared by
+64-bit hashes of language and word.
 """
 
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import reduce
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tipline.llm.common import durable
@@ -32,61 +32,20 @@ NO_LANGUAGE = "und"
 # Upper-case ASCII letters become small, tabs spaces, and what ends a piece of text a byte that UTF-8 never has.
 _END = b"\xff"
 _FOLD = bytes(0xFF if chr(b) in ".,;:!?\n\v\f\r" else b + 32 if 65 <= b <= 90 else 32 if b == 9 else b for b in range(256))
-# Words read at once, words remembered with their hash, and suffixes gathered before they are sent.
-READ_WORDS, KNOWN_WORDS, HELD_SUFFIXES = 1_000_000, 250_000, 500_000
-# Buckets for the phrases of each length: twenty bytes each in every task that reads.
-BUCKET_BITS, BLOCK = 23, 1 << 18
-_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93,
-                     0xA0761D6478BD642F], np.uint64)
+# Words read at once, different words remembered, and places gathered before they are sent or counted.
+READ_WORDS, KNOWN_WORDS, HELD_PLACES = 500_000, 500_000, 1_000_000
+# Groups that the places are dealt to by their word; each is counted at once.
+GROUPS = 1024
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_HASH_SEED = 42  # that of Spark's xxhash64
 
 
-class WordHashes(dict):
-    """Hash of each word of one language; 0 ends a piece."""
-
-    def __init__(self, lang: str):
-        super().__init__({_END: 0})
-        self.seed = xxhash.xxh64_intdigest(lang.encode())
-
-    def __missing__(self, word: bytes) -> int:
-        found = self[word] = xxhash.xxh64_intdigest(word, self.seed) or 1
-        return found
-
-
-def read_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, dict[str, WordHashes]]]:
-    """Hashes of all words of ``(lang, text)`` rows in runs, with 0 after each piece, and the words behind them.
-
-    Runs end with a piece, so that every phrase lies in one run.  A long text is
-    split a part at a time.
-    """
-    langs, run = {}, np.zeros(0, np.uint64)
+def split_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
+    """Language and words of ``(lang, text)`` rows, with ``_END`` after each piece; long texts come a part at a time."""
     for batch in batches:
-        parts, size = [run], len(run)
         for lang, text in zip(batch.column(0), batch.column(1)):
-            lang = lang.as_py()
             for part in _parts((text.as_py() + _END).translate(_FOLD)):
-                if lang not in langs:
-                    langs[lang] = WordHashes(lang)
-                found = part.replace(_END, b" \xff ").split()
-                parts.append(np.fromiter(map(langs[lang].__getitem__, found), np.uint64, len(found)))
-                size += len(found)
-                if size >= READ_WORDS:
-                    run = np.concatenate(parts)
-                    whole = 0 if run.all() else len(run) - int(np.argmin(run[::-1] != 0))
-                    if whole:
-                        yield run[:whole], langs
-                        if sum(map(len, langs.values())) > KNOWN_WORDS:
-                            _forget(langs, set(run[whole:].tolist()))
-                    parts, size = [run[whole:]], len(run) - whole
-        run = np.concatenate(parts)
-    if len(run):
-        yield run, langs
-
-
-def _forget(langs: dict[str, WordHashes], needed: set[int]) -> None:
-    """Forget all words but those of the piece that the next run begins with."""
-    for lang, known in list(langs.items()):
-        langs[lang] = WordHashes(lang)
-        langs[lang].update((word, found) for word, found in known.items() if found in needed)
+                yield lang.as_py(), part.replace(_END, b" \xff ").split()
 
 
 def _parts(text: bytes, length: int = 1 << 20) -> Iterator[bytes]:
@@ -99,155 +58,154 @@ def _parts(text: bytes, length: int = 1 << 20) -> Iterator[bytes]:
         start = end
 
 
-def _keys(columns: list[np.ndarray]) -> np.ndarray:
-    """One well-mixed number for each row of hashes."""
-    mixed = reduce(np.add, (c * f for c, f in zip(columns, _FACTORS)))
-    mixed ^= mixed >> np.uint64(32)
-    return mixed * _FACTORS[2]
+def count_words(texts: DataFrame, least: int) -> DataFrame:
+    """``lang, word, times`` of words that a language has ``least`` times; the others are summed under a null word."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = defaultdict(Counter)
+        for lang, words in split_words(batches):
+            found[lang].update(words)
+            if sum(map(len, found.values())) > KNOWN_WORDS:
+                yield rows(found)
+                found.clear()
+        yield rows(found)
 
-def _buckets(columns: list[np.ndarray], buckets: int) -> np.ndarray:
-    return _keys(columns) % np.uint64(buckets)
+    def rows(found: dict[str, Counter]) -> pa.RecordBatch:
+        listed = [(lang, word, n) for lang, words in found.items() for word, n in words.items() if word != _END]
+        langs, words, times = zip(*listed) if listed else ((), (), ())
+        return pa.RecordBatch.from_arrays([pa.array(langs, pa.string()), pa.array(words, pa.binary()),
+                                           pa.array(times, pa.int64())], ["lang", "word", "times"])
 
+    counted = texts.mapInArrow(count, "lang string, word binary, times bigint") \
+        .groupBy("lang", F.col("word").cast("string").alias("word")).agg(F.sum("times").alias("times"))
+    return counted.groupBy("lang", F.when(F.col("times") >= least, F.col("word")).alias("word")) \
+        .agg(F.sum("times").alias("times"))
 
-def frequent_buckets(texts: DataFrame, least: int, bucket_bits: int = BUCKET_BITS) -> np.ndarray:
-    """Whether each bucket of phrases of one word (row 0) to five words holds ``least`` occurrences.
 
-    A task counts into arrays of fixed size; these are summed in two steps, so
-    that no task reads those of all others.
+def number_words(counted: DataFrame) -> np.ndarray:
+    """Hashes of the words that ``count_words`` found frequent, the most frequent at 1; 0 stands for no word."""
+    ordered = counted.where("word IS NOT NULL").select(word_hash().alias("hash"), "times") \
+        .orderBy(F.desc("times"), "hash").select("hash").toArrow()
+    return np.concatenate([[0], ordered.column(0).to_numpy()]).astype(np.int64).view(np.uint64)
+
+
+def word_hash() -> Column:
+    return F.xxhash64(F.concat_ws(" ", "lang", "word"))
+
+
+class WordNumbers(dict):
+    """Number of each word of one language; 0 for rare words and the end of a piece."""
+
+    def __init__(self, lang: str, hashes: np.ndarray, numbers: np.ndarray):
+        super().__init__({_END: 0})
+        self.lang, self.hashes, self.numbers = lang.encode() + b" ", hashes, numbers
+
+    def __missing__(self, word: bytes) -> int:
+        found = np.uint64(xxhash.xxh64_intdigest(self.lang + word, _HASH_SEED))
+        at = min(int(self.hashes.searchsorted(found)), len(self.hashes) - 1)
+        number = self[word] = int(self.numbers[at]) if self.hashes[at] == found else 0
+        return number
+
+
+def read_numbers(batches: Iterator[pa.RecordBatch], hashes: np.ndarray) -> Iterator[np.ndarray]:
+    """Numbers of all words in runs that end with a 0, so that every frequent phrase lies in one run.
+
+    ``hashes`` holds the hash of each numbered word, and 0 at first.
+    """
+    numbers = np.argsort(hashes)
+    ordered, langs, parts, size = hashes[numbers], {}, [], 0
+    for lang, words in split_words(batches):
+        if lang not in langs:
+            langs[lang] = WordNumbers(lang, ordered, numbers)
+        parts.append(np.fromiter(map(langs[lang].__getitem__, words), np.uint32, len(words)))
+        size += len(words)
+        if size >= READ_WORDS:
+            run = np.concatenate(parts)
+            whole = 0 if run.all() else len(run) - int(np.argmin(run[::-1] != 0))
+            if whole:
+                yield run[:whole]
+            parts, size = [run[whole:]], len(run) - whole
+            if sum(map(len, langs.values())) > KNOWN_WORDS:
+                langs.clear()
+    if size:
+        yield np.concatenate(parts)
+
+
+def places(run: np.ndarray) -> list[np.ndarray]:
+    """The word of each place, the four before it and the four after it, nearest first.
+
+    The words around end before one that is rarer, on the left also before an equal
+    one, and are 0 from there on.  Places without any are left out.
     """
-    buckets, stored_type = max(1 << bucket_bits, BLOCK), np.min_scalar_type(least)
+    gap = np.zeros(DEPTH - 1, np.uint32)
+    padded, columns = np.concatenate([gap, run, gap]), [run]
+    for step, limit in ((-1, run), (1, run + np.uint32(1))):
+        within = run > 0
+        for k in range(1, DEPTH):
+            other = padded[DEPTH - 1 + step * k:][:len(run)]
+            within = within & (other > 0) & (other < limit)
+            columns.append(np.where(within, other, np.uint32(0)))
+    kept = np.flatnonzero(columns[1] | columns[DEPTH])
+    return [c[kept] for c in columns]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((DEPTH, buckets), np.uint32)
-        for run, _ in read_words(batches):
-            at = np.flatnonzero(run)
-            for more in range(DEPTH):
-                np.add.at(counts[more], _buckets([run[at + k] for k in range(more + 1)], buckets), 1)
-                at = _followed(run, at, more + 1)
-            np.minimum(counts, least, out=counts)
-        if counts.any():
-            yield stored(dict(enumerate(counts.reshape(-1, BLOCK))))
-
-    def stored(blocks: dict[int, np.ndarray]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array(list(blocks), pa.int32()), pa.array([TaskContext.get().partitionId() % 32] * len(blocks), pa.int32()),
-             pa.array([zstandard.compress(b.astype(stored_type).tobytes(), 1) for b in blocks.values()],
-                      pa.binary())],
-            ["block", "task", "counts"])
-
-    def summed(batches: Iterator[pa.RecordBatch]) -> dict[int, np.ndarray]:
-        blocks = {}
-        for batch in batches:
-            for block, counts in zip(batch.column(0).to_pylist(), batch.column(2)):
-                more = np.frombuffer(zstandard.decompress(counts.as_py()), stored_type).astype(np.uint32)
-                blocks[block] = np.minimum(blocks[block] + more, least) if block in blocks else more
-        return blocks
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if blocks := summed(batches):
-            yield stored(blocks)
-
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, counts in summed(batches).items():
-            yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()),
-                                              "frequent": [np.packbits(counts >= least).tobytes()]})
-
-    schema = "block int, task int, counts binary"
-    found = texts.mapInArrow(count, schema).repartition("block", "task").mapInArrow(add, schema) \
-        .repartition("block").mapInArrow(judge, "block int, frequent binary").collect()
-    frequent = np.zeros((DEPTH * buckets // BLOCK, BLOCK), bool)
-    for row in found:
-        frequent[row["block"]] = np.unpackbits(np.frombuffer(row["frequent"], np.uint8))
-    return frequent.reshape(DEPTH, -1)
-
-
-def _followed(run: np.ndarray, at: np.ndarray, more: int) -> np.ndarray:
-    """The places whose word is followed by ``more`` words of its piece, if it is by one less."""
-    return at[run[np.minimum(at + more, len(run) - 1)] > 0]
+
+def _keys(columns: list[np.ndarray]) -> np.ndarray:
+    """One well-mixed number for each row of ``columns``."""
+    mixed = reduce(lambda a, c: (a ^ a >> np.uint64(32)) * _FACTOR + c, columns[1:], columns[0].astype(np.uint64))
+    mixed = (mixed ^ mixed >> np.uint64(32)) * _FACTOR
+    return mixed ^ mixed >> np.uint64(32)
 
 
 def _combined(columns: list[np.ndarray], times: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     """Each distinct row of ``columns`` once, with the sum of its ``times``."""
-    if not len(times):
-        return columns, times
     keys = _keys(columns)
     order = np.argsort(keys)
     starts = np.flatnonzero(np.diff(keys[order], prepend=~keys[order[:1]]))
     return [c[order[starts]] for c in columns], np.add.reduceat(times[order], starts)
 
 
-_SUFFIX = ", ".join(f"w{k} bigint" for k in range(DEPTH)) + ", times bigint, lang string, word string"
+def pack(columns: list[np.ndarray]) -> bytes:
+    """Columns of small numbers, compressed; their first bytes come first, then their second ones and so on."""
+    return zstandard.compress(np.stack(columns).astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def unpack(packed: bytes, size: int) -> np.ndarray:
+    """The columns that ``pack`` was given, ``size`` numbers each, as rows of an array."""
+    found = np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(found.T).view("<u4").reshape(-1, size)
 
 
-def suffixes(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """Rows of up to five word hashes and how often a task met them, to be routed by the first three.
+def send_places(texts: DataFrame, hashes) -> DataFrame:
+    """``part, size, places``: the places of each group of words, packed, with how often a task met them.
 
-    Single words come with their text, and pairs without the words after them, as
-    rows of their own; so a very frequent leading pair is spread by its third word.
-    A row without any word counts all words of a language.
+    ``hashes`` is the broadcast array of the numbered words' hashes.
     """
-    buckets = frequent.shape[1]
-    shared = texts.sparkSession.sparkContext.broadcast(np.packbits(frequent, axis=1))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = shared.value
-        held, size, single = [], 0, {}
-        for run, langs in read_words(batches):
-            count_words(run, langs, bits[0], single)
-            if len(single) >= HELD_SUFFIXES:
-                yield single_words(single)
-                single = {}
-            at, reach = np.flatnonzero(run), np.ones(len(run), np.int8)
-            for more in range(1, DEPTH):
-                at = _followed(run, at, more)
-                at = at[marked(bits[more], [run[at + k] for k in range(more + 1)])]
-                reach[at] += 1
-            for at, longest in ((np.flatnonzero(reach > 1), 2), (np.flatnonzero(reach > 2), DEPTH)):
-                words = [np.where(reach[at] > k, run[np.minimum(at + k, len(run) - 1)], 0) if k < longest
-                         else np.zeros(len(at), np.uint64) for k in range(DEPTH)]
-                held.append(_combined(words, np.ones(len(at), np.int64)))
-                size += len(held[-1][1])
-            if size >= HELD_SUFFIXES:
-                yield gathered(held)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for run in read_numbers(batches, hashes.value):
+            held.append(places(run))
+            size += len(held[-1][0])
+            if size >= HELD_PLACES:
+                yield grouped(held)
                 held, size = [], 0
-        if held:
-            yield gathered(held)
-        if single:
-            yield single_words(single)
-
-    def marked(bits: np.ndarray, words: list[np.ndarray]) -> np.ndarray:
-        """Whether the buckets of phrases are marked in ``bits``."""
-        bucket = _buckets(words, buckets)
-        return bits[bucket >> np.uint64(3)] >> (7 - (bucket & np.uint64(7)).astype(np.uint8)) & 1 > 0
-
-    def gathered(held) -> pa.RecordBatch:
-        return rows(*_combined([np.concatenate(c) for c in zip(*[columns for columns, _ in held])],
-                               np.concatenate([times for _, times in held])))
-
-    def count_words(run, langs, bits, single: dict[tuple[str, str], list[int]]) -> None:
-        """Add the run's words with a marked bucket to ``single``, and all of a language's under no word."""
-        hashes, times = np.unique(run[run > 0], return_counts=True)
-        for lang, known in langs.items() if len(hashes) else ():
-            words = np.fromiter(known.values(), np.uint64, len(known))
-            at = np.minimum(np.searchsorted(hashes, words), len(hashes) - 1)
-            n = np.where(hashes[at] == words, times[at], 0)
-            single.setdefault((lang, ""), [0, 0])[1] += int(n.sum())
-            for word, found, count in compress(zip(known, words.tolist(), n.tolist()), (n > 0) & marked(bits, [words])):
-                single.setdefault((lang, word.decode()), [found, 0])[1] += count
-
-    def single_words(single: dict[tuple[str, str], list[int]]) -> pa.RecordBatch:
-        langs, words = zip(*single)
-        hashes, times = zip(*single.values())
-        return rows([np.array(hashes, np.uint64)], np.array(times, np.int64), list(langs), list(words))
-
-    def rows(columns, times, langs=None, words=None) -> pa.RecordBatch:
-        columns = columns + [np.zeros(len(times), np.uint64)] * (DEPTH - len(columns))
-        text = [pa.array(t, pa.string()) if t else pa.nulls(len(times), pa.string()) for t in (langs, words)]
-        return pa.RecordBatch.from_arrays([*[pa.array(c.view(np.int64)) for c in columns], pa.array(times), *text],
-                                          [*[f"w{k}" for k in range(DEPTH)], "times", "lang", "word"])
-
-    return texts.mapInArrow(cut, _SUFFIX)
+        if size:
+            yield grouped(held)
+
+    def grouped(held: list[list[np.ndarray]]) -> pa.RecordBatch:
+        columns = [np.concatenate(c) for c in zip(*held)]
+        columns, times = _combined(columns, np.ones(len(columns[0]), np.uint32))
+        part = (columns[0] % GROUPS).astype(np.uint16)
+        order = np.argsort(part, kind="stable")
+        columns = [c[order] for c in (*columns, times)]
+        parts, starts = np.unique(part[order], return_index=True)
+        ends = [*starts[1:].tolist(), len(order)]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(parts, pa.int32()), pa.array(ends - starts, pa.int32()),
+             pa.array([pack([c[a:b] for c in columns]) for a, b in zip(starts, ends)], pa.binary())],
+            ["part", "size", "places"])
+
+    return texts.mapInArrow(send, "part int, size int, places binary")
 
 
 def sort_suffixes(columns: list[np.ndarray], times: np.ndarray, least: int) -> Iterator[tuple[int, int, int]]:
@@ -272,40 +230,47 @@ def sort_suffixes(columns: list[np.ndarray], times: np.ndarray, least: int) -> I
                 todo.append((same, depth + 1))
 
 
-def count_phrases(docs: DataFrame, least: int = 100, bucket_bits: int = BUCKET_BITS) -> DataFrame:
+def frequent_phrases(places: np.ndarray, least: int) -> Iterator[tuple[list[int], int]]:
+    """Words and count of each phrase that at least ``least`` of a group's ``places`` hold.
+
+    Phrases with as many words before their rarest one are found together: sorted by
+    that word, then the words before it, nearest first, then those after it.
+    """
+    word, before, after, times = places[0], places[1:DEPTH], places[DEPTH:2 * DEPTH - 1], places[-1].astype(np.int64)
+    for left in range(DEPTH):
+        rows = np.flatnonzero(before[left - 1] if left else after[0])
+        columns = [c[rows] for c in (word, *before[:left], *after[:DEPTH - 1 - left])]
+        for row, depth, count in sort_suffixes(columns, times[rows], least):
+            if depth > max(left, 1):
+                found = [int(c[row]) for c in columns[:depth]]
+                yield found[left:0:-1] + found[:1] + found[left + 1:], count
+
+
+def count_phrases(docs: DataFrame, least: int = 100) -> DataFrame:
     """``words, times, lang, word``: phrases of up to five words that a language has ``least`` times.
 
     ``words`` holds the hashes of a phrase's words; single words come with language
-    and text.  Rows without words count all words of a language.  A corpus with far
-    more than ``least`` words for each of the ``2**bucket_bits`` buckets gives the same
-    phrases, but sends most suffixes; more buckets cost memory instead.
+    and text.  Rows without words count all words of a language.  Every task holds
+    16 bytes for each word that is frequent in a language.
     """
     texts = docs.select(F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"),
                         F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches, schema)
-        columns = [table.column(k).to_numpy() for k in range(DEPTH)]
-        times = table.column(DEPTH).to_numpy()
-        ends = (columns[0] != 0).astype(int) + (columns[1] != 0) + (columns[2] != 0)
-        found = [(k, 0, int(times[k])) for k in np.flatnonzero(ends == 0).tolist()]
-        for length in (1, 2, 3):
-            rows = np.flatnonzero(ends == length)
-            if rows.size:
-                found += [(int(rows[k]), depth, n) for k, depth, n in sort_suffixes(
-                    [c[rows] for c in columns], times[rows], least) if depth >= length]
-        if found:
-            at, depths, n = zip(*found)
-            texts = table.select(["lang", "word"]).take(pa.array(at))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([[int(c[k]) for c in columns[:depth]] for k, depth in zip(at, depths)], pa.list_(pa.int64())),
-                 pa.array(n, pa.int64()), *[texts.column(k).combine_chunks() for k in (0, 1)]],
-                ["words", "times", "lang", "word"])
-
-    schema = pa.schema([*[(f"w{k}", pa.int64()) for k in range(DEPTH)], ("times", pa.int64()),
-                        ("lang", pa.string()), ("word", pa.string())])
-    return suffixes(texts, frequent_buckets(texts, least, bucket_bits)).repartition("w0", "w1", "w2") \
-        .mapInArrow(count, "words array<bigint>, times bigint, lang string, word string")
+    counted = durable(count_words(texts, least))
+    totals = counted.groupBy("lang").agg(F.sum("times").alias("times")) \
+        .select(F.expr("cast(array() AS array<bigint>)").alias("words"), "times", "lang", F.lit("").alias("word"))
+    singles = counted.where("word IS NOT NULL").select(
+        F.array(word_hash()).alias("words"), "times", "lang", "word")
+    shared = docs.sparkSession.sparkContext.broadcast(number_words(counted))
+
+    def count(group: pa.Table) -> pa.Table:
+        held = [unpack(packed.as_py(), size.as_py()) for packed, size in zip(group["places"], group["size"])]
+        found = list(frequent_phrases(np.concatenate(held, axis=1), least))
+        known = shared.value.view(np.int64)
+        return pa.table({"words": pa.array([known[words].tolist() for words, _ in found], pa.list_(pa.int64())),
+                         "times": pa.array([n for _, n in found], pa.int64())})
+
+    found = send_places(texts, shared).groupBy("part").applyInArrow(count, "words array<bigint>, times bigint")
+    return totals.unionByName(singles).unionByName(found, allowMissingColumns=True)
 
 
 def mine_collocations(docs: DataFrame, least: int = 100, most: int = 2_000) -> DataFrame:
