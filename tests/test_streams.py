@@ -218,6 +218,39 @@ def test_throughput_of_many_days_takes_few_files(spark):
     assert len(stored_files(f"{out}/state")) < 40
 
 
+@pytest.mark.parametrize("job", [bin_streams.stream_throughput])
+def test_streamed_bins_are_shuffled_for_their_totals_only(spark, odd, capsys, job):
+    t, folder = odd
+    out = run_folder(spark, "plan")
+    query = job(t, read_table_stream(spark, folder, "bins"), out, f"{out}/cp")
+    run_to_end(query)
+    query.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
+
+
+def test_streamed_bins_without_shift_site_or_weight(spark):
+    """Made-up bins: one comes twice, one has no weight, one no tip time, the others lack a reference."""
+    out = run_folder(spark, "lacking")
+    t = tables(spark, resources=[{"id": 1, "resource_code": "PH1"}],
+               shift_types=[{"id": 1, "packhouse_resource_id": 1}, {"id": 2, "packhouse_resource_id": 9}],
+               shifts=[{"id": i, "shift_type_id": kind, "start_date_time": at(8)} for i, kind in ((1, 1), (2, None), (3, 2))],
+               commodities=[{"id": 1, "equivalent_bins": Decimal(2)}, {"id": 2}],
+               rmt_varieties=[{"id": 1, "commodity_id": 1}, {"id": 2, "commodity_id": 2}],
+               rmt_products=[{"id": 1, "rmt_variety_id": 1}, {"id": 2, "rmt_variety_id": 2}, {"id": 3}])
+    found = [(1, 1, 1, at(9)), (1, 1, 1, at(9)), (2, 1, 2, at(9)), (3, 1, 1, None), (4, 1, 3, at(9)), (5, 1, None, at(9)),
+             (6, None, 1, at(9)), (7, 99, 1, at(9)), (8, 2, 1, at(9)), (9, 3, 1, at(9))]
+    made = frame(spark, "bins", [dict(zip(("id", "shift_id", "rmt_product_id", "tipped_date_time"), row)) for row in found])
+    folder = in_parts(made.coalesce(1), f"{out}/in", 2)
+    for job in (bin_streams.stream_daily_crates, bin_streams.stream_throughput):
+        to = f"{out}/{job.__name__}"
+        run_to_end(job(t, read_table_stream(spark, folder, "bins"), to, f"{to}/cp"))
+    daily = bin_streams.daily_crates_result(spark, f"{out}/stream_daily_crates").collect()
+    assert [tuple(r) for r in daily] == [("PH1", dt.date(2024, 7, 9), 4.0, 3)]
+    shifts = bin_streams.throughput_result(spark, f"{out}/stream_throughput").collect()
+    assert {(r.shift_id, r.packhouse_code, r.crates) for r in shifts} == {(1, "PH1", 4.0)} and len(shifts) == 6
+
+
 def test_seen_bins_are_kept_on_disk(spark, odd):
     _, folder = odd
     out = run_folder(spark, "seen")

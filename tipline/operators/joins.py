stream_throughput: join streamed bins to one dimension at a time

Symptom: every micro-batch shuffled and sorted all its bins twice, once by shift and once by product, before adding them up.
Evidence: a stream is planned from estimated sizes. For dimensions joined to each other these are multiplied, so even tiny tables looked too large to broadcast: 25 sort-merge joins and 64 sorts over 0.10 GB, 95 MB shuffled.
Fix: bins are joined to shifts, products, varieties, commodities, shift types and packhouses one after another. Spark broadcasts or shuffles each by its own size; only partial totals are shuffled. Reports that are no streams keep their plans.
Effect: at 1 GB of input CPU 1785 -> 1390 s, shuffle 1.31 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 6.70 -> 6.70 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 118 -> 101 MB; at 6 GB of input CPU 8159 -> 5851 s, shuffle 8.46 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 41.33 -> 41.33 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 135 -> 135 MB; with hot keys, at 1 GB of input CPU 1599 -> 1301 s, shuffle 1.25 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 6.70 -> 6.70 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 118 -> 101 MB.

@@ -3,6 +3,10 @@
 Fact tables (bins, pallet sequences) are joined to dimensions that are usually
 small; Spark broadcasts them by their measured size, or shuffles.  The one
 fact-to-fact join, sequences to pallets, is a shuffle join on the pallet key.
+
+Streams are planned from estimates, which for tables joined to each other are their
+sizes multiplied.  So streamed rows are joined to one table after another: each is
+then broadcast or shuffled by its own size.
 """
 
 from __future__ import annotations
@@ -29,36 +33,43 @@ def shift_sites(shifts: DataFrame, shift_types: DataFrame, resources: DataFrame)
                  .drop("packhouse_resource_id")
 
 
-def site_kinds(tables: PlantTables) -> DataFrame:
-    """Shift type id to packhouse code and kind."""
+def site_kinds(tables: PlantTables, rows: DataFrame | None = None) -> DataFrame:
+    """Shift type id to packhouse code and kind, or ``rows`` with those of their shift type."""
     st = tables.shift_types.select(F.col("id").alias("shift_type_id"), "packhouse_resource_id",
                                    F.col("day_night_or_custom").alias("shift_kind"))
     rs = tables.resources.select(F.col("id").alias("packhouse_resource_id"),
                                  F.col("resource_code").alias("packhouse_code"))
-    return st.join(rs, "packhouse_resource_id").drop("packhouse_resource_id")
+    kinds = st if rows is None else rows.join(st, "shift_type_id")
+    return kinds.join(rs, "packhouse_resource_id").drop("packhouse_resource_id")
 
 
 def shift_dimension(tables: PlantTables, shifts: DataFrame | None = None,
                     sites=None) -> DataFrame:
-    """Shifts (all, or the given subset) with site and kind, optionally only listed sites."""
-    base = tables.shifts if shifts is None else shifts
-    dim = base.withColumnRenamed("id", "shift_id").join(site_kinds(tables), "shift_type_id")
+    """Shifts (all, or the given subset) with site and kind, optionally only listed sites.
+
+    ``shifts`` may also be streamed bins with the columns of their shift.
+    """
+    base = (tables.shifts if shifts is None else shifts).withColumnRenamed("id", "shift_id")
+    dim = site_kinds(tables, base) if base.isStreaming else base.join(site_kinds(tables), "shift_type_id")
     if sites is not None:
         dim = dim.where(F.col("packhouse_code").isin(list(sites)))
     return dim
 
 
-def product_weights(tables: PlantTables) -> DataFrame:
-    """Raw product id to commodity code and weight in equivalent bins (inner joins)."""
+def product_weights(tables: PlantTables, rows: DataFrame | None = None) -> DataFrame:
+    """Raw product id to commodity code and weight in equivalent bins (inner joins).
+
+    Given ``rows``, these are returned with the code and weight of their product.
+    """
     products = tables.rmt_products.select(F.col("id").alias("rmt_product_id"),
                                           F.col("rmt_variety_id"))
     varieties = tables.rmt_varieties.select(F.col("id").alias("rmt_variety_id"),
                                             F.col("commodity_id"))
     commodities = tables.commodities.select(F.col("id").alias("commodity_id"), "commodity_code",
                                             F.col("equivalent_bins").alias("weight"))
-    dim = products.join(varieties, "rmt_variety_id").join(commodities, "commodity_id") \
-                  .select("rmt_product_id", "commodity_code", "weight")
-    return dim
+    known = products if rows is None else rows.join(products, "rmt_product_id")
+    return known.join(varieties, "rmt_variety_id").join(commodities, "commodity_id") \
+                .drop("rmt_variety_id", "commodity_id")
 
 
 def weighted_bins(tables: PlantTables, shift_dim: DataFrame | None = None,
@@ -74,8 +85,9 @@ def weighted_bins(tables: PlantTables, shift_dim: DataFrame | None = None,
     facts = (tables.bins if bins is None else bins).select(
         F.col("id").alias("bin_id"), "shift_id", "rmt_product_id", "tipped_date_time",
         *bin_columns)
-    return facts.join(dim, "shift_id") \
-                .join(product_weights(tables), "rmt_product_id")
+    placed = facts.join(dim, "shift_id")
+    return product_weights(tables, placed) if placed.isStreaming else \
+        placed.join(product_weights(tables), "rmt_product_id")
 
 
 def run_sites(tables: PlantTables) -> DataFrame:

@@ -57,8 +57,8 @@ def upsert_current_bins(bins_stream: DataFrame, target: str, checkpoint: str,
 
 
 def _weighted_stream(tables: PlantTables, bins_stream: DataFrame) -> DataFrame:
-    dim = shift_dimension(tables).select("shift_id", "packhouse_code", "shift_kind", "start_date_time")
-    return weighted_bins(tables, dim, bins_stream)
+    shifts = tables.shifts.select(F.col("id").alias("shift_id"), "shift_type_id", "start_date_time")
+    return shift_dimension(tables, weighted_bins(tables, shifts, bins_stream))
 
 
 def _keep_totals(totals: DataFrame, table: KeyedTable, checkpoint: str, available_now: bool, every: str):
