@@ -218,7 +218,7 @@ def test_throughput_of_many_days_takes_few_files(spark):
     assert len(stored_files(f"{out}/state")) < 40
 
 
-@pytest.mark.parametrize("job", [bin_streams.stream_throughput])
+@pytest.mark.parametrize("job", [bin_streams.stream_daily_crates, bin_streams.stream_throughput])
 def test_streamed_bins_are_shuffled_for_their_totals_only(spark, odd, capsys, job):
     t, folder = odd
     out = run_folder(spark, "plan")
